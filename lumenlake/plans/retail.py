@@ -390,12 +390,16 @@ fact_sales AS (
 )"""
 
 
-def with_silver(body: str) -> str:
-    return f"WITH {SILVER_CTES_SQL}\n{body}"
+def with_silver(body: str, ctes: str = "") -> str:
+    """A query over the Silver CTEs, with optional further CTEs (``name AS (...)``)."""
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH {SILVER_CTES_SQL}{extra}\n{body}"
 
 
-def with_star(body: str) -> str:
-    return f"WITH {STAR_CTES_SQL}\n{body}"
+def with_star(body: str, ctes: str = "") -> str:
+    """A query over the Silver and Gold CTEs, with optional further CTEs."""
+    extra = f",\n{ctes}" if ctes else ""
+    return f"WITH {STAR_CTES_SQL}{extra}\n{body}"
 
 
 SILVER_CATEGORY_SQL = with_silver("SELECT * FROM silver_category")
