@@ -351,7 +351,7 @@ _SILVER_SOURCES = {
     "warranty": "silver_warranty",
 }
 
-_REFERENTIAL_SQL = {
+REFERENTIAL_SQL = {
     "store_key": "f.store_key IS NULL OR f.store_key NOT IN (SELECT store_key FROM dim_store WHERE store_key IS NOT NULL)",
     "product_key": "f.product_key IS NULL OR f.product_key NOT IN (SELECT product_key FROM dim_product WHERE product_key IS NOT NULL)",
     "category_key": "f.category_key IS NULL OR f.category_key NOT IN (SELECT category_key FROM dim_category WHERE category_key IS NOT NULL)",
@@ -370,7 +370,7 @@ _GOLD_ACCEPTED = _count_sql(
     "gold", "fact_sales", "accepted_values", "has_claim", "has_claim IS NOT NULL AND has_claim NOT IN (0, 1)", "fact_sales"
 )
 _GOLD_REFERENTIAL = [
-    _count_sql("gold", "fact_sales", "referential", k, p, "fact_sales f") for k, p in _REFERENTIAL_SQL.items()
+    _count_sql("gold", "fact_sales", "referential", k, p, "fact_sales f") for k, p in REFERENTIAL_SQL.items()
 ]
 
 
@@ -412,7 +412,7 @@ DQ_RAW_SUITE_SQL = _union(
 def _orphans_sql(dim: str, key: str) -> str:
     return (
         f"SELECT '{dim}' AS dimension, sale_id, sale_date, quantity, price, revenue FROM fact_sales f "
-        f"WHERE {_REFERENTIAL_SQL[key]}"
+        f"WHERE {REFERENTIAL_SQL[key]}"
     )
 
 
@@ -443,7 +443,7 @@ DQ_VIOLATING_ROWS_SQL = with_star(
         ]
         + [
             _trace_sql("gold", "fact_sales", "referential", k, p, "fact_sales f", "sale_id")
-            for k, p in _REFERENTIAL_SQL.items()
+            for k, p in REFERENTIAL_SQL.items()
         ]
     )
 )
