@@ -7,6 +7,7 @@ executors, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,14 +46,16 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    In local mode (driver and executors on one machine) an unset folder is
+    replaced by a fresh temporary one; on a cluster it must be configured.
+    """
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder that every executor can reach")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="lumenlake-"))
     return path.rstrip("/")
 
 
