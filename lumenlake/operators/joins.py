@@ -24,6 +24,20 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
+def rows_within(frames: dict[str, DataFrame], bound: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """For each named frame, whether it has at most ``bound`` rows; one job for all.
+
+    Each frame contributes at most ``bound + 1`` rows to the count, so the
+    check never reads more than it needs.
+    """
+    if not frames:
+        return {}
+    tagged = [df.limit(bound + 1).select(F.lit(name).alias("_frame")) for name, df in frames.items()]
+    counts = reduce(lambda a, b: a.unionByName(b), tagged).groupBy("_frame").count().collect()
+    seen = {r["_frame"]: r["count"] for r in counts}
+    return {name: seen.get(name, 0) <= bound for name in frames}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast if its size is proven small, else unchanged."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
@@ -69,11 +83,19 @@ def unmatched(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | No
     return facts.join(keys, facts[fact_key] == keys["_dim_key"], "left_anti")
 
 
-def matched_marker(facts: DataFrame, dim: DataFrame, fact_key: str, marker: str, dim_key: str | None = None) -> DataFrame:
+def matched_marker(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    marker: str,
+    dim_key: str | None = None,
+    small: bool | None = None,
+) -> DataFrame:
     """Add boolean ``marker``: whether the fact's key exists in ``dim``.
 
     Dimension keys are made distinct first, so a repeated dimension key never
-    multiplies fact rows.
+    multiplies fact rows. ``small`` says whether ``dim`` is already proven
+    small enough to broadcast; when None its size is checked here.
     """
     dim_key = dim_key or fact_key
     keys = (
@@ -82,6 +104,6 @@ def matched_marker(facts: DataFrame, dim: DataFrame, fact_key: str, marker: str,
         .distinct()
         .withColumn(marker, F.lit(True))
     )
-    keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(keys) if small is None else (F.broadcast(keys) if small else keys)
     joined = facts.join(keys, facts[fact_key] == keys[f"_{marker}_key"], "left")
     return joined.drop(f"_{marker}_key").withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))

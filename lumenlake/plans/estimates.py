@@ -82,6 +82,6 @@ def approx_distinct_sales_by_store(spark: SparkSession, raw_dir: str) -> DataFra
 def approx_revenue_quantiles_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile revenue per sale row for each store country."""
     star = Star.from_raw(spark, raw_dir)
-    stores = bounded_broadcast(star.dim_store.select("store_key", "country"))
+    stores = star.side("dim_store", "store_key", "country")
     priced = star.fact_sales.select("store_key", "revenue").join(stores, "store_key", "left")
     return approx_quantiles_per_group(priced, "country", "revenue")

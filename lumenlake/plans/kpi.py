@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.functions.dates import month_start
-from lumenlake.operators.joins import bounded_broadcast
 from lumenlake.plans.retail import Star, with_star
 
 DEFAULT_TOP_PRODUCTS = 10
@@ -50,13 +49,13 @@ def sales_by_store_key(star: Star) -> DataFrame:
 
 
 def sales_by_country(star: Star) -> DataFrame:
-    stores = bounded_broadcast(star.dim_store.select("store_key", "country"))
+    stores = star.side("dim_store", "store_key", "country")
     per_store = sales_by_store_key(star).join(stores, "store_key", "left")
     return per_store.groupBy("country").agg(*_remeasure())
 
 
 def sales_by_category(star: Star) -> DataFrame:
-    categories = bounded_broadcast(star.dim_category.select("category_key", "category_id", "category_name"))
+    categories = star.side("dim_category", "category_key", "category_id", "category_name")
     per_key = star.fact_sales.groupBy("category_key").agg(*measures())
     return (
         per_key.join(categories, "category_key", "left")
@@ -67,8 +66,8 @@ def sales_by_category(star: Star) -> DataFrame:
 
 def country_category(star: Star) -> DataFrame:
     """Measures for every (store country, category) pair that occurs among fact rows."""
-    stores = bounded_broadcast(star.dim_store.select("store_key", "country"))
-    categories = bounded_broadcast(star.dim_category.select("category_key", "category_id", "category_name"))
+    stores = star.side("dim_store", "store_key", "country")
+    categories = star.side("dim_category", "category_key", "category_id", "category_name")
     per_keys = star.fact_sales.groupBy("store_key", "category_key").agg(
         F.sum("revenue").alias("revenue"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
@@ -84,7 +83,7 @@ def country_category(star: Star) -> DataFrame:
 
 
 def sales_by_store(star: Star) -> DataFrame:
-    stores = bounded_broadcast(star.dim_store)
+    stores = star.side("dim_store")
     return (
         sales_by_store_key(star)
         .join(stores, "store_key", "left")
@@ -98,7 +97,7 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 def monthly_category_growth(star: Star) -> DataFrame:
     """Monthly revenue per category beside the previous calendar month's revenue."""
-    categories = bounded_broadcast(star.dim_category.select("category_key", "category_id"))
+    categories = star.side("dim_category", "category_key", "category_id")
     monthly = (
         star.fact_sales.where(F.col("sale_date").isNotNull())
         .groupBy("category_key", month_start("sale_date").alias("month"))
@@ -135,7 +134,7 @@ def claim_rate_by_category(star: Star) -> DataFrame:
 
 
 def claim_rate_by_product(star: Star) -> DataFrame:
-    products = bounded_broadcast(star.dim_product.select("product_key", "product_id", "product_name"))
+    products = star.side("dim_product", "product_key", "product_id", "product_name")
     per_product = star.fact_sales.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("sale_rows"), F.count_if(F.col("has_claim") == 1).alias("claimed_rows")
     )
@@ -152,7 +151,7 @@ def top_products(star: Star, k: int = DEFAULT_TOP_PRODUCTS) -> DataFrame:
     The global ranking is limited per partition before the single-partition
     exchange, so only k rows per partition move.
     """
-    products = bounded_broadcast(star.dim_product.select("product_key", "product_id", "product_name"))
+    products = star.side("dim_product", "product_key", "product_id", "product_name")
     per_product = (
         star.fact_sales.where(F.col("product_key").isNotNull())
         .groupBy("product_key")
@@ -168,7 +167,7 @@ def top_products(star: Star, k: int = DEFAULT_TOP_PRODUCTS) -> DataFrame:
 
 
 def top_stores_per_country(star: Star, k: int = DEFAULT_TOP_STORES) -> DataFrame:
-    stores = bounded_broadcast(star.dim_store.select("store_key", "store_id", "store_name", "country"))
+    stores = star.side("dim_store", "store_key", "store_id", "store_name", "country")
     per_store = (
         star.fact_sales.where(F.col("store_key").isNotNull())
         .groupBy("store_key")

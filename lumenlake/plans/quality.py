@@ -146,7 +146,7 @@ def with_dimension_markers(star: Star) -> DataFrame:
     dims = star.tables()
     fact = star.fact_sales
     for key, dim in REFERENTIAL:
-        fact = matched_marker(fact, dims[dim], key, f"_in_{dim}")
+        fact = matched_marker(fact, dims[dim], key, f"_in_{dim}", small=star.small.get(dim))
     return fact
 
 

@@ -16,7 +16,7 @@ the lookup fails), list price, revenue and a 0/1 warranty-claim flag.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from lumenlake.functions.keys import hash_key
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import ascending_nulls_last, keep_first_per_key
 from lumenlake.operators.filters import require_not_null
-from lumenlake.operators.joins import bounded_broadcast, existence_flag
+from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, rows_within
 from lumenlake.sources.raw import RawTables
 
 PRODUCT_COLUMNS = {
@@ -186,15 +186,26 @@ def build_dim_store(stores: DataFrame) -> DataFrame:
     return stores.withColumn("store_key", hash_key("store_id")).select(*DIM_STORE_COLUMNS)
 
 
-def product_lookup(dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
+def dimension_sizes_bounded(
+    dims: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS
+) -> dict[str, bool]:
+    """Which dimensions are proven small enough to broadcast (one counting job)."""
+    return rows_within(dims, max_rows)
+
+
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def product_lookup(dim_product: DataFrame, dim_category: DataFrame, category_small: bool = False) -> DataFrame:
     """Product attributes the fact needs, with the category key reached through the product.
 
     Both sides are dimensions, so this small join happens once, before the
     facts are touched; the facts then need a single product lookup.
     """
-    categories = dim_category.select("category_id", "category_key")
+    categories = _maybe_broadcast(dim_category.select("category_id", "category_key"), category_small)
     return dim_product.select("product_id", "product_key", "price", "category_id").join(
-        bounded_broadcast(categories), "category_id", "left"
+        categories, "category_id", "left"
     ).drop("category_id")
 
 
@@ -204,15 +215,23 @@ def build_fact_sales(
     dim_store: DataFrame,
     dim_category: DataFrame,
     warranty: DataFrame,
+    small: dict[str, bool] | None = None,
 ) -> DataFrame:
     """One fact row per Silver sale row; keys come from the dimension lookups.
 
-    Dimension lookups are broadcast joins behind a size check. The claim flag
-    joins the sales to the distinct claimed sale ids, a shuffle on ``sale_id``
-    whose claims side is pre-aggregated map-side; claims never add rows.
+    Dimensions proven small (``small``, computed when not given) are joined by
+    broadcast; larger ones by a shuffled join. The claim flag joins the sales
+    to the distinct claimed sale ids, a shuffle on ``sale_id`` whose claims
+    side is pre-aggregated map-side; claims never add rows.
     """
-    products = bounded_broadcast(product_lookup(dim_product, dim_category))
-    stores = bounded_broadcast(dim_store.select("store_id", "store_key"))
+    if small is None:
+        small = dimension_sizes_bounded(
+            {"dim_product": dim_product, "dim_store": dim_store, "dim_category": dim_category}
+        )
+    products = _maybe_broadcast(
+        product_lookup(dim_product, dim_category, small["dim_category"]), small["dim_product"]
+    )
+    stores = _maybe_broadcast(dim_store.select("store_id", "store_key"), small["dim_store"])
     facts = (
         sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
         .join(products, "product_id", "left")
@@ -226,20 +245,39 @@ def build_fact_sales(
 
 @dataclass
 class Star:
-    """The Gold star of one build."""
+    """The Gold star of one build.
+
+    ``small`` records which dimensions were proven small enough to broadcast;
+    it is computed once per build and reused by every join on the star.
+    """
 
     dim_category: DataFrame
     dim_product: DataFrame
     dim_store: DataFrame
     fact_sales: DataFrame
+    small: dict[str, bool] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if not self.small:
+            self.small = dimension_sizes_bounded(self.dimensions())
 
     @classmethod
     def from_silver(cls, silver: Silver) -> Star:
         dim_category = build_dim_category(silver.category)
         dim_product = build_dim_product(silver.products)
         dim_store = build_dim_store(silver.stores)
-        fact = build_fact_sales(silver.sales, dim_product, dim_store, dim_category, silver.warranty)
-        return cls(dim_category, dim_product, dim_store, fact)
+        dims = {"dim_category": dim_category, "dim_product": dim_product, "dim_store": dim_store}
+        small = dimension_sizes_bounded(dims)
+        fact = build_fact_sales(silver.sales, dim_product, dim_store, dim_category, silver.warranty, small)
+        return cls(dim_category, dim_product, dim_store, fact, small)
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {"dim_category": self.dim_category, "dim_product": self.dim_product, "dim_store": self.dim_store}
+
+    def side(self, name: str, *columns: str) -> DataFrame:
+        """Columns of a dimension, marked for broadcast when it was proven small."""
+        dim = self.dimensions()[name]
+        return _maybe_broadcast(dim.select(*columns) if columns else dim, self.small.get(name, False))
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str) -> Star:
