@@ -8,7 +8,7 @@ plans; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_first, parse_iso
@@ -204,12 +204,13 @@ def freshness(
         summary("warranty", warranty_claims, parse_iso("Claim_Date"))
     )
     if as_of is None:
-        reference = F.max("newest_loaded_at").over(Window.partitionBy(F.lit(1)))
-    else:
-        reference = F.lit(as_of).cast("timestamp_ntz")
+        as_of = (
+            sale_records.select("Loaded_At").unionByName(warranty_claims.select("Loaded_At"))
+            .agg(F.max("Loaded_At")).first()[0]
+        )
     lag = F.expr("timestampdiff(MICROSECOND, newest_loaded_at, _as_of)") / F.lit(3_600_000_000.0)
     return (
-        both.withColumn("_as_of", reference)
+        both.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
         .withColumn("lag_hours", lag.cast("double"))
         .select("table_name", "rows", "newest_loaded_at", "lag_hours", "late_rows")
     )
