@@ -271,6 +271,49 @@ def claims_before_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
     ).drop("_copy")
 
 
+def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:
+    """Days from sale to claim per repair status (exact text, NULL its own group).
+
+    A sale id that arrived with several dates counts from its earliest one;
+    sales are reduced to that one row per id before the join, so repeated
+    sale rows never multiply claims. Only claims with both dates count.
+    """
+    first_sale = (
+        sales.where(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
+    )
+    days = F.datediff("claim_date", "sale_date")
+    return (
+        claims.where(F.col("claim_date").isNotNull())
+        .join(first_sale, "sale_id")
+        .groupBy("repair_status")
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.avg(days).alias("avg_days"),
+            F.min(days).alias("min_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
+
+
+def claim_turnaround_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return claim_turnaround(retail.silver_warranty(spark, raw_dir), retail.silver_sales(spark, raw_dir))
+
+
+def late_share_by_store(sales: DataFrame, max_late_days: int = DEFAULT_MAX_LATE_DAYS) -> DataFrame:
+    """Per store id: dated sale rows, rows landed more than ``max_late_days`` late, and their share."""
+    dated = sales.where(F.col("sale_date").isNotNull())
+    late = days_between(F.col("loaded_at"), F.col("sale_date")) > max_late_days
+    return (
+        dated.groupBy("store_id")
+        .agg(F.count(F.lit(1)).alias("sale_rows"), F.count_if(late).alias("late_rows"))
+        .withColumn("late_share", F.col("late_rows").cast("double") / F.col("sale_rows"))
+    )
+
+
+def late_arrival_by_store(spark: SparkSession, raw_dir: str, max_late_days: int = DEFAULT_MAX_LATE_DAYS) -> DataFrame:
+    return late_share_by_store(retail.silver_sales(spark, raw_dir), max_late_days)
+
+
 # -- Reference SQL (DuckDB) -------------------------------------------------------------
 
 SILVER_REJECTS_SQL = """
@@ -391,3 +434,21 @@ WHERE r.Store_ID IN (SELECT Store_ID FROM stores GROUP BY Store_ID
                      HAVING count(DISTINCT row(Store_Name, City, Country)) > 1)
 GROUP BY r.Store_ID, r.Store_Name, r.City, r.Country"""
 )
+
+CLAIM_TURNAROUND_BY_STATUS_SQL = with_silver(
+    """SELECT w.repair_status, count(*) AS claims, avg(CAST(w.claim_date - s.sale_date AS INTEGER)) AS avg_days,
+       CAST(min(w.claim_date - s.sale_date) AS INTEGER) AS min_days,
+       CAST(max(w.claim_date - s.sale_date) AS INTEGER) AS max_days
+FROM silver_warranty w
+JOIN (SELECT sale_id, min(sale_date) AS sale_date FROM silver_sales WHERE sale_date IS NOT NULL GROUP BY sale_id) s
+  ON w.sale_id = s.sale_id
+WHERE w.claim_date IS NOT NULL
+GROUP BY w.repair_status"""
+)
+
+LATE_ARRIVAL_BY_STORE_SQL = with_silver(
+    f"""SELECT store_id, count(*) AS sale_rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - sale_date > {DEFAULT_MAX_LATE_DAYS}) AS late_rows,
+       CAST(count(*) FILTER (WHERE CAST(loaded_at AS DATE) - sale_date > {DEFAULT_MAX_LATE_DAYS}) AS DOUBLE) / count(*) AS late_share
+FROM silver_sales WHERE sale_date IS NOT NULL GROUP BY store_id"""
+)

@@ -182,6 +182,50 @@ def top_stores_per_country(star: Star, k: int = DEFAULT_TOP_STORES) -> DataFrame
     )
 
 
+def store_revenue_yoy(star: Star) -> DataFrame:
+    """Revenue per store and calendar year beside the store's previous year, with growth."""
+    stores = star.side("dim_store", "store_key", "store_id")
+    yearly = (
+        star.fact_sales.where(F.col("store_key").isNotNull() & F.col("sale_date").isNotNull())
+        .groupBy("store_key", F.year("sale_date").alias("year"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(stores, "store_key", "inner")
+    )
+    by_year = Window.partitionBy("store_id").orderBy("year")
+    prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("revenue").over(by_year))
+    return (
+        yearly.withColumn("prev_revenue", prev)
+        .withColumn(
+            "growth",
+            F.when(
+                F.col("prev_revenue") != 0,
+                (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue"),
+            ),
+        )
+        .select("store_id", "year", "revenue", "prev_revenue", "growth")
+    )
+
+
+def weekday_revenue_by_country(star: Star) -> DataFrame:
+    """Revenue, units and sale rows per store country and ISO day of week (1 = Monday)."""
+    stores = star.side("dim_store", "store_key", "country")
+    weekday = ((F.dayofweek("sale_date") + 5) % 7 + 1).alias("weekday")
+    per_store_day = (
+        star.fact_sales.where(F.col("sale_date").isNotNull())
+        .groupBy("store_key", weekday)
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.col("quantity").cast("long")).alias("units"),
+            F.count(F.lit(1)).alias("sale_rows"),
+        )
+    )
+    return (
+        per_store_day.join(stores, "store_key", "left")
+        .groupBy("country", "weekday")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("sale_rows").alias("sale_rows"))
+    )
+
+
 # Default ad hoc question for the Gold views: revenue per store country and year.
 DEFAULT_GOLD_SQL = """
 SELECT s.country, year(f.sale_date) AS sale_year,
@@ -244,6 +288,14 @@ def kpi_top_stores_per_country(spark: SparkSession, raw_dir: str, k: int = DEFAU
     return top_stores_per_country(Star.from_raw(spark, raw_dir), k)
 
 
+def kpi_store_revenue_yoy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return store_revenue_yoy(Star.from_raw(spark, raw_dir))
+
+
+def kpi_weekday_revenue_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return weekday_revenue_by_country(Star.from_raw(spark, raw_dir))
+
+
 def gold_sql(spark: SparkSession, raw_dir: str, sql: str = DEFAULT_GOLD_SQL) -> DataFrame:
     return run_gold_sql(spark, Star.from_raw(spark, raw_dir), sql)
 
@@ -338,3 +390,21 @@ FROM per_store QUALIFY rank <= {DEFAULT_TOP_STORES}""",
     GROUP BY s.store_id, s.store_name, s.country
 )""",
 )
+
+KPI_STORE_REVENUE_YOY_SQL = with_star(
+    """SELECT y.store_id, y.year, y.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(y.revenue - p.revenue AS DOUBLE) / p.revenue END AS growth
+FROM yearly y LEFT JOIN yearly p ON y.store_id = p.store_id AND p.year = y.year - 1""",
+    ctes="""yearly AS (
+    SELECT s.store_id, CAST(year(f.sale_date) AS INTEGER) AS year, CAST(sum(f.revenue) AS BIGINT) AS revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key
+    WHERE f.sale_date IS NOT NULL GROUP BY 1, 2
+)""",
+)
+
+KPI_WEEKDAY_REVENUE_BY_COUNTRY_SQL = with_star(
+    """SELECT s.country, CAST(isodow(f.sale_date) AS INTEGER) AS weekday, CAST(sum(f.revenue) AS BIGINT) AS revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units, count(*) AS sale_rows
+FROM fact_sales f LEFT JOIN dim_store s ON f.store_key = s.store_key
+WHERE f.sale_date IS NOT NULL GROUP BY 1, 2"""
+)

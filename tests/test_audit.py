@@ -19,6 +19,8 @@ CASES = [
     ("store_twins", audit.STORE_TWINS_SQL),
     ("products_unknown_category", audit.PRODUCTS_UNKNOWN_CATEGORY_SQL),
     ("conflicting_dimension_keys", audit.CONFLICTING_DIMENSION_KEYS_SQL),
+    ("claim_turnaround_by_status", audit.CLAIM_TURNAROUND_BY_STATUS_SQL),
+    ("late_arrival_by_store", audit.LATE_ARRIVAL_BY_STORE_SQL),
 ]
 
 

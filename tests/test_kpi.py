@@ -19,6 +19,8 @@ CASES = [
     ("kpi_claim_rate_by_product", kpi.KPI_CLAIM_RATE_BY_PRODUCT_SQL),
     ("kpi_top_products", kpi.KPI_TOP_PRODUCTS_SQL),
     ("kpi_top_stores_per_country", kpi.KPI_TOP_STORES_PER_COUNTRY_SQL),
+    ("kpi_store_revenue_yoy", kpi.KPI_STORE_REVENUE_YOY_SQL),
+    ("kpi_weekday_revenue_by_country", kpi.KPI_WEEKDAY_REVENUE_BY_COUNTRY_SQL),
 ]
 
 
