@@ -221,40 +221,53 @@ def run_gate(
 # -- Row-level tracing ----------------------------------------------------------------
 
 
+def tag_violations(df: DataFrame, layer: str, table: str, checks: list[Check], row_id: str) -> DataFrame:
+    """One output row per (row, broken rule), from a single pass over ``df``.
+
+    Each row gets the array of rules it breaks, which is then exploded; a row
+    that breaks nothing yields no output.
+    """
+    tags = F.array(
+        *[
+            F.when(F.coalesce(c.violation, F.lit(False)), F.struct(F.lit(c.rule).alias("rule"), F.lit(c.column).alias("column_name")))
+            for c in checks
+        ]
+    )
+    broken = F.filter(tags, lambda t: t.isNotNull())
+    return df.select(F.col(row_id).cast("string").alias("row_id"), F.explode(broken).alias("_tag")).select(
+        F.lit(layer).alias("layer"),
+        F.lit(table).alias("table_name"),
+        F.col("_tag.rule").alias("rule"),
+        F.col("_tag.column_name").alias("column_name"),
+        "row_id",
+    )
+
+
 def violating_rows(silver: Silver, star: Star) -> DataFrame:
-    """Every row that breaks a row-level rule, with the rule and the row's id."""
+    """Every row that breaks a row-level rule, with the rule and the row's id; one pass per table."""
     frames = []
     for name, df in silver.tables().items():
         key = SILVER_KEYS[name]
         row_id = "sale_id" if name == "sales" else key
-        for check in silver_checks(name, with_not_empty=False):
-            frames.append(_violations(df, "silver", name, check, row_id))
+        frames.append(tag_violations(df, "silver", name, silver_checks(name, with_not_empty=False), row_id))
     fact = with_dimension_markers(star)
-    for check in gold_checks(with_not_empty=False):
-        frames.append(_violations(fact, "gold", "fact_sales", check, "sale_id"))
+    frames.append(tag_violations(fact, "gold", "fact_sales", gold_checks(with_not_empty=False), "sale_id"))
     return union_all(frames)
 
 
-def _violations(df: DataFrame, layer: str, table: str, check: Check, row_id: str) -> DataFrame:
-    return df.where(F.coalesce(check.violation, F.lit(False))).select(
-        F.lit(layer).alias("layer"),
-        F.lit(table).alias("table_name"),
-        F.lit(check.rule).alias("rule"),
-        F.lit(check.column).alias("column_name"),
-        F.col(row_id).cast("string").alias("row_id"),
-    )
-
-
 def orphan_fact_rows(star: Star) -> DataFrame:
-    """Fact rows whose key for a dimension is NULL or missing from it, once per dimension."""
+    """Fact rows whose key for a dimension is NULL or missing from it, once per dimension.
+
+    One pass over the fact: each row carries the dimensions it fails to
+    resolve, exploded into one output row each.
+    """
     fact = with_dimension_markers(star)
-    frames = [
-        fact.where(~F.col(f"_in_{dim}")).select(
-            F.lit(dim).alias("dimension"), "sale_id", "sale_date", "quantity", "price", "revenue"
-        )
-        for _, dim in REFERENTIAL
-    ]
-    return union_all(frames)
+    missing = F.filter(
+        F.array(*[F.when(~F.col(f"_in_{dim}"), F.lit(dim)) for _, dim in REFERENTIAL]), lambda d: d.isNotNull()
+    )
+    return fact.select(
+        F.explode(missing).alias("dimension"), "sale_id", "sale_date", "quantity", "price", "revenue"
+    )
 
 
 # -- Queries over raw tables ----------------------------------------------------------
