@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="raw -> Bronze -> Silver -> Gold, then quality rules")
     run.add_argument("--raw", required=True)
+    run.add_argument("--raw-format", default="parquet", choices=["parquet", "csv"])
     gate = sub.add_parser("gate", help="evaluate the quality rules of a lake")
     gate.add_argument("--layer", default="all", choices=["silver", "gold", "all"])
     gate.add_argument("--fail", action="store_true")
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     lake = Lake(spark, args.lake, args.prefix, args.format)
     if args.command == "refresh":
-        result = refresh.refresh_lake(spark, RawTables(spark, args.raw), lake, args.skip_dq, args.fail_dq)
+        result = refresh.refresh_lake(spark, RawTables(spark, args.raw, args.raw_format), lake, args.skip_dq, args.fail_dq)
         result.report.show(truncate=False)
         if result.gate:
             result.gate.report.show(50, truncate=False)

@@ -39,12 +39,15 @@ def _header_fields(spark: SparkSession, path: str) -> list[str]:
     return [v.strip() if v is not None else "" for v in first[0]]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV files at ``path`` with ``schema``, binding columns by header name.
 
     Empty text reads as NULL; spaces and non-ASCII text are kept as written.
-    Returns the columns in the declared order.
+    Returns the columns in the declared order. Without a schema, types are
+    inferred, which costs an extra pass over the data.
     """
+    if schema is None:
+        return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
     header = _header_fields(spark, path)
     declared = {f.name.lower(): f for f in schema.fields}
     if sorted(h.lower() for h in header) != sorted(declared):

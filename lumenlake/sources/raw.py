@@ -76,14 +76,32 @@ def read_raw(spark: SparkSession, raw_dir: str, raw_name: str) -> DataFrame:
 
 
 class RawTables:
-    """The five raw tables of one landing folder, read lazily."""
+    """The five raw tables of one landing folder, read lazily.
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    ``fmt`` is ``parquet`` (one ``<name>.parquet`` table per entity) or ``csv``
+    (one headered ``<name>.csv`` file or folder per entity, read with the
+    declared raw schemas). ``file_names`` maps a raw table name to another
+    file stem when the landing files are named differently.
+    """
+
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, fmt: str = "parquet", file_names: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.fmt = fmt
+        self.file_names = file_names or {}
+
+    def path(self, raw_name: str) -> str:
+        stem = self.file_names.get(raw_name, raw_name)
+        return f"{self.raw_dir.rstrip('/')}/{stem}.{self.fmt}"
 
     def table(self, raw_name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, raw_name)
+        if self.fmt == "csv":
+            from lumenlake.sources.csv_files import read_csv
+
+            return read_csv(self.spark, self.path(raw_name), RAW_SCHEMAS[raw_name])
+        return self.spark.read.format(self.fmt).load(self.path(raw_name))
 
     def categories(self) -> DataFrame:
         return self.table("categories")
@@ -105,7 +123,7 @@ class RawTables:
         return {bronze: (lambda raw=raw: self.table(raw)) for bronze, raw in BRONZE_TO_RAW.items()}
 
     def exists(self, raw_name: str) -> bool:
-        path = raw_path(self.raw_dir, raw_name)
+        path = self.path(raw_name)
         if "://" not in path:
             return os.path.exists(path)
         jvm = self.spark.sparkContext._jvm
