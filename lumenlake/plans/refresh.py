@@ -36,6 +36,7 @@ from lumenlake.plans.retail import (
     build_dim_store,
     build_fact_sales,
     repeated_surrogate_keys,
+    with_star,
 )
 from lumenlake.session import new_work_dir
 from lumenlake.sources.lake import IncompleteTableError, Lake
@@ -237,3 +238,39 @@ def lake_uri_roundtrip(
         root = base if "://" in base else f"file://{base}"
     lake = Lake(spark, root, prefix, fmt)
     return store_and_read_back(RawTables(spark, raw_dir).sale_records(), lake, layer, table)
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------------
+
+
+def _count_rows_sql(rows: list[tuple[str, str]], with_layer: str | None = None, with_status: bool = False) -> str:
+    parts = []
+    for name, source in rows:
+        cols = []
+        if with_layer:
+            cols.append(f"'{with_layer}' AS layer")
+        cols.append(f"'{name}' AS table_name")
+        if with_status:
+            cols.append("'written' AS status")
+        cols.append("count(*) AS row_count")
+        parts.append(f"SELECT {', '.join(cols)} FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_BRONZE_SOURCES = list(BRONZE_TO_RAW.items())
+_SILVER_SOURCES = [(t, f"silver_{t}") for t in SILVER_TABLES]
+_GOLD_SOURCES = [(t, t) for t in GOLD_TABLES]
+
+BRONZE_INGEST_SQL = _count_rows_sql(_BRONZE_SOURCES, with_status=True)
+SILVER_REFRESH_SQL = with_star(_count_rows_sql(_SILVER_SOURCES))
+GOLD_REFRESH_SQL = with_star(_count_rows_sql(_GOLD_SOURCES))
+LAKE_REFRESH_RUN_SQL = with_star(
+    "\nUNION ALL\n".join(
+        [
+            _count_rows_sql(_BRONZE_SOURCES, "bronze"),
+            _count_rows_sql(_SILVER_SOURCES, "silver"),
+            _count_rows_sql(_GOLD_SOURCES, "gold"),
+        ]
+    )
+)
+LAKE_URI_ROUNDTRIP_SQL = "SELECT * FROM sale_records"

@@ -78,3 +78,19 @@ def test_uri_roundtrip_keeps_rows_and_types(spark, small_dir, work_dir):
     again = refresh.lake_uri_roundtrip(spark, small_dir, root=f"file://{work_dir}", prefix="p")
     assert again.count() == raw.count()
     assert os.path.isdir(os.path.join(work_dir, "p", "bronze", "sales"))
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("bronze_ingest", refresh.BRONZE_INGEST_SQL),
+        ("silver_refresh", refresh.SILVER_REFRESH_SQL),
+        ("gold_refresh", refresh.GOLD_REFRESH_SQL),
+        ("lake_refresh_run", refresh.LAKE_REFRESH_RUN_SQL),
+        ("lake_uri_roundtrip", refresh.LAKE_URI_ROUNDTRIP_SQL),
+    ],
+)
+def test_lake_jobs_match_sql(spark, odd_dir, name, sql):
+    from tests.oracle import assert_same
+
+    assert assert_same(getattr(refresh, name)(spark, odd_dir), sql, odd_dir) > 0
