@@ -20,6 +20,7 @@ the stage before, in order, and tables without a commit mark are never read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +61,11 @@ class DuplicateSurrogateKeyError(RuntimeError):
 
 def ingest_bronze(raw: RawTables, lake: Lake) -> list[tuple]:
     """Land each raw table unchanged; ``(table_name, status, row_count)`` per Bronze table."""
-    report = []
-    for bronze, raw_name in BRONZE_TO_RAW.items():
-        if not raw.exists(raw_name):
-            report.append((bronze, "skipped", None))
-            continue
-        report.append((bronze, "written", lake.write(raw.table(raw_name), "bronze", bronze)))
-    return report
+    present = {bronze: raw_name for bronze, raw_name in BRONZE_TO_RAW.items() if raw.exists(raw_name)}
+    written = lake.write_all({("bronze", b): raw.table(r) for b, r in present.items()})
+    return [
+        (b, "written", written[("bronze", b)]) if b in present else (b, "skipped", None) for b in BRONZE_TO_RAW
+    ]
 
 
 def read_bronze(lake: Lake) -> dict[str, DataFrame]:
@@ -80,9 +79,10 @@ def refresh_silver(lake: Lake) -> list[tuple]:
     """Clean Bronze into Silver; fails before any write when an input is missing."""
     bronze = read_bronze(lake)
     silver = Silver.from_bronze(bronze)
-    report = [(name, lake.write(df, "silver", name)) for name, df in silver.tables().items()]
-    lake.write(rejected_rows(bronze["sales"], bronze["warranty"]), "silver", REJECTS_TABLE)
-    return report
+    tables = {("silver", name): df for name, df in silver.tables().items()}
+    tables[("silver", REJECTS_TABLE)] = rejected_rows(bronze["sales"], bronze["warranty"])
+    written = lake.write_all(tables)
+    return [(name, written[("silver", name)]) for name in silver.tables()]
 
 
 def read_silver(lake: Lake) -> Silver:
@@ -127,9 +127,14 @@ def write_fact(lake: Lake, fact: DataFrame, table: str = "fact_sales") -> int:
 
 
 def check_unique_keys(dims: dict[str, DataFrame]) -> None:
-    for name, df in dims.items():
-        if repeated_surrogate_keys(df, GOLD_KEYS[name]).limit(1).count():
-            raise DuplicateSurrogateKeyError(f"{name} has repeated {GOLD_KEYS[name]} values")
+    """Fail when any dimension repeats a surrogate key; one job for all dimensions."""
+    repeats = [
+        repeated_surrogate_keys(df, GOLD_KEYS[name]).select(F.lit(name).alias("dimension")).limit(1)
+        for name, df in dims.items()
+    ]
+    found = sorted({r.dimension for r in reduce(lambda a, b: a.unionByName(b), repeats).collect()})
+    if found:
+        raise DuplicateSurrogateKeyError(f"repeated surrogate keys in {', '.join(found)}")
 
 
 def refresh_gold(lake: Lake) -> list[tuple]:
@@ -140,7 +145,8 @@ def refresh_gold(lake: Lake) -> list[tuple]:
         "dim_product": build_dim_product(silver.products),
         "dim_store": build_dim_store(silver.stores),
     }
-    report = [(name, lake.write(df, "gold", name)) for name, df in built.items()]
+    written = lake.write_all({("gold", name): df for name, df in built.items()})
+    report = [(name, written[("gold", name)]) for name in built]
     stored = {name: lake.read("gold", name) for name in built}
     check_unique_keys(stored)
     fact = build_fact_sales(

@@ -14,12 +14,15 @@ the stage that writes it replaces it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
+# Independent tables of one stage are written by this many concurrent Spark jobs.
+PARALLEL_WRITES = 4
 
 
 class IncompleteTableError(RuntimeError):
@@ -77,3 +80,16 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))
         return int(observation.get["rows"])
+
+    def write_all(self, tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
+        """Write independent tables concurrently; ``(layer, table) -> rows written``.
+
+        Each table is its own Spark job, submitted from its own thread, so
+        small tables do not wait on each other. Every write still replaces
+        its table whole; the first failure is raised after all writes end.
+        """
+        if len(tables) <= 1:
+            return {key: self.write(df, *key) for key, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tables))) as pool:
+            futures = {key: pool.submit(self.write, df, *key) for key, df in tables.items()}
+            return {key: future.result() for key, future in futures.items()}
