@@ -19,10 +19,10 @@ from lumenlake.plans.retail import Star
 # HyperLogLog++ relative standard deviation. At 1% the 5% bound is a
 # five-sigma event for every group.
 DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly; the estimate is far
-# more precise than this margin, so every group with a true count under 100 is
-# among them.
-EXACT_BELOW = 1000
+# Groups whose estimate is below this are counted exactly. A true count under
+# 100 cannot be estimated at 200 or more at a 1% error, so every group with a
+# true count under 100 is among them.
+EXACT_BELOW = 200
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
