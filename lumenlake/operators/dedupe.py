@@ -62,7 +62,8 @@ def conflicting_versions(
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(copies))
     )
-    per_key = Window.partitionBy(key)
-    return contents.withColumn(versions, F.count(F.lit(1)).over(per_key)).where(
-        F.col(versions) > 1
-    )
+    # Versions per key by a partially aggregated count rather than a window, so
+    # a key with very many versions is counted map-side, not in one task; the
+    # join back is split by adaptive execution if that key is hot.
+    per_key = contents.groupBy(key).agg(F.count(F.lit(1)).alias(versions)).where(F.col(versions) > 1)
+    return contents.join(per_key, key).select(*df.columns, copies, versions)
