@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
             loaders = {t: (lambda t=t: lake.read("bronze", t)) for t in ("category", "products", "sales", "stores", "warranty")}
             report = profiling.profile_bronze_tables(spark, loaders)
         elif args.layer == "silver":
-            loaders = {t: (lambda t=t: lake.read("silver", t)) for t in refresh.SILVER_TABLES}
+            silver = refresh.read_silver(lake)
+            loaders = {t: (lambda df=df: df) for t, df in silver.tables().items()}
             report = profiling.profile_silver_tables(spark, loaders)
         else:
             report = profiling.profile_gold_tables(spark, lambda: refresh.read_gold(lake))

@@ -8,14 +8,16 @@ table beside the fact, then published from there.
 Incremental merge (``merge_batch``): a batch of newly landed sales and
 claims is cleaned, its sales become new fact rows (claim flags from every
 claim known so far), and stored rows whose sale gains a claim in the batch
-get ``has_claim = 1``. The batch's claims are appended to Silver warranty so
-later batches see them. Each batch carries an id; the sequence
+get ``has_claim = 1``. The batch's cleaned sales and claims are added to
+Silver as their own load partition, so later batches see them. Each batch
+carries an id; the sequence
 
-    compute -> stage -> publish -> record the batch id
+    compute -> stage -> publish (fact months, Silver load) -> record the batch id
 
-makes a repeat of an applied batch a no-op and lets a run that stopped after
-staging publish the staged contents instead of recomputing them, so a batch
-is applied exactly once.
+makes a repeat of an applied batch a no-op. Every publish step replaces
+exactly what it wrote before, and a run that stopped after staging publishes
+the staged contents instead of recomputing them, so a batch is applied
+exactly once whatever step a stop interrupts.
 
 Backfill (``backfill_range``): the fact rows of an inclusive sale-date range
 are rebuilt from the current raw tables (claim flags from all current
@@ -31,7 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlake.operators.joins import bounded_broadcast
-from lumenlake.plans.refresh import FACT_PARTITION, read_fact, read_gold, with_fact_partition
+from lumenlake.plans.refresh import (
+    FACT_PARTITION,
+    publish_silver_load,
+    read_appended_silver,
+    read_fact,
+    read_gold,
+    with_fact_partition,
+)
 from lumenlake.plans.retail import FACT_COLUMNS, Silver, build_fact_sales, clean_sales, clean_warranty
 from lumenlake.sources.lake import Lake
 
@@ -93,7 +102,7 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
     staged = [staged_fact, staged_sales, staged_claims]
     if not all(lake.is_complete("gold", t) for t in staged):
         star = read_gold(lake)
-        stored_claims = lake.read("silver", "warranty")
+        stored_claims = read_appended_silver(lake, "warranty")
         new_sales = clean_sales(new_sale_records)
         new_claims = clean_warranty(new_warranty_claims)
         all_claims = stored_claims.select("sale_id").unionByName(new_claims.select("sale_id"))
@@ -111,7 +120,7 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
         _stage(lake, kept.unionByName(new_rows), staged_fact)
     _publish_partitions(lake, staged_fact)
     for staged_table, silver_table in ((staged_sales, "sales"), (staged_claims, "warranty")):
-        lake.read("gold", staged_table).write.format(lake.fmt).mode("append").save(lake.path("silver", silver_table))
+        publish_silver_load(lake, silver_table, lake.read("gold", staged_table), f"batch-{batch_id}")
     _record_batch(lake, batch_id)
 
 

@@ -50,6 +50,12 @@ SILVER_TABLES = ["category", "products", "sales", "stores", "warranty"]
 GOLD_TABLES = ["dim_category", "dim_product", "dim_store", "fact_sales"]
 FACT_PARTITION = "sale_month"
 REJECTS_TABLE = "rejects"
+# Silver sales and claims are stored partitioned by the load that brought them
+# (a storage-only column, dropped on read): a full refresh writes one load, and
+# each incremental batch adds its own partition, which a rerun replaces.
+LOAD_PARTITION = "load_batch"
+FULL_LOAD = "full"
+APPENDED_SILVER = ("sales", "warranty")
 
 
 class DuplicateSurrogateKeyError(RuntimeError):
@@ -81,7 +87,10 @@ def refresh_silver(lake: Lake) -> list[tuple]:
     silver = Silver.from_bronze(bronze)
     tables = {("silver", name): df for name, df in silver.tables().items()}
     tables[("silver", REJECTS_TABLE)] = rejected_rows(bronze["sales"], bronze["warranty"])
-    written = lake.write_all(tables)
+    partitions = {("silver", name): [LOAD_PARTITION] for name in APPENDED_SILVER}
+    for key in partitions:
+        tables[key] = tables[key].withColumn(LOAD_PARTITION, F.lit(FULL_LOAD))
+    written = lake.write_all(tables, partitions)
     return [(name, written[("silver", name)]) for name in silver.tables()]
 
 
@@ -93,8 +102,25 @@ def read_silver(lake: Lake) -> Silver:
         category=lake.read("silver", "category"),
         products=lake.read("silver", "products"),
         stores=lake.read("silver", "stores"),
-        sales=lake.read("silver", "sales"),
-        warranty=lake.read("silver", "warranty"),
+        sales=read_appended_silver(lake, "sales"),
+        warranty=read_appended_silver(lake, "warranty"),
+    )
+
+
+def read_appended_silver(lake: Lake, table: str) -> DataFrame:
+    """A Silver table kept by load, with every load's rows and the load column dropped."""
+    return lake.read("silver", table).drop(LOAD_PARTITION)
+
+
+def publish_silver_load(lake: Lake, table: str, rows: DataFrame, load: str) -> None:
+    """Add (or, on a rerun, replace) one load's rows in a Silver table, leaving other loads alone."""
+    (
+        rows.withColumn(LOAD_PARTITION, F.lit(load))
+        .write.format(lake.fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_PARTITION)
+        .save(lake.path("silver", table))
     )
 
 

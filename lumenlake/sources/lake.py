@@ -81,15 +81,20 @@ class Lake:
         writer.save(self.path(layer, table))
         return int(observation.get["rows"])
 
-    def write_all(self, tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
+    def write_all(
+        self,
+        tables: dict[tuple[str, str], DataFrame],
+        partition_by: dict[tuple[str, str], list[str]] | None = None,
+    ) -> dict[tuple[str, str], int]:
         """Write independent tables concurrently; ``(layer, table) -> rows written``.
 
         Each table is its own Spark job, submitted from its own thread, so
         small tables do not wait on each other. Every write still replaces
         its table whole; the first failure is raised after all writes end.
         """
+        partition_by = partition_by or {}
         if len(tables) <= 1:
-            return {key: self.write(df, *key) for key, df in tables.items()}
+            return {key: self.write(df, *key, partition_by.get(key)) for key, df in tables.items()}
         with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tables))) as pool:
-            futures = {key: pool.submit(self.write, df, *key) for key, df in tables.items()}
+            futures = {key: pool.submit(self.write, df, *key, partition_by.get(key)) for key, df in tables.items()}
             return {key: future.result() for key, future in futures.items()}

@@ -1,6 +1,7 @@
 """Incremental merges and backfills equal a full rebuild, and repeat safely."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -56,3 +57,31 @@ def test_backfill_replaces_only_the_range(spark, small_dir, work_dir):
     before = refresh.read_fact(lake2, "fact_sales_drifted")
     _same_rows(after.where(~in_range | F.col("sale_date").isNull()),
                before.where(~in_range | F.col("sale_date").isNull()))
+
+
+def test_merge_rerun_after_a_stop_before_the_log_changes_nothing(spark, small_dir, work_dir):
+    raw = RawTables(spark, small_dir)
+    sales, claims = raw.sale_records(), raw.warranty_claims()
+    cutoff = sales.select(F.percentile_approx("Loaded_At", 0.5)).first()[0]
+    lake = Lake(spark, work_dir)
+    before = {
+        "category": raw.categories(), "products": raw.products(), "stores": raw.stores(),
+        "sales": sales.where(F.col("Loaded_At") < cutoff), "warranty": claims.where(F.col("Loaded_At") < cutoff),
+    }
+    for name, df in before.items():
+        lake.write(df, "bronze", name)
+    refresh.refresh_silver(lake)
+    refresh.refresh_gold(lake)
+    batch = (sales.where(F.col("Loaded_At") >= cutoff), claims.where(F.col("Loaded_At") >= cutoff))
+    increments.merge_batch(lake, "b2", *batch)
+    # A stop after publishing but before the batch was logged: forget the log entry.
+    log = lake.path("gold", increments.BATCH_LOG)
+    for name in os.listdir(log):
+        os.remove(os.path.join(log, name))
+    os.rmdir(log)
+    increments.merge_batch(lake, "b2", *batch)
+    _same_rows(refresh.read_fact(lake), Star.from_raw(spark, small_dir).fact_sales)
+    silver = refresh.read_silver(lake)
+    full = Silver.from_raw(spark, small_dir)
+    _same_rows(silver.sales.select(*full.sales.columns), full.sales)
+    _same_rows(silver.warranty.select(*full.warranty.columns), full.warranty)
