@@ -18,6 +18,7 @@ them as an unbounded stream:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,20 +146,36 @@ def stream_daily_store_revenue(
     return run_to_end(query)
 
 
+def stream_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The event-time watermark a finished query last reported, if any."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+
+
 def daily_store_revenue_view(
     spark: SparkSession,
     landing_dir: str,
     product_prices: DataFrame,
     out_path: str,
     max_late_days: int = DEFAULT_MAX_LATE_DAYS,
+    watermark: dt.datetime | None = None,
 ) -> DataFrame:
     """Emitted day totals plus the provisional totals of days still open.
 
     Open days are those whose (store, day) group the stream has not emitted
-    yet; their totals are computed from the landed files directly.
+    yet; their totals are computed from the landed files directly. Every row
+    of an open day landed after the stream's ``watermark`` (its event day is
+    later than the watermark and never later than its landing day), so with
+    a watermark only those recent files are read: the predicate on
+    ``Loaded_At`` reaches the Parquet scan and skips older row groups.
     """
     emitted = spark.read.schema(DAY_TOTALS_SCHEMA).parquet(out_path)
     landed = spark.read.schema(RAW_SCHEMAS["sale_records"]).parquet(landing_dir)
+    if watermark is not None:
+        landed = landed.where(F.col("Loaded_At") >= F.lit(watermark.date()).cast("timestamp_ntz"))
     keys = ["store_id", "sale_date", "event_day"]
     open_days = _open_totals(landed, product_prices, max_late_days, emitted.select(*keys), keys)
     return (

@@ -82,11 +82,16 @@ def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_d
     _land(spark, rows, landing_dir)
     landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
     _land(spark, later, landing_dir)
-    landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
+    query = landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
+    watermark = landing.stream_watermark(query)
+    assert watermark is not None
     emitted = {(r.store_id, r.sale_date) for r in spark.read.schema(landing.DAY_TOTALS_SCHEMA).parquet(out).collect()}
     assert (None, dt.date(2023, 3, 19)) in emitted and ("ST-1", dt.date(2023, 5, 2)) not in emitted
     view = {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows)
             for r in landing.daily_store_revenue_view(spark, landing_dir, prices, out).collect()}
+    recent_only = {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows)
+                   for r in landing.daily_store_revenue_view(spark, landing_dir, prices, out, watermark=watermark).collect()}
+    assert recent_only == view
     assert view == {
         ("ST-1", dt.date(2023, 3, 18)): (20, 2, 1),
         ("ST-1", dt.date(2023, 3, 13)): (10, 1, 1),
