@@ -66,15 +66,6 @@ RAW_SCHEMAS = {
 }
 
 
-def raw_path(raw_dir: str, raw_name: str) -> str:
-    return f"{raw_dir.rstrip('/')}/{raw_name}.parquet"
-
-
-def read_raw(spark: SparkSession, raw_dir: str, raw_name: str) -> DataFrame:
-    """One raw landing table."""
-    return spark.read.parquet(raw_path(raw_dir, raw_name))
-
-
 class RawTables:
     """The five raw tables of one landing folder, read lazily.
 
