@@ -25,7 +25,9 @@ def build_session(
 
     Adaptive execution stays on so that Spark re-plans joins and coalesces
     shuffle partitions from runtime sizes, and splits skewed join partitions
-    (one store holds a large share of all sales).
+    (one store holds a large share of all sales). Shuffled hash joins are
+    allowed where one side is much smaller, as in the claim-flag join of the
+    fact: the sales side is then hashed against, not sorted.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +36,7 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.join.preferSortMergeJoin": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
