@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that lookups broadcast. Dimension rows are a few
@@ -43,24 +43,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def lookup(
     facts: DataFrame,
     dim: DataFrame,
     on: str,
     columns: Sequence[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``facts`` by exact equality of ``on``.
 
     Unmatched and NULL keys get NULL attributes; the fact row count never
-    changes because ``dim`` must be unique on ``on``.
+    changes because ``dim`` must be unique on ``on``. ``small`` says whether
+    ``dim`` is already proven small enough to broadcast; when None its size
+    is checked here.
     """
     side = dim.select(on, *columns)
-    return facts.join(bounded_broadcast(side, max_broadcast_rows), on=on, how="left")
+    if small is None:
+        side = bounded_broadcast(side)
+    elif small:
+        side = F.broadcast(side)
+    return facts.join(side, on=on, how="left")
 
 
 def existence_flag(facts: DataFrame, events: DataFrame, key: str, name: str) -> DataFrame:

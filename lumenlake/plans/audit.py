@@ -15,7 +15,7 @@ from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_fi
 from lumenlake.functions.text import joined_row_text
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import conflicting_versions, repeated_rows
-from lumenlake.operators.joins import bounded_broadcast
+from lumenlake.operators.joins import bounded_broadcast, unmatched
 from lumenlake.plans import retail
 from lumenlake.plans.retail import (
     PRODUCT_COLUMNS,
@@ -149,8 +149,8 @@ def store_twins(spark: SparkSession, raw_dir: str) -> DataFrame:
 def products_unknown_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleaned products whose category id is NULL or not a cleaned category."""
     products = retail.silver_products(spark, raw_dir)
-    categories = bounded_broadcast(retail.silver_category(spark, raw_dir).select("category_id"))
-    return products.join(categories, "category_id", "left_anti").select("product_id", "product_name", "category_id")
+    categories = retail.silver_category(spark, raw_dir)
+    return unmatched(products, categories, "category_id").select("product_id", "product_name", "category_id")
 
 
 # -- Dates ----------------------------------------------------------------------------

@@ -26,7 +26,7 @@ from lumenlake.functions.keys import hash_key
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import ascending_nulls_last, keep_first_per_key
 from lumenlake.operators.filters import require_not_null
-from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, rows_within
+from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, lookup, rows_within
 from lumenlake.sources.raw import RawTables
 
 PRODUCT_COLUMNS = {
@@ -228,15 +228,10 @@ def build_fact_sales(
         small = dimension_sizes_bounded(
             {"dim_product": dim_product, "dim_store": dim_store, "dim_category": dim_category}
         )
-    products = _maybe_broadcast(
-        product_lookup(dim_product, dim_category, small["dim_category"]), small["dim_product"]
-    )
-    stores = _maybe_broadcast(dim_store.select("store_id", "store_key"), small["dim_store"])
-    facts = (
-        sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
-        .join(products, "product_id", "left")
-        .join(stores, "store_id", "left")
-    )
+    products = product_lookup(dim_product, dim_category, small["dim_category"])
+    facts = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
+    facts = lookup(facts, products, "product_id", ["product_key", "price", "category_key"], small["dim_product"])
+    facts = lookup(facts, dim_store, "store_id", ["store_key"], small["dim_store"])
     facts = existence_flag(facts, warranty.select("sale_id"), "sale_id", "has_claim")
     return facts.withColumn(
         "revenue", F.col("quantity").cast("long") * F.col("price").cast("long")

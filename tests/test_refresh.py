@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lumenlake.plans import refresh
 from lumenlake.plans.retail import Silver, Star

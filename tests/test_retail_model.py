@@ -1,7 +1,6 @@
 """Silver cleaning, dimensions and the fact against reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lumenlake.plans import retail
 from tests.oracle import assert_same

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lumenlake.functions.dates import coerce_to_date, parse_day_first
 from lumenlake.functions.keys import hash_key

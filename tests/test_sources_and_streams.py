@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from lumenlake.plans import refresh, retail
 from lumenlake.sources.csv_files import read_csv, write_csv
