@@ -226,6 +226,20 @@ def weekday_revenue_by_country(star: Star) -> DataFrame:
     )
 
 
+def category_mix_by_country(star: Star) -> DataFrame:
+    """Each category's revenue and its share of the store country's revenue.
+
+    Built on the country-by-category aggregate, so the window that totals a
+    country only ever holds that country's categories, never fact rows.
+    """
+    per_pair = country_category(star).select("country", "category_id", "category_name", "revenue")
+    country_total = F.sum("revenue").over(Window.partitionBy("country"))
+    return per_pair.withColumn(
+        "revenue_share",
+        F.when(country_total != 0, F.col("revenue").cast("double") / country_total),
+    )
+
+
 # Default ad hoc question for the Gold views: revenue per store country and year.
 DEFAULT_GOLD_SQL = """
 SELECT s.country, year(f.sale_date) AS sale_year,
@@ -296,6 +310,10 @@ def kpi_weekday_revenue_by_country(spark: SparkSession, raw_dir: str) -> DataFra
     return weekday_revenue_by_country(Star.from_raw(spark, raw_dir))
 
 
+def kpi_category_mix_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return category_mix_by_country(Star.from_raw(spark, raw_dir))
+
+
 def gold_sql(spark: SparkSession, raw_dir: str, sql: str = DEFAULT_GOLD_SQL) -> DataFrame:
     return run_gold_sql(spark, Star.from_raw(spark, raw_dir), sql)
 
@@ -408,3 +426,17 @@ KPI_WEEKDAY_REVENUE_BY_COUNTRY_SQL = with_star(
 FROM fact_sales f LEFT JOIN dim_store s ON f.store_key = s.store_key
 WHERE f.sale_date IS NOT NULL GROUP BY 1, 2"""
 )
+
+KPI_CATEGORY_MIX_BY_COUNTRY_SQL = with_star(
+    """SELECT country, category_id, category_name, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY country) <> 0
+            THEN CAST(revenue AS DOUBLE) / sum(revenue) OVER (PARTITION BY country) END AS revenue_share
+FROM pairs""",
+    ctes="""pairs AS (
+    SELECT s.country, c.category_id, c.category_name, CAST(sum(f.revenue) AS BIGINT) AS revenue
+    FROM fact_sales f
+    LEFT JOIN dim_store s ON f.store_key = s.store_key
+    LEFT JOIN dim_category c ON f.category_key = c.category_key
+    GROUP BY s.country, c.category_id, c.category_name
+)""",
+)

@@ -21,6 +21,7 @@ CASES = [
     ("kpi_top_stores_per_country", kpi.KPI_TOP_STORES_PER_COUNTRY_SQL),
     ("kpi_store_revenue_yoy", kpi.KPI_STORE_REVENUE_YOY_SQL),
     ("kpi_weekday_revenue_by_country", kpi.KPI_WEEKDAY_REVENUE_BY_COUNTRY_SQL),
+    ("kpi_category_mix_by_country", kpi.KPI_CATEGORY_MIX_BY_COUNTRY_SQL),
 ]
 
 
