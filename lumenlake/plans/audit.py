@@ -278,20 +278,45 @@ def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:
     sales are reduced to that one row per id before the join, so repeated
     sale rows never multiply claims. Only claims with both dates count.
     """
+    days = _claim_days(claims, sales)
+    return days.groupBy("repair_status").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.avg("days").alias("avg_days"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+def _claim_days(claims: DataFrame, sales: DataFrame) -> DataFrame:
+    """``(repair_status, days)`` per dated claim, counted from its sale's earliest date."""
     first_sale = (
         sales.where(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
     )
-    days = F.datediff("claim_date", "sale_date")
     return (
         claims.where(F.col("claim_date").isNotNull())
         .join(first_sale, "sale_id")
-        .groupBy("repair_status")
-        .agg(
-            F.count(F.lit(1)).alias("claims"),
-            F.avg(days).alias("avg_days"),
-            F.min(days).alias("min_days"),
-            F.max(days).alias("max_days"),
-        )
+        .select("repair_status", F.datediff("claim_date", "sale_date").alias("days"))
+    )
+
+
+# Rank error of the turnaround quantiles: at most claims / TURNAROUND_ACCURACY positions.
+TURNAROUND_ACCURACY = 10_000
+
+
+def claim_turnaround_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median and 90th percentile days from sale to claim per repair status.
+
+    Quantiles come from mergeable sketches built map-side (rank error at most
+    1/10,000 of a status's claims), so a status holding most claims is never
+    sorted in one task; the claim count is exact.
+    """
+    days = _claim_days(retail.silver_warranty(spark, raw_dir), retail.silver_sales(spark, raw_dir))
+    q = F.percentile_approx("days", [0.5, 0.9], TURNAROUND_ACCURACY)
+    return days.groupBy("repair_status").agg(F.count(F.lit(1)).alias("claims"), q.alias("_q")).select(
+        "repair_status",
+        "claims",
+        F.col("_q")[0].cast("int").alias("p50_days"),
+        F.col("_q")[1].cast("int").alias("p90_days"),
     )
 
 

@@ -56,3 +56,26 @@ def test_revenue_quantiles_within_rank_error(spark, request, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (country, q, v)
+
+
+def test_claim_turnaround_quantiles_within_rank_error(spark, odd_dir):
+    from lumenlake.plans import audit
+
+    got = {r.repair_status: r for r in audit.claim_turnaround_quantiles(spark, odd_dir).collect()}
+    claims = retail.silver_warranty(spark, odd_dir).where(F.col("claim_date").isNotNull())
+    first = (
+        retail.silver_sales(spark, odd_dir).where(F.col("sale_date").isNotNull())
+        .groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
+    )
+    values = {}
+    for r in claims.join(first, "sale_id").select("repair_status", F.datediff("claim_date", "sale_date").alias("d")).collect():
+        values.setdefault(r.repair_status, []).append(r.d)
+    assert got.keys() == values.keys()
+    for status, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[status].claims == n
+        slack = max(1, math.ceil(n / 10_000))
+        for q, v in ((0.5, got[status].p50_days), (0.9, got[status].p90_days)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= slack, (status, q, v)
