@@ -63,3 +63,13 @@ def month_start(col: Column | str) -> Column:
     """First day of the month of a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or ISO text), as written.
+
+    Going through text keeps the value independent of the Python process's
+    and the session's time zones.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_first, parse_iso
+from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_first, parse_iso, wall_clock
 from lumenlake.functions.text import joined_row_text
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import conflicting_versions, repeated_rows
@@ -210,7 +210,7 @@ def freshness(
         )
     lag = F.expr("timestampdiff(MICROSECOND, newest_loaded_at, _as_of)") / F.lit(3_600_000_000.0)
     return (
-        both.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
+        both.withColumn("_as_of", wall_clock(as_of))
         .withColumn("lag_hours", lag.cast("double"))
         .select("table_name", "rows", "newest_loaded_at", "lag_hours", "late_rows")
     )

@@ -135,3 +135,16 @@ def test_only_needed_columns_are_read(spark, sf_dir):
     plan = _plan(kpi.kpi_total_revenue(spark, sf_dir))
     schemas = [line for line in plan.split("\n") if line.startswith("ReadSchema:") and "Sale_ID" in line]
     assert schemas and all("Loaded_At" not in line for line in schemas)
+
+
+def test_wall_clock_literal_ignores_session_time_zone(spark):
+    from lumenlake.functions.dates import wall_clock
+
+    value = dt.datetime(2024, 12, 31, 23, 59, 58, 123456)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(wall_clock(value).alias("t")).first().t == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
