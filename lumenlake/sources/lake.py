@@ -14,6 +14,7 @@ the stage that writes it replaces it.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -73,7 +74,7 @@ class Lake:
         self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None
     ) -> int:
         """Replace ``<layer>/<table>`` with ``df`` and return the number of rows written."""
-        observation = Observation(f"rows_{layer}_{table}")
+        observation = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.format(self.fmt).mode("overwrite")
         if partition_by:
