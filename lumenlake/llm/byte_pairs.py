@@ -119,7 +119,7 @@ def merged_ids(byte_values: Column, path: str) -> Column:
 
 
 # A space that is not the start of a word: two in a row, before a line break, or at the end.
-_LOOSE_SPACE = regex.compile(r" (?:\s|$)")
+LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
@@ -129,7 +129,7 @@ def _cut(text: str) -> tuple[list[str], list[str]]:
     A word never reaches over the start of such a stretch, so each distinct
     stretch needs splitting only once.
     """
-    if _LOOSE_SPACE.search(text):
+    if LOOSE_SPACE.search(text):
         return _SPLIT.findall(text), []
     head, *stretches = text.split(" ")
     return _SPLIT.findall(head), stretches

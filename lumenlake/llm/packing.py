@@ -9,20 +9,21 @@ as often as the counts allow; Spark then gives every piece its place.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from lumenlake.llm.byte_pairs import LOOSE_SPACE, SPLIT_PATTERN, read_ranks
 from lumenlake.llm.tables import stored
 
 # Encoded words that a task keeps; beyond this it starts anew, so memory stays bounded.
-WORDS_HELD = 300_000
+STRETCHES_HELD = 300_000
 
 # Pieces of one length are numbered in this many groups, so that a very common
 # length is spread over tasks.
@@ -90,39 +91,37 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Place]:
     return places
 
 
+class _Encoder(dict):
+    """Token ids of texts, as bytes; what follows each single space is encoded once and remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+
+    def __missing__(self, stretch: str) -> bytes:
+        if len(self) > STRETCHES_HELD:
+            self.clear()
+        ids = self[stretch] = self.whole(" " + stretch)
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        if LOOSE_SPACE.search(text):
+            return self.whole(text)
+        first, *rest = text.split(" ")
+        return b"".join([self.whole(first), *map(self.__getitem__, rest)])
+
+
 def _pieces(
-    batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, capacity: int, keep: list[str], text: str
+    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], end_id: int, capacity: int, keep: list[str], text: str
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    end = np.array([end_id], "<u4").tobytes()
-    known: dict[str, bytes] = {}
-
-    def encoded(strings: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def words_of(value: str) -> list[str] | None:
-        """The text cut before the space that leads each word; None if other spaces stand between."""
-        first, *rest = value.split(" ")
-        if any(not word or word[0].isspace() for word in rest):
-            return None
-        return [first, *(" " + word for word in rest)]
-
+    encoder = _Encoder(ranks)
+    end = array("I", [end_id]).tobytes()
     for batch in batches:
-        # Tokens never reach over the start of a space that leads a word, so
-        # each distinct word is encoded once.
-        values = [value or "" for value in batch.column(text).to_pylist()]
-        cut = [words_of(value) for value in values]
-        if len(known) > WORDS_HELD:
-            known.clear()
-        new = list(set().union(*(words for words in cut if words)) - known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            known.update(zip(part, encoded(part)))
         rows, numbers, starts, lengths, ids = [], [], [], [], []
-        for row, words in enumerate(cut):
-            whole = b"".join([*map(known.__getitem__, words)] if words else encoded([values[row]])) + end
+        for row, value in enumerate(batch.column(text)):
+            whole = encoder.ids(value.as_py() or "") + end
             total = len(whole) // 4
             start, stop = 0, (total - 1) % capacity + 1
             number = 0
@@ -148,7 +147,7 @@ def _pieces(
 
 def cut_documents(
     docs: DataFrame,
-    tokenizer_path: str,
+    ranks_path: str,
     end_id: int,
     capacity: int,
     text: str = "text",
@@ -159,20 +158,20 @@ def cut_documents(
     Only the first piece of a longer document may be shorter than that. Each
     row has the ``keep`` columns, ``piece``, ``start`` (the document's tokens
     before it), ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).
-    A null or empty text is a piece with just the end token.
+    A null or empty text is a piece with just the end token. ``ranks_path`` is
+    a byte-level vocabulary in the ``.tiktoken`` format.
     """
     made = ["piece", "start", "length", "ids"]
     keep = [column for column in keep if column.lower() not in made]
     source = docs.select(*dict.fromkeys([*keep, text]))
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    ranks = read_ranks(ranks_path)
     kinds = [T.IntegerType(), T.LongType(), T.LongType(), T.BinaryType()]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in source.schema if f.name in keep]
         + [T.StructField(name, kind) for name, kind in zip(made, kinds)]
     )
     return source.mapInArrow(
-        lambda batches: _pieces(batches, tokenizer_json, end_id, capacity, keep, text), schema
+        lambda batches: _pieces(batches, ranks, end_id, capacity, keep, text), schema
     )
 
 

@@ -80,7 +80,7 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The place of every document's pieces in packed training sequences."""
     pieces = packing.cut_documents(
-        _table(spark, corpus_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_TOKEN, SEQUENCE_TOKENS
+        _table(spark, corpus_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), END_TOKEN, SEQUENCE_TOKENS
     )
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS)
@@ -197,5 +197,5 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
 def training_sequences(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents' token ids and their places in packed training sequences."""
-    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_TOKEN, SEQUENCE_TOKENS)
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), END_TOKEN, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
