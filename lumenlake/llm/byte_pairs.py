@@ -36,7 +36,7 @@ LONGEST_FOLDED = 64
 
 # A task forgets the words that it has sent when it holds this many, and sends
 # them again if they return, so its memory stays bounded.
-WORDS_HELD = 400_000
+WORDS_HELD = 200_000
 
 # Cells hold left id, merged id and room for a position, from the upper bits down.
 POSITION_BITS = 20
@@ -141,22 +141,20 @@ def _send_words(batches: Iterator[pa.RecordBatch], text: str, words: str) -> Ite
     An empty word tells the receiver to forget the earlier ones.
     """
     known_words: set[str] = set()
-    known_stretches: set[str] = set()
     for batch in batches:
         fresh_words: set[str] = set()
         stretches: set[str] = set()
-        for value in batch.column(text).to_pylist():
-            if value:
-                first, rest = _cut(value)
+        for value in batch.column(text):
+            if value.as_py():
+                first, rest = _cut(value.as_py())
                 fresh_words.update(first)
                 stretches.update(rest)
         forget = len(known_words) > WORDS_HELD
         if forget:
-            known_words, known_stretches = set(), set()
-        stretches -= known_stretches
+            known_words = set()
         for stretch in stretches:
             fresh_words.update(_SPLIT.findall(" " + stretch))
-        known_stretches |= stretches
+        del stretches
         fresh_words -= known_words
         known_words |= fresh_words
         encoded = [b""] * forget + [w for w in map(str.encode, fresh_words) if len(w) <= LONGEST_FOLDED]
@@ -185,9 +183,9 @@ class _Stretches(dict):
         self.word_ids = word_ids
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = b"".join(map(self.word_ids, _SPLIT.findall(" " + stretch)))
-        if len(stretch) <= LONGEST_FOLDED:
-            self[stretch] = ids
+        if len(self) > WORDS_HELD:
+            self.clear()
+        ids = self[stretch] = b"".join(map(self.word_ids, _SPLIT.findall(" " + stretch)))
         return ids
 
 
@@ -209,9 +207,9 @@ def _put_together(
     for batch in batches:
         column, ids = batch.column(words), []
         is_text = column.is_null().to_numpy(zero_copy_only=False)
-        for row, value in enumerate(batch.column(text).to_pylist()):
+        for row, value in enumerate(batch.column(text)):
             if is_text[row]:
-                first, rest = _cut(value or "")
+                first, rest = _cut(value.as_py() or "")
                 ids.append(b"".join([*map(word_ids, first), *map(stretches.__getitem__, rest)]))
             else:
                 received = _lists_as_bytes(column[row].values, "u1")

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ from lumenlake.llm.byte_pairs import LOOSE_SPACE, SPLIT_PATTERN, read_ranks
 from lumenlake.llm.tables import stored
 
 # Encoded words that a task keeps; beyond this it starts anew, so memory stays bounded.
-STRETCHES_HELD = 300_000
+STRETCHES_HELD = 200_000
 
 # Pieces of one length are numbered in this many groups, so that a very common
 # length is spread over tasks.
@@ -114,14 +115,13 @@ class _Encoder(dict):
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], end_id: int, capacity: int, keep: list[str], text: str
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast[_Encoder], end_id: int, capacity: int, keep: list[str], text: str
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(ranks)
     end = array("I", [end_id]).tobytes()
     for batch in batches:
         rows, numbers, starts, lengths, ids = [], [], [], [], []
         for row, value in enumerate(batch.column(text)):
-            whole = encoder.ids(value.as_py() or "") + end
+            whole = encoder.value.ids(value.as_py() or "") + end
             total = len(whole) // 4
             start, stop = 0, (total - 1) % capacity + 1
             number = 0
@@ -164,14 +164,15 @@ def cut_documents(
     made = ["piece", "start", "length", "ids"]
     keep = [column for column in keep if column.lower() not in made]
     source = docs.select(*dict.fromkeys([*keep, text]))
-    ranks = read_ranks(ranks_path)
+    # A worker keeps a broadcast value, and with it the words it has met, from task to task.
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(read_ranks(ranks_path)))
     kinds = [T.IntegerType(), T.LongType(), T.LongType(), T.BinaryType()]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in source.schema if f.name in keep]
         + [T.StructField(name, kind) for name, kind in zip(made, kinds)]
     )
     return source.mapInArrow(
-        lambda batches: _pieces(batches, ranks, end_id, capacity, keep, text), schema
+        lambda batches: _pieces(batches, encoder, end_id, capacity, keep, text), schema
     )
 
 
