@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenlake.llm.tables import stored
-
 # Words per passage. Passages begin anew on every line, so a change in one line
 # leaves the others as they are.
 PASSAGE_WORDS = 6
@@ -182,8 +180,7 @@ def compare_versions(docs: DataFrame, documents_per_stretch: int = 4_000, text:
 
     placed = rows.withColumn("_stretch", stretch_of("doc_id"))
     # One row per stretch: each is the document that follows the stretch before it.
-    firsts = placed.groupBy("_stretch").agg(F.min(F.struct("doc_id", "text")).alias("row"))
-    firsts = sorted(stored(firsts.select("_stretch", "row.doc_id")).collect())
+    firsts = sorted(placed.groupBy("_stretch").agg(F.min("doc_id")).collect())
     order = [number for number, _ in firsts]
     follows = {first: order[i - 1] for i, (_, first) in enumerate(firsts)}
     before = docs.sparkSession.createDataFrame(list(follows.items()), "doc_id long, _before int")

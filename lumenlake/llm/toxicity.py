@@ -54,7 +54,12 @@ class LinearModel:
 
 
 def _fit(documents: list[set[str]], earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Logistic regression on the terms whose presence differs most between the classes."""
+    """Logistic regression on the terms whose presence differs most between the classes.
+
+    Without any example the category is taken to be absent.
+    """
+    if not documents:
+        return LinearModel({}, [0.0] * earlier.shape[1], -30.0)
     counts: dict[str, list[int]] = {}
     for terms, label in zip(documents, labels.tolist()):
         for term in terms:
