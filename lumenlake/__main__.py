@@ -60,7 +60,9 @@ def main(argv: list[str] | None = None) -> int:
             loaders = {t: (lambda df=df: df) for t, df in silver.tables().items()}
             report = profiling.profile_silver_tables(spark, loaders)
         else:
-            report = profiling.profile_gold_tables(spark, lambda: refresh.read_gold(lake))
+            names = ("dim_category", "dim_product", "dim_store")
+            dimensions = {name: (lambda name=name: lake.read("gold", name)) for name in names}
+            report = profiling.profile_gold_tables(spark, dimensions, lambda: refresh.read_gold(lake))
         report.show(200, truncate=False)
     return 0
 

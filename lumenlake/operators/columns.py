@@ -1,8 +1,8 @@
-"""Column naming and projection."""
+"""Column naming."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +24,3 @@ def find_column(df: DataFrame, name: str) -> str | None:
         if c.lower() == name.lower():
             return c
     return None
-
-
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select(*columns)

@@ -63,7 +63,8 @@ def conflicting_versions(
         .agg(F.count(F.lit(1)).alias(copies))
     )
     # Versions per key by a partially aggregated count rather than a window, so
-    # a key with very many versions is counted map-side, not in one task; the
-    # join back is split by adaptive execution if that key is hot.
-    per_key = contents.groupBy(key).agg(F.count(F.lit(1)).alias(versions)).where(F.col(versions) > 1)
+    # a key with very many versions is counted map-side, not in one task. Counting
+    # the copies column keeps both uses of the contents alike, so that Spark
+    # computes and shuffles them once.
+    per_key = contents.groupBy(key).agg(F.count(copies).alias(versions)).where(F.col(versions) > 1)
     return contents.join(per_key, key).select(*df.columns, copies, versions)

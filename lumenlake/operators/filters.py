@@ -17,13 +17,3 @@ def all_not_null(columns: Sequence[str]) -> Column:
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows in which any of ``columns`` is NULL."""
     return df.where(all_not_null(columns))
-
-
-def require_positive(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose ``column`` is above zero (NULL fails)."""
-    return df.where(F.col(column) > 0)
-
-
-def violating_rows(df: DataFrame, violation: Column) -> DataFrame:
-    """Rows for which the violation predicate is true; a NULL result is no violation."""
-    return df.where(F.coalesce(violation, F.lit(False)))

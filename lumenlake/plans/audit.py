@@ -8,7 +8,7 @@ plans; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_first, parse_iso, wall_clock
@@ -189,7 +189,8 @@ def freshness(
 ) -> DataFrame:
     """Per landed table: rows, newest arrival, lag to ``as_of`` in hours, late rows.
 
-    ``as_of`` defaults to the newest arrival over both tables.
+    ``as_of`` defaults to the newest arrival over both tables. An empty table
+    has no newest arrival and no lag.
     """
 
     def summary(name: str, df: DataFrame, event_date) -> DataFrame:
@@ -203,14 +204,14 @@ def freshness(
     both = summary("sales", sale_records, parse_day_first("Sale_Date")).unionByName(
         summary("warranty", warranty_claims, parse_iso("Claim_Date"))
     )
+    # The default is taken from the two summary rows, not from another scan.
     if as_of is None:
-        as_of = (
-            sale_records.select("Loaded_At").unionByName(warranty_claims.select("Loaded_At"))
-            .agg(F.max("Loaded_At")).first()[0]
-        )
+        newest = F.max("newest_loaded_at").over(Window.partitionBy())
+    else:
+        newest = wall_clock(as_of)
     lag = F.expr("timestampdiff(MICROSECOND, newest_loaded_at, _as_of)") / F.lit(3_600_000_000.0)
     return (
-        both.withColumn("_as_of", wall_clock(as_of))
+        both.withColumn("_as_of", newest)
         .withColumn("lag_hours", lag.cast("double"))
         .select("table_name", "rows", "newest_loaded_at", "lag_hours", "late_rows")
     )
@@ -253,22 +254,16 @@ def orphan_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
 def claims_before_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every (claim, sale) pair with equal sale id where the claim is dated before the sale.
 
-    Sales are first reduced to distinct (sale id, sale date) with their copies,
-    so a repeated sale row does not widen the join; copies are restored after it.
+    The sales are joined as they are, by one shuffle on the sale id, so that
+    Spark can split the partition of an id with very many rows.
     """
     claims = retail.silver_warranty(spark, raw_dir).where(F.col("claim_date").isNotNull())
-    sales = (
-        retail.silver_sales(spark, raw_dir)
-        .where(F.col("sale_date").isNotNull())
-        .groupBy("sale_id", "sale_date")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    sales = retail.silver_sales(spark, raw_dir).where(F.col("sale_date").isNotNull()).select("sale_id", "sale_date")
     pairs = claims.join(sales, "sale_id").where(F.col("claim_date") < F.col("sale_date"))
     return pairs.select(
         "claim_id", "sale_id", "claim_date", "sale_date",
         F.datediff("sale_date", "claim_date").alias("days_early"),
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    )
 
 
 def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:

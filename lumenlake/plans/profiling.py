@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlake.operators.columns import find_column
+from lumenlake.plans import retail
 from lumenlake.plans.quality import REFERENTIAL, with_dimension_markers
-from lumenlake.plans.retail import GOLD_KEYS, SILVER_KEYS, Silver, Star
+from lumenlake.plans.retail import GOLD_KEYS, SILVER_KEYS, Star
 from lumenlake.sources.raw import RawTables
 
 PROFILE_SCHEMA = "table_name string, metric string, column_name string, value string"
@@ -97,20 +98,20 @@ def profile_silver_tables(spark: SparkSession, loaders: dict[str, Loader]) -> Da
 FACT_NULL_COLUMNS = ["sale_id", "store_key", "product_key", "category_key", "revenue", "has_claim"]
 
 
-def profile_gold_tables(spark: SparkSession, star_loader: Callable[[], Star]) -> DataFrame:
-    """Dimensions: rows, types, NULL surrogate keys. Fact: also total revenue and orphans."""
-    frames = []
-    star: Star | None = None
-    try:
-        star = star_loader()
-    except Exception as error:  # the whole star is unreadable
-        return error_row(spark, "fact_sales", error)
-    for name in ("dim_category", "dim_product", "dim_store"):
-        key = GOLD_KEYS[name]
-        frames.append(_safe(spark, name, lambda name=name, key=key: profile_frame(name, star.tables()[name], [(key, key)])))
+def profile_gold_tables(spark: SparkSession, dimensions: dict[str, Loader], star_loader: Callable[[], Star]) -> DataFrame:
+    """Dimensions: rows, types, NULL surrogate keys. Fact: also total revenue and orphans.
+
+    Each dimension is loaded by itself, so one that can be read is profiled
+    even if the fact or another dimension cannot.
+    """
+
+    def dimension_profile(name: str, load: Loader) -> DataFrame:
+        return profile_frame(name, load(), [(GOLD_KEYS[name], GOLD_KEYS[name])])
+
+    frames = [_safe(spark, n, lambda n=n, l=l: dimension_profile(n, l)) for n, l in dimensions.items()]
 
     def fact_profile() -> DataFrame:
-        marked = with_dimension_markers(star)
+        marked = with_dimension_markers(star_loader())
         measures = [("sum", "revenue", F.sum("revenue"))]
         measures += [("orphan_count", key, F.count_if(~F.col(f"_in_{dim}"))) for key, dim in REFERENTIAL]
         profile = profile_frame("fact_sales", marked, [(c, c) for c in FACT_NULL_COLUMNS], measures)
@@ -130,12 +131,22 @@ def profile_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def profile_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
-    silver = Silver.from_raw(spark, raw_dir)
-    return profile_silver_tables(spark, {n: (lambda df=df: df) for n, df in silver.tables().items()})
+    """Profile of the cleaned tables, each read by itself."""
+    cleaners = {
+        "category": retail.silver_category,
+        "products": retail.silver_products,
+        "stores": retail.silver_stores,
+        "sales": retail.silver_sales,
+        "warranty": retail.silver_warranty,
+    }
+    return profile_silver_tables(spark, {n: (lambda clean=clean: clean(spark, raw_dir)) for n, clean in cleaners.items()})
 
 
 def profile_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return profile_gold_tables(spark, lambda: Star.from_raw(spark, raw_dir))
+    """Profile of the star built from the raw tables."""
+    builders = {"dim_category": retail.dim_category, "dim_product": retail.dim_product, "dim_store": retail.dim_store}
+    dimensions = {n: (lambda build=build: build(spark, raw_dir)) for n, build in builders.items()}
+    return profile_gold_tables(spark, dimensions, lambda: Star.from_raw(spark, raw_dir))
 
 
 # -- Reference SQL (DuckDB) -------------------------------------------------------------

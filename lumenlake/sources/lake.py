@@ -80,7 +80,12 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))
-        return int(observation.get["rows"])
+        rows = int(observation.get["rows"])
+        if partition_by and not rows and self.fmt == "parquet":
+            # Without rows there is no partition and so no file; an unpartitioned
+            # write leaves one that holds the schema, and the table can be read.
+            df.limit(0).write.format(self.fmt).mode("overwrite").save(self.path(layer, table))
+        return rows
 
     def write_all(
         self,

@@ -7,7 +7,6 @@ names. Bronze keeps the same rows under shorter table names.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,9 +113,8 @@ class RawTables:
         return {bronze: (lambda raw=raw: self.table(raw)) for bronze, raw in BRONZE_TO_RAW.items()}
 
     def exists(self, raw_name: str) -> bool:
+        """Whether the table is there, on whichever file system Spark reads the path from."""
         path = self.path(raw_name)
-        if "://" not in path:
-            return os.path.exists(path)
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
