@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from lumenlake.llm.byte_pairs import LOOSE_SPACE, SPLIT_PATTERN, read_ranks
 from lumenlake.llm.tables import stored
 
-# Encoded words that a task keeps; beyond this it starts anew, so memory stays bounded.
+# Encoded words that a worker keeps. Common words come up first, so it keeps the
+# first ones and encodes later ones each time.
 STRETCHES_HELD = 200_000
 
 # Pieces of one length are numbered in this many groups, so that a very common
@@ -102,9 +103,9 @@ class _Encoder(dict):
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) > STRETCHES_HELD:
-            self.clear()
-        ids = self[stretch] = self.whole(" " + stretch)
+        ids = self.whole(" " + stretch)
+        if len(self) < STRETCHES_HELD:
+            self[stretch] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
