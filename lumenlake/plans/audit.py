@@ -8,6 +8,8 @@ plans; none collects data to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,27 +37,30 @@ DEFAULT_MAX_LATE_DAYS = 7
 # -- Rejected rows --------------------------------------------------------------------
 
 
-def rejected_rows(sale_records: DataFrame, warranty_claims: DataFrame) -> DataFrame:
-    """Raw rows that Silver drops, with the first reason that applies."""
-    sales = lowercase_columns(sale_records)
-    sale_reason = (
+def rejected_sales(sale_records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw sale rows that Silver drops, with the first reason that applies and the ``keep`` columns."""
+    reason = (
         F.when(F.col("sale_id").isNull(), "null_sale_id")
         .when(F.col("quantity").isNull(), "null_quantity")
-        .when(F.col("quantity") <= 0, "non_positive_quantity")
-    )
-    claims = lowercase_columns(warranty_claims)
-    claim_reason = F.when(F.col("claim_id").isNull(), "null_claim_id").when(
-        F.col("sale_id").isNull(), "null_sale_id"
+        .otherwise("non_positive_quantity")
     )
-    rejected_sales = sales.select(
-        F.lit("sales").alias("source"), sale_reason.alias("reason"),
-        F.col("sale_id").alias("row_id"), "loaded_at",
+    dropped = lowercase_columns(sale_records).where("sale_id is null or quantity is null or quantity <= 0")
+    return dropped.select(
+        F.lit("sales").alias("source"), reason.alias("reason"), F.col("sale_id").alias("row_id"), "loaded_at", *keep
     )
-    rejected_claims = claims.select(
-        F.lit("warranty").alias("source"), claim_reason.alias("reason"),
-        F.col("claim_id").alias("row_id"), "loaded_at",
+
+
+def rejected_claims(warranty_claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw claim rows that Silver drops, with the first reason that applies and the ``keep`` columns."""
+    reason = F.when(F.col("claim_id").isNull(), "null_claim_id").otherwise("null_sale_id")
+    dropped = lowercase_columns(warranty_claims).where("claim_id is null or sale_id is null")
+    return dropped.select(
+        F.lit("warranty").alias("source"), reason.alias("reason"), F.col("claim_id").alias("row_id"), "loaded_at", *keep
     )
-    return rejected_sales.unionByName(rejected_claims).where(F.col("reason").isNotNull())
+
+
+def rejected_rows(sale_records: DataFrame, warranty_claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return rejected_sales(sale_records, keep).unionByName(rejected_claims(warranty_claims, keep))
 
 
 def silver_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:

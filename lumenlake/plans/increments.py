@@ -1,151 +1,150 @@
 """Incremental merges and backfills of the stored Gold fact.
 
-Both rewrite only the fact's month partitions they touch, through dynamic
-partition overwrite, and never read and overwrite the same files in one
-plan: the new contents of the touched months are first written to a staging
-table beside the fact, then published from there.
+Both replace only the months of the fact that they change. The new contents of
+those months are staged first, together with a note of what they are for. From
+then on the change is certain to happen: if a run stops while it replaces
+months, the next merge or backfill first publishes what was staged. So neither
+ever reads a fact that is half replaced, and each batch is applied once.
 
-Incremental merge (``merge_batch``): a batch of newly landed sales and
-claims is cleaned, its sales become new fact rows (claim flags from every
-claim known so far), and stored rows whose sale gains a claim in the batch
-get ``has_claim = 1``. The batch's cleaned sales and claims are added to
-Silver as their own load partition, so later batches see them. Each batch
-carries an id; the sequence
-
-    compute -> stage -> publish (fact months, Silver load) -> record the batch id
-
-makes a repeat of an applied batch a no-op. Every publish step replaces
-exactly what it wrote before, and a run that stopped after staging publishes
-the staged contents instead of recomputing them, so a batch is applied
-exactly once whatever step a stop interrupts.
+Incremental merge (``merge_batch``): a batch of newly landed sales and claims
+is added to Bronze and Silver as its own load. Its sales become new fact rows,
+with claim flags from every claim known so far, and stored rows whose sale
+gains a claim in the batch get ``has_claim = 1``.
 
 Backfill (``backfill_range``): the fact rows of an inclusive sale-date range
-are rebuilt from the current raw tables (claim flags from all current
-claims) and replace the stored rows of that range; rows outside it, and rows
-with no sale date, stay as stored.
+are rebuilt from current Silver tables and replace the stored rows of that
+range; rows outside it, and rows with no sale date, stay as stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenlake.operators.joins import bounded_broadcast
 from lumenlake.plans.refresh import (
+    BATCH_LOG,
+    BATCH_LOG_SCHEMA,
     FACT_PARTITION,
-    publish_silver_load,
-    read_appended_silver,
+    LOAD_PARTITION,
+    PENDING,
+    PENDING_SCHEMA,
+    add_load,
     read_fact,
     read_gold,
+    read_silver,
     with_fact_partition,
 )
-from lumenlake.plans.retail import FACT_COLUMNS, Silver, build_fact_sales, clean_sales, clean_warranty
+from lumenlake.plans.retail import (
+    FACT_COLUMNS,
+    Silver,
+    build_dim_category,
+    build_dim_product,
+    build_dim_store,
+    build_fact_sales,
+)
 from lumenlake.sources.lake import Lake
 
-BATCH_LOG = "_applied_batches"
-BATCH_LOG_SCHEMA = "batch_id string, applied_at timestamp"
+STAGED_MONTHS = "_staged_months"
 
 
-def _publish_partitions(lake: Lake, staged_table: str, only_touched: bool = True) -> None:
-    """Replace the fact's month partitions present in the staged table with its rows.
+def _months(df: DataFrame) -> set[str | None]:
+    """The sale months in ``df``, null for no date; there are never more than the calendar has."""
+    return {row[0] for row in with_fact_partition(df.select("sale_date")).select(FACT_PARTITION).distinct().collect()}
 
-    With ``only_touched`` false the whole fact is replaced by the staged rows.
-    """
-    staged = lake.read("gold", staged_table)
-    (
-        staged.write.format(lake.fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
-        .partitionBy(FACT_PARTITION)
-        .save(lake.path("gold", "fact_sales"))
-    )
 
+def _in_months(months: set[str | None]) -> Column:
+    named = F.col(FACT_PARTITION).isin(sorted(month for month in months if month))
+    return F.coalesce(named, F.lit(None in months))
 
-def _stage(lake: Lake, rows: DataFrame, staged_table: str) -> None:
-    lake.write(with_fact_partition(rows).hint("rebalance", FACT_PARTITION), "gold", staged_table, [FACT_PARTITION])
 
+def _stored_months(lake: Lake, months: set[str | None]) -> DataFrame:
+    """Fact rows of some months; only the files of those months are read."""
+    return lake.read("gold", "fact_sales").where(_in_months(months)).select(*FACT_COLUMNS)
 
-def _months(df: DataFrame) -> DataFrame:
-    return with_fact_partition(df).select(FACT_PARTITION).distinct()
 
+def _replace_months(lake: Lake, months: set[str | None], rows: DataFrame, batch_id: str | None) -> None:
+    """Make ``rows`` the fact's whole contents for ``months``, then log the batch, if there is one."""
+    staged = with_fact_partition(rows).hint("rebalance", FACT_PARTITION)
+    lake.write(staged, "gold", STAGED_MONTHS, [FACT_PARTITION])
+    pending = lake.spark.createDataFrame([(batch_id, month) for month in months], PENDING_SCHEMA)
+    lake.write(pending.coalesce(1), "gold", PENDING)
+    finish_pending(lake)
 
-def _in_months(fact: DataFrame, months: DataFrame) -> DataFrame:
-    """Fact rows whose month is among ``months``; the NULL month (no sale date) matches itself."""
-    marked = with_fact_partition(fact)
-    months = bounded_broadcast(months.withColumnRenamed(FACT_PARTITION, "_month"))
-    return marked.join(months, marked[FACT_PARTITION].eqNullSafe(months["_month"]), "left_semi").select(*FACT_COLUMNS)
+
+def finish_pending(lake: Lake) -> None:
+    """Publish the staged months of a merge or backfill, if one has not been published in full."""
+    if not lake.is_complete("gold", PENDING):
+        return
+    pending = lake.read("gold", PENDING).collect()
+    if not pending:
+        return
+    staged = with_fact_partition(read_fact(lake, STAGED_MONTHS))
+    lake.publish(staged, "gold", "fact_sales", [FACT_PARTITION])
+    for month in {row["sale_month"] for row in pending} - _months(staged) - {None}:
+        lake.clear_partition("gold", "fact_sales", FACT_PARTITION, month)
+    batch_id = pending[0]["batch_id"]
+    if batch_id is not None:
+        entry = lake.spark.createDataFrame([(batch_id, dt.datetime.now())], BATCH_LOG_SCHEMA)
+        entry.write.format(lake.fmt).mode("append").save(lake.path("gold", BATCH_LOG))
+    lake.write(lake.spark.createDataFrame([], PENDING_SCHEMA), "gold", PENDING)
 
 
 # -- Incremental merge ------------------------------------------------------------------
 
 
-def applied_batches(lake: Lake) -> set[str]:
+def is_applied(lake: Lake, batch_id: str) -> bool:
     if not lake.is_complete("gold", BATCH_LOG):
-        return set()
-    return {r.batch_id for r in lake.read("gold", BATCH_LOG).collect()}
-
-
-def _record_batch(lake: Lake, batch_id: str) -> None:
-    row = lake.spark.createDataFrame([(batch_id, dt.datetime.now())], BATCH_LOG_SCHEMA)
-    row.write.format(lake.fmt).mode("append").save(lake.path("gold", BATCH_LOG))
+        return False
+    return not lake.read("gold", BATCH_LOG).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warranty_claims: DataFrame) -> None:
     """Merge one landed batch into the stored fact; a batch id is applied once."""
-    if batch_id in applied_batches(lake):
+    finish_pending(lake)
+    if is_applied(lake, batch_id):
         return
-    staged_fact = f"_staged_fact_{batch_id}"
-    staged_sales = f"_staged_sales_{batch_id}"
-    staged_claims = f"_staged_claims_{batch_id}"
-    staged = [staged_fact, staged_sales, staged_claims]
-    if not all(lake.is_complete("gold", t) for t in staged):
-        star = read_gold(lake)
-        stored_claims = read_appended_silver(lake, "warranty")
-        new_sales = clean_sales(new_sale_records)
-        new_claims = clean_warranty(new_warranty_claims)
-        all_claims = stored_claims.select("sale_id").unionByName(new_claims.select("sale_id"))
-        new_rows = build_fact_sales(new_sales, star.dim_product, star.dim_store, star.dim_category, all_claims)
-        claimed = bounded_broadcast(new_claims.select("sale_id").distinct().withColumn("_claimed", F.lit(1)))
-        flagged = (
-            star.fact_sales.join(claimed, "sale_id", "left")
-            .withColumn("has_claim", F.when(F.col("_claimed") == 1, F.lit(1)).otherwise(F.col("has_claim")))
-            .select(*FACT_COLUMNS)
-        )
-        touched = _months(new_rows).unionByName(_months(star.fact_sales.join(claimed, "sale_id", "left_semi")))
-        kept = _in_months(flagged, touched.distinct())
-        lake.write(new_sales, "gold", staged_sales)
-        lake.write(new_claims, "gold", staged_claims)
-        _stage(lake, kept.unionByName(new_rows), staged_fact)
-    _publish_partitions(lake, staged_fact)
-    for staged_table, silver_table in ((staged_sales, "sales"), (staged_claims, "warranty")):
-        publish_silver_load(lake, silver_table, lake.read("gold", staged_table), f"batch-{batch_id}")
-    _record_batch(lake, batch_id)
+    load = f"batch-{batch_id}"
+    add_load(lake, load, {"sales": new_sale_records, "warranty": new_warranty_claims})
+    new_sales, new_claims = (
+        lake.read("silver", table).where(F.col(LOAD_PARTITION) == load) for table in ("sales", "warranty")
+    )
+    star = read_gold(lake)
+    claimed = new_claims.select("sale_id").distinct()
+    months = _months(new_sales) | _months(star.fact_sales.join(claimed, "sale_id", "left_semi"))
+    if not months:
+        months = {None}  # nothing changes, but the batch is still logged
+    stored = _stored_months(lake, months).join(claimed.withColumn("_claimed", F.lit(1)), "sale_id", "left")
+    flagged = stored.withColumn("has_claim", F.coalesce("_claimed", "has_claim")).select(*FACT_COLUMNS)
+    new_rows = build_fact_sales(
+        new_sales, star.dim_product, star.dim_store, star.dim_category, read_silver(lake).warranty, star.small
+    )
+    _replace_months(lake, months, flagged.unionByName(new_rows), batch_id)
 
 
 # -- Backfill ---------------------------------------------------------------------------------
 
 
-def backfill_range(lake: Lake, silver: Silver, first: dt.date, last: dt.date, run_id: str) -> None:
-    """Replace the stored fact rows with sale dates in [first, last] by a rebuild from ``silver``."""
-    staged_fact = f"_staged_backfill_{run_id}"
+def backfill_range(lake: Lake, silver: Silver, first: dt.date, last: dt.date) -> None:
+    """Replace the stored fact rows with sale dates in [first, last] by a rebuild from ``silver``.
+
+    Keys and prices come from the dimensions of ``silver``. Members that the
+    stored dimensions lack are added to them, so that every new row finds its
+    product and store.
+    """
+    finish_pending(lake)
+    dims = {
+        "dim_product": (build_dim_product(silver.products), "product_id"),
+        "dim_store": (build_dim_store(silver.stores), "store_id"),
+        "dim_category": (build_dim_category(silver.category), "category_id"),
+    }
+    for name, (dim, key) in dims.items():
+        new = dim.join(lake.read("gold", name).select(key), key, "left_anti").select(*dim.columns)
+        new.write.format(lake.fmt).mode("append").save(lake.path("gold", name))
     in_range = F.col("sale_date").between(F.lit(first), F.lit(last))
-    star = read_gold(lake)
-    rebuilt = build_fact_sales(
-        silver.sales.where(in_range), star.dim_product, star.dim_store, star.dim_category, silver.warranty
-    )
-    stored = read_fact(lake)
-    range_months = _months(stored.where(in_range)).unionByName(_months(rebuilt)).distinct()
-    outside = _in_months(stored.where(~in_range | F.col("sale_date").isNull()), range_months)
-    _stage(lake, outside.unionByName(rebuilt), staged_fact)
-    staged_months = {r[0] for r in lake.read("gold", staged_fact).select(FACT_PARTITION).distinct().collect()}
-    emptied = {r[0] for r in range_months.collect()} - staged_months
-    if emptied:
-        # A month in the range lost all of its rows; dynamic overwrite cannot
-        # empty a partition, so publish the whole fact instead.
-        whole = stored.where(~in_range | F.col("sale_date").isNull()).unionByName(rebuilt)
-        _stage(lake, whole, staged_fact + "_whole")
-        _publish_partitions(lake, staged_fact + "_whole", only_touched=False)
-        return
-    _publish_partitions(lake, staged_fact)
+    rebuilt = build_fact_sales(silver.sales.where(in_range), *(dim for dim, _ in dims.values()), silver.warranty)
+    months = _months(read_fact(lake).where(in_range)) | _months(silver.sales.where(in_range))
+    if months:
+        outside = _stored_months(lake, months).where(~in_range)
+        _replace_months(lake, months, outside.unionByName(rebuilt), None)

@@ -15,6 +15,12 @@ own tables whole; it can run alone or as part of ``refresh_lake``.
 
 A rerun after a stop needs no cleanup: every stage rewrites its tables from
 the stage before, in order, and tables without a commit mark are never read.
+
+Sales and claims can also arrive as single loads (``add_load``), from merged
+batches or streams. Bronze keeps their raw rows beside those of the full
+ingest, so a rerun of Silver has them too. A new full ingest replaces
+everything that landed before it; it also forgets which batches were merged,
+so that a batch missing from the new raw tables can be merged again.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlake.plans.audit import rejected_rows
+from lumenlake.plans.audit import rejected_claims, rejected_rows, rejected_sales
 from lumenlake.plans.quality import GateResult, run_gate
 from lumenlake.plans.retail import (
     FACT_COLUMNS,
@@ -36,6 +42,8 @@ from lumenlake.plans.retail import (
     build_dim_product,
     build_dim_store,
     build_fact_sales,
+    clean_sales,
+    clean_warranty,
     repeated_surrogate_keys,
     with_star,
 )
@@ -50,12 +58,18 @@ SILVER_TABLES = ["category", "products", "sales", "stores", "warranty"]
 GOLD_TABLES = ["dim_category", "dim_product", "dim_store", "fact_sales"]
 FACT_PARTITION = "sale_month"
 REJECTS_TABLE = "rejects"
-# Silver sales and claims are stored partitioned by the load that brought them
-# (a storage-only column, dropped on read): a full refresh writes one load, and
-# each incremental batch adds its own partition, which a rerun replaces.
+# Silver sales, claims and rejects are stored partitioned by the load that brought
+# them (a storage-only column, dropped on read): the full ingest is one load, and
+# each batch adds its own partition, which a rerun replaces.
 LOAD_PARTITION = "load_batch"
 FULL_LOAD = "full"
-APPENDED_SILVER = ("sales", "warranty")
+# Bronze tables with the raw rows of single loads.
+LATER_LOADS = {"sales": "sales_loads", "warranty": "warranty_loads"}
+BATCH_LOG = "_applied_batches"
+BATCH_LOG_SCHEMA = "batch_id string, applied_at timestamp"
+# A change of some of the fact's months that has been staged but not yet published in full.
+PENDING = "_pending_months"
+PENDING_SCHEMA = "batch_id string, sale_month string"
 
 
 class DuplicateSurrogateKeyError(RuntimeError):
@@ -68,17 +82,38 @@ class DuplicateSurrogateKeyError(RuntimeError):
 def ingest_bronze(raw: RawTables, lake: Lake) -> list[tuple]:
     """Land each raw table unchanged; ``(table_name, status, row_count)`` per Bronze table."""
     present = {bronze: raw_name for bronze, raw_name in BRONZE_TO_RAW.items() if raw.exists(raw_name)}
+    _forget_loads(lake, [table for table in LATER_LOADS if table in present])
     written = lake.write_all({("bronze", b): raw.table(r) for b, r in present.items()})
     return [
         (b, "written", written[("bronze", b)]) if b in present else (b, "skipped", None) for b in BRONZE_TO_RAW
     ]
 
 
+def _forget_loads(lake: Lake, tables: list[str]) -> None:
+    """Empty the batch log, then the later loads of the Bronze ``tables``.
+
+    In this order a stop in between loses nothing: a batch that the log does
+    not name can be merged again.
+    """
+    if tables and lake.is_complete("gold", BATCH_LOG):
+        lake.write(lake.spark.createDataFrame([], BATCH_LOG_SCHEMA), "gold", BATCH_LOG)
+    for later in (LATER_LOADS[table] for table in tables):
+        if lake.is_complete("bronze", later):
+            none = lake.spark.createDataFrame([], lake.read("bronze", later).schema)
+            lake.write(none, "bronze", later, [LOAD_PARTITION])
+
+
 def read_bronze(lake: Lake) -> dict[str, DataFrame]:
+    """The Bronze tables; sales and claims hold every load, named in LOAD_PARTITION."""
     missing = [t for t in BRONZE_TO_RAW if not lake.is_complete("bronze", t)]
     if missing:
         raise IncompleteTableError(f"Bronze inputs missing or incomplete: {', '.join(missing)}")
-    return {t: lake.read("bronze", t) for t in BRONZE_TO_RAW}
+    bronze = {t: lake.read("bronze", t) for t in BRONZE_TO_RAW}
+    for table, later in LATER_LOADS.items():
+        bronze[table] = bronze[table].withColumn(LOAD_PARTITION, F.lit(FULL_LOAD))
+        if lake.is_complete("bronze", later):
+            bronze[table] = bronze[table].unionByName(lake.read("bronze", later), allowMissingColumns=True)
+    return bronze
 
 
 def refresh_silver(lake: Lake) -> list[tuple]:
@@ -86,10 +121,8 @@ def refresh_silver(lake: Lake) -> list[tuple]:
     bronze = read_bronze(lake)
     silver = Silver.from_bronze(bronze)
     tables = {("silver", name): df for name, df in silver.tables().items()}
-    tables[("silver", REJECTS_TABLE)] = rejected_rows(bronze["sales"], bronze["warranty"])
-    partitions = {("silver", name): [LOAD_PARTITION] for name in APPENDED_SILVER}
-    for key in partitions:
-        tables[key] = tables[key].withColumn(LOAD_PARTITION, F.lit(FULL_LOAD))
+    tables[("silver", REJECTS_TABLE)] = rejected_rows(bronze["sales"], bronze["warranty"], [LOAD_PARTITION])
+    partitions = {("silver", name): [LOAD_PARTITION] for name in (*LATER_LOADS, REJECTS_TABLE)}
     written = lake.write_all(tables, partitions)
     return [(name, written[("silver", name)]) for name in silver.tables()]
 
@@ -112,16 +145,21 @@ def read_appended_silver(lake: Lake, table: str) -> DataFrame:
     return lake.read("silver", table).drop(LOAD_PARTITION)
 
 
-def publish_silver_load(lake: Lake, table: str, rows: DataFrame, load: str) -> None:
-    """Add (or, on a rerun, replace) one load's rows in a Silver table, leaving other loads alone."""
-    (
-        rows.withColumn(LOAD_PARTITION, F.lit(load))
-        .write.format(lake.fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_PARTITION)
-        .save(lake.path("silver", table))
-    )
+def add_load(lake: Lake, load: str, landed: dict[str, DataFrame]) -> None:
+    """Land raw ``sales`` or ``warranty`` rows in Bronze as one load and clean them into Silver.
+
+    The rows that cleaning drops go to the rejects. Other loads are left
+    alone, and a load that is added again replaces its earlier rows.
+    """
+    cleaners = {"sales": (clean_sales, rejected_sales), "warranty": (clean_warranty, rejected_claims)}
+    rejects = []
+    for table, rows in landed.items():
+        lake.publish(rows.withColumn(LOAD_PARTITION, F.lit(load)), "bronze", LATER_LOADS[table], [LOAD_PARTITION])
+        stored = lake.read("bronze", LATER_LOADS[table]).where(F.col(LOAD_PARTITION) == load)
+        clean, reject = cleaners[table]
+        lake.publish(clean(stored), "silver", table, [LOAD_PARTITION])
+        rejects.append(reject(stored, [LOAD_PARTITION]))
+    lake.publish(reduce(DataFrame.unionByName, rejects), "silver", REJECTS_TABLE, [LOAD_PARTITION])
 
 
 def read_fact(lake: Lake, table: str = "fact_sales") -> DataFrame:
@@ -178,6 +216,8 @@ def refresh_gold(lake: Lake) -> list[tuple]:
     fact = build_fact_sales(
         silver.sales, stored["dim_product"], stored["dim_store"], stored["dim_category"], silver.warranty
     )
+    if lake.is_complete("gold", PENDING):  # whatever it held, the new fact replaces it
+        lake.write(lake.spark.createDataFrame([], PENDING_SCHEMA), "gold", PENDING)
     report.append(("fact_sales", write_fact(lake, fact)))
     return report
 

@@ -9,6 +9,8 @@ Files stay splittable (no multi-line records).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,20 +41,26 @@ def _header_fields(spark: SparkSession, path: str) -> list[str]:
     return [v.strip() if v is not None else "" for v in first[0]]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, optional: Collection[str] = ()
+) -> DataFrame:
     """Read headered CSV files at ``path`` with ``schema``, binding columns by header name.
 
     Empty text reads as NULL; spaces and non-ASCII text are kept as written.
-    Returns the columns in the declared order. Without a schema, types are
-    inferred, which costs an extra pass over the data.
+    Returns the columns in the declared order, then any others as text. Of the
+    declared columns, files may lack only those in ``optional``. Without a
+    schema, types are inferred, which costs an extra pass over the data.
     """
     if schema is None:
         return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
     header = _header_fields(spark, path)
     declared = {f.name.lower(): f for f in schema.fields}
-    if sorted(h.lower() for h in header) != sorted(declared):
-        raise ValueError(f"CSV header {header} does not match the declared columns {schema.fieldNames()}")
-    in_file_order = T.StructType([T.StructField(h, declared[h.lower()].dataType, True) for h in header])
+    missing = declared.keys() - {h.lower() for h in header}
+    if missing - {name.lower() for name in optional}:
+        raise ValueError(f"CSV header {header} lacks some of the declared columns {schema.fieldNames()}")
+    extra = [T.StructField(h, T.StringType()) for h in header if h.lower() not in declared]
+    kinds = {f.name.lower(): f.dataType for f in [*schema.fields, *extra]}
+    in_file_order = T.StructType([T.StructField(h, kinds[h.lower()], True) for h in header])
     df = (
         spark.read.schema(in_file_order)
         .options(**CSV_OPTIONS)
@@ -61,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     )
     by_lower = {c.lower(): c for c in df.columns}
     columns = []
-    for f in schema.fields:
+    for f in [*(f for f in schema.fields if f.name.lower() not in missing), *extra]:
         c = F.col(by_lower[f.name.lower()])
         if isinstance(f.dataType, T.StringType):
             c = F.nullif(c, F.lit(""))

@@ -87,6 +87,22 @@ class Lake:
             df.limit(0).write.format(self.fmt).mode("overwrite").save(self.path(layer, table))
         return rows
 
+    def publish(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        """Replace the partitions that ``df`` has rows for; the table's others stay, and a new table is made."""
+        if not self.is_complete(layer, table):
+            self.write(self.spark.createDataFrame([], df.schema), layer, table, partition_by)
+        writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).save(self.path(layer, table))
+
+    def clear_partition(self, layer: str, table: str, column: str, value: str) -> None:
+        """Leave the partition ``column=value`` of a table without rows."""
+        none = self.read(layer, table).limit(0)
+        if self.fmt == "delta":
+            replaced = none.write.format(self.fmt).mode("overwrite").option("replaceWhere", f"{column} = '{value}'")
+            replaced.save(self.path(layer, table))
+        else:
+            none.drop(column).write.format(self.fmt).mode("overwrite").save(f"{self.path(layer, table)}/{column}={value}")
+
     def write_all(
         self,
         tables: dict[tuple[str, str], DataFrame],

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bronze table name -> raw landing table name.
@@ -64,6 +65,9 @@ RAW_SCHEMAS = {
     ),
 }
 
+# Columns that a landing table may lack; they are then NULL.
+OPTIONAL_COLUMNS = ("Loaded_At", "Repair_Status")
+
 
 class RawTables:
     """The five raw tables of one landing folder, read lazily.
@@ -90,8 +94,12 @@ class RawTables:
         if self.fmt == "csv":
             from lumenlake.sources.csv_files import read_csv
 
-            return read_csv(self.spark, self.path(raw_name), RAW_SCHEMAS[raw_name])
-        return self.spark.read.format(self.fmt).load(self.path(raw_name))
+            df = read_csv(self.spark, self.path(raw_name), RAW_SCHEMAS[raw_name], OPTIONAL_COLUMNS)
+        else:
+            df = self.spark.read.format(self.fmt).load(self.path(raw_name))
+        present = {c.lower() for c in df.columns}
+        absent = [f for f in RAW_SCHEMAS[raw_name] if f.name in OPTIONAL_COLUMNS and f.name.lower() not in present]
+        return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}) if absent else df
 
     def categories(self) -> DataFrame:
         return self.table("categories")

@@ -1,39 +1,35 @@
 """Structured Streaming over landing folders.
 
-Landing files arrive in a folder in landing order. Two kinds of query read
-them as an unbounded stream:
-
-- Silver append streams: each arriving file is cleaned exactly as the batch
-  cleaners do and appended to the Silver table by Spark's file sink. The sink
-  and the checkpoint together record which files were committed, so a query
-  stopped at any point resumes from its checkpoint without losing or
-  repeating a row.
-- A daily revenue aggregation per store with a watermark. A sale counts when
-  it has a sale date and landed at most ``max_late_days`` after it. The
-  watermark trails the newest counted sale by ``max_late_days`` plus one day,
-  so no counted row is ever dropped as late, and a day's totals are emitted
-  once, after that margin has passed. The totals of days still open when a
-  finite replay ends are read beside the emitted ones.
+Every micro-batch is written to a partition of its own, named after the
+batch's number. If a stopped stream repeats a batch from its checkpoint, the
+partition is replaced, so no row is lost or counted twice. Results do not
+depend on how the rows are spread over files and batches, or on their order.
+
+- Sales and claims streams add each micro-batch to the lake as a load: raw
+  rows to Bronze, cleaned rows to Silver, dropped rows to the rejects.
+- The daily revenue stream keeps partial sums per store and day for each
+  micro-batch, which are added up on reading. A sale counts when it has a sale
+  date and landed at most ``max_late_days`` after it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from lumenlake.functions.dates import days_between
 from lumenlake.operators.joins import bounded_broadcast
-from lumenlake.plans.retail import clean_sales, clean_warranty
+from lumenlake.plans.refresh import add_load
+from lumenlake.plans.retail import clean_sales
+from lumenlake.sources.lake import Lake
 from lumenlake.sources.raw import RAW_SCHEMAS
 
 DEFAULT_MAX_LATE_DAYS = 7
-DAY_TOTALS_SCHEMA = (
-    "store_id string, sale_date date, event_day timestamp, revenue bigint, units bigint, sale_rows bigint"
+PARTIAL_SUMS = (
+    "store_id string, sale_date date, revenue bigint, units bigint, sale_rows bigint, newest_arrival timestamp_ntz"
 )
 
 
@@ -47,77 +43,49 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an available-now query to drain its input, surfacing any failure."""
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    return query
+def process_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand the rows available now to ``process`` in numbered micro-batches, going on from the checkpoint."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_cleaned(
-    stream: DataFrame, cleaner: Callable[[DataFrame], DataFrame], silver_path: str, checkpoint: str
-) -> StreamingQuery:
-    """Clean each micro-batch and append it to the Silver table at ``silver_path``.
+def stream_sales_to_silver(
+    lake: Lake, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, name: str = "sales-stream"
+) -> None:
+    """Add the sales that have landed since the last call to the lake.
 
-    Runs until the currently available input is processed; call again later
-    (same checkpoint) to pick up new files.
+    ``name`` marks the stream's loads in the lake: use one name per checkpoint.
     """
-    return (
-        cleaner(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(silver_path)
-    )
-
-
-def stream_sales_to_silver(
-    spark: SparkSession, landing_dir: str, silver_path: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    stream = read_landing(spark, landing_dir, RAW_SCHEMAS["sale_records"], max_files_per_trigger)
-    return run_to_end(append_cleaned(stream, clean_sales, silver_path, checkpoint))
+    stream = read_landing(lake.spark, landing_dir, RAW_SCHEMAS["sale_records"], max_files_per_trigger)
+    process_available(stream, lambda rows, number: add_load(lake, f"{name}-{number}", {"sales": rows}), checkpoint)
 
 
 def stream_claims_to_silver(
-    spark: SparkSession, landing_dir: str, silver_path: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    stream = read_landing(spark, landing_dir, RAW_SCHEMAS["warranty_claims"], max_files_per_trigger)
-    return run_to_end(append_cleaned(stream, clean_warranty, silver_path, checkpoint))
+    lake: Lake, landing_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, name: str = "claims-stream"
+) -> None:
+    """Add the warranty claims that have landed since the last call to the lake; see ``stream_sales_to_silver``."""
+    stream = read_landing(lake.spark, landing_dir, RAW_SCHEMAS["warranty_claims"], max_files_per_trigger)
+    process_available(stream, lambda rows, number: add_load(lake, f"{name}-{number}", {"warranty": rows}), checkpoint)
 
 
 # -- Daily revenue per store -------------------------------------------------------------
 
 
-def counted_sales(
+def partial_sums(
     sale_records: DataFrame, product_prices: DataFrame, max_late_days: int = DEFAULT_MAX_LATE_DAYS
 ) -> DataFrame:
-    """Cleaned, priced sales that count: a sale date and at most ``max_late_days`` late.
+    """Revenue, units and rows per store and day of the sales that count, and their newest arrival.
 
-    ``product_prices`` is ``(product_id, price)``, one row per product; it is
-    static, so the stream joins it as a broadcast lookup. ``event_day`` is the
-    earlier of the sale date and the landing day, which keeps a sale dated
-    after its own landing from pushing the watermark ahead.
+    ``product_prices`` is ``(product_id, price)``, one row per product.
     """
-    sales = clean_sales(sale_records)
     prices = bounded_broadcast(product_prices.select("product_id", "price"))
-    priced = sales.join(prices, "product_id", "left")
-    counted = priced.where(
-        F.col("sale_date").isNotNull() & (days_between(F.col("loaded_at"), F.col("sale_date")) <= max_late_days)
-    )
-    return counted.select(
-        "store_id",
-        "sale_date",
-        F.least(F.col("sale_date"), F.to_date("loaded_at")).cast("timestamp").alias("event_day"),
-        (F.col("quantity").cast("long") * F.col("price").cast("long")).alias("revenue"),
-        F.col("quantity").cast("long").alias("quantity"),
-    )
-
-
-def _day_totals(df: DataFrame) -> DataFrame:
-    return df.groupBy("store_id", "sale_date", "event_day").agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sale_rows")
+    in_time = F.col("sale_date").isNotNull() & (days_between(F.col("loaded_at"), F.col("sale_date")) <= max_late_days)
+    counted = clean_sales(sale_records).where(in_time).join(prices, "product_id", "left")
+    return counted.groupBy("store_id", "sale_date").agg(
+        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.max("loaded_at").alias("newest_arrival"),
     )
 
 
@@ -129,67 +97,30 @@ def stream_daily_store_revenue(
     checkpoint: str,
     max_late_days: int = DEFAULT_MAX_LATE_DAYS,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Append each (store, day) total to ``out_path`` once the day is past the lateness margin."""
-    stream = read_landing(spark, landing_dir, RAW_SCHEMAS["sale_records"], max_files_per_trigger)
-    counted = counted_sales(stream, product_prices, max_late_days).withWatermark(
-        "event_day", f"{max_late_days + 1} days"
-    )
-    query = (
-        _day_totals(counted)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
-    return run_to_end(query)
+) -> None:
+    """Add the partial sums of the sales that have landed since the last call to ``out_path``."""
 
+    def add(rows: DataFrame, number: int) -> None:
+        partial_sums(rows, product_prices, max_late_days).write.mode("overwrite").parquet(f"{out_path}/batch={number}")
 
-def stream_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark a finished query last reported, if any."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+    process_available(
+        read_landing(spark, landing_dir, RAW_SCHEMAS["sale_records"], max_files_per_trigger), add, checkpoint
+    )
 
 
-def daily_store_revenue_view(
-    spark: SparkSession,
-    landing_dir: str,
-    product_prices: DataFrame,
-    out_path: str,
-    max_late_days: int = DEFAULT_MAX_LATE_DAYS,
-    watermark: dt.datetime | None = None,
+def daily_store_revenue(
+    spark: SparkSession, out_path: str, max_late_days: int = DEFAULT_MAX_LATE_DAYS, closed_only: bool = False
 ) -> DataFrame:
-    """Emitted day totals plus the provisional totals of days still open.
-
-    Open days are those whose (store, day) group the stream has not emitted
-    yet; their totals are computed from the landed files directly. Every row
-    of an open day landed after the stream's ``watermark`` (its event day is
-    later than the watermark and never later than its landing day), so with
-    a watermark only those recent files are read: the predicate on
-    ``Loaded_At`` reaches the Parquet scan and skips older row groups.
+    """Revenue, units and sale rows per store and day from the stream's partial sums.
+
+    With ``closed_only``, a day appears once the newest arrival is more than
+    ``max_late_days`` past it: no sale that lands from then on counts for it.
     """
-    emitted = spark.read.schema(DAY_TOTALS_SCHEMA).parquet(out_path)
-    landed = spark.read.schema(RAW_SCHEMAS["sale_records"]).parquet(landing_dir)
-    if watermark is not None:
-        landed = landed.where(F.col("Loaded_At") >= F.lit(watermark.date()).cast("timestamp_ntz"))
-    keys = ["store_id", "sale_date", "event_day"]
-    open_days = _open_totals(landed, product_prices, max_late_days, emitted.select(*keys), keys)
-    return (
-        emitted.unionByName(open_days)
-        .groupBy("store_id", "sale_date")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("sale_rows").alias("sale_rows"))
+    sums = spark.read.schema(PARTIAL_SUMS).parquet(out_path)
+    if closed_only:
+        newest = sums.agg(F.max("newest_arrival").alias("_newest"))
+        closed = days_between(F.col("_newest"), F.col("sale_date")) > max_late_days
+        sums = sums.join(F.broadcast(newest), closed, "left_semi")  # a single row
+    return sums.groupBy("store_id", "sale_date").agg(
+        *(F.sum(column).alias(column) for column in ("revenue", "units", "sale_rows"))
     )
-
-
-def _open_totals(
-    landed: DataFrame, product_prices: DataFrame, max_late_days: int, emitted_keys: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Totals of the (store, day) groups not yet emitted by the stream."""
-    totals = _day_totals(counted_sales(landed, product_prices, max_late_days)).alias("t")
-    done = emitted_keys.alias("e")
-    condition = [F.col(f"t.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
-    return totals.join(done, condition, "left_anti")

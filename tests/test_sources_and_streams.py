@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from lumenlake.plans import refresh, retail
 from lumenlake.sources.csv_files import read_csv, write_csv
@@ -55,15 +56,37 @@ def test_sales_stream_resumes_without_loss_or_repeats(spark, work_dir):
     t = dt.datetime(2023, 3, 1, 9)
     first = [("S-1", "01-03-2023", "ST-1", "P-1", 1, t), ("S-1", "01-03-2023", "ST-1", "P-1", 1, t), (None, "01-03-2023", "ST-1", "P-1", 1, t)]
     second = [("S-2", "bad", "ST-2", "P-1", 2, t + dt.timedelta(days=1)), ("S-3", "02-03-2023", "ST-2", "P-1", 0, t + dt.timedelta(days=1))]
-    landing_dir, silver, ckpt = f"{work_dir}/landing", f"{work_dir}/silver", f"{work_dir}/ckpt"
+    landing_dir, ckpt = f"{work_dir}/landing", f"{work_dir}/ckpt"
+    lake = Lake(spark, f"{work_dir}/lake")
     _land(spark, first, landing_dir)
-    landing.stream_sales_to_silver(spark, landing_dir, silver, ckpt, max_files_per_trigger=1)
-    landing.stream_sales_to_silver(spark, landing_dir, silver, ckpt, max_files_per_trigger=1)
+    landing.stream_sales_to_silver(lake, landing_dir, ckpt, max_files_per_trigger=1)
+    landing.stream_sales_to_silver(lake, landing_dir, ckpt, max_files_per_trigger=1)
     _land(spark, second, landing_dir)
-    landing.stream_sales_to_silver(spark, landing_dir, silver, ckpt, max_files_per_trigger=1)
-    got = spark.read.parquet(silver)
+    landing.stream_sales_to_silver(lake, landing_dir, ckpt, max_files_per_trigger=1)
+    got = refresh.read_appended_silver(lake, "sales")
     want = retail.clean_sales(spark.createDataFrame(first + second, SALES_SCHEMA))
     _same_rows(got.select(*want.columns), want)
+    assert got.count() + refresh.read_appended_silver(lake, "rejects").count() == len(first + second)
+
+
+def test_gold_is_built_from_silver_that_streams_feed(spark, small_dir, work_dir):
+    raw = RawTables(spark, small_dir)
+    lake = Lake(spark, f"{work_dir}/lake")
+    later = {"sales": raw.sale_records(), "warranty": raw.warranty_claims()}
+    for name, table in {"category": raw.categories(), "products": raw.products(), "stores": raw.stores()}.items():
+        lake.write(table, "bronze", name)
+    for name, table in later.items():
+        lake.write(table.limit(0), "bronze", name)
+        table.write.parquet(f"{work_dir}/{name}")
+    refresh.refresh_silver(lake)
+    landing.stream_sales_to_silver(lake, f"{work_dir}/sales", f"{work_dir}/ckpt-sales")
+    landing.stream_claims_to_silver(lake, f"{work_dir}/warranty", f"{work_dir}/ckpt-warranty")
+    full = retail.Star.from_raw(spark, small_dir).fact_sales
+    refresh.refresh_gold(lake)
+    _same_rows(refresh.read_fact(lake), full)
+    refresh.refresh_silver(lake)  # Bronze has the streamed rows too
+    refresh.refresh_gold(lake)
+    _same_rows(refresh.read_fact(lake), full)
 
 
 def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_dir):
@@ -78,23 +101,43 @@ def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_d
     ]
     later = [("S-6", "02-05-2023", "ST-1", "P-1", 1, dt.datetime(2023, 5, 2, 9))]
     landing_dir, out, ckpt = f"{work_dir}/landing", f"{work_dir}/daily", f"{work_dir}/ckpt"
-    _land(spark, rows, landing_dir)
-    landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
-    _land(spark, later, landing_dir)
-    query = landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
-    watermark = landing.stream_watermark(query)
-    assert watermark is not None
-    emitted = {(r.store_id, r.sale_date) for r in spark.read.schema(landing.DAY_TOTALS_SCHEMA).parquet(out).collect()}
-    assert (None, dt.date(2023, 3, 19)) in emitted and ("ST-1", dt.date(2023, 5, 2)) not in emitted
-    view = {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows)
-            for r in landing.daily_store_revenue_view(spark, landing_dir, prices, out).collect()}
-    recent_only = {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows)
-                   for r in landing.daily_store_revenue_view(spark, landing_dir, prices, out, watermark=watermark).collect()}
-    assert recent_only == view
-    assert view == {
+    for arrived in (rows, later):
+        _land(spark, arrived, landing_dir)
+        landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
+
+    def totals(**options):
+        found = landing.daily_store_revenue(spark, out, **options).collect()
+        return {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows) for r in found}
+
+    closed = {
         ("ST-1", dt.date(2023, 3, 18)): (20, 2, 1),
         ("ST-1", dt.date(2023, 3, 13)): (10, 1, 1),
         (None, dt.date(2023, 3, 19)): (None, 3, 1),
         ("ST-2", dt.date(2023, 3, 25)): (10, 1, 1),
-        ("ST-1", dt.date(2023, 5, 2)): (10, 1, 1),
     }
+    assert totals(closed_only=True) == closed
+    assert totals() == closed | {("ST-1", dt.date(2023, 5, 2)): (10, 1, 1)}
+
+
+def test_daily_revenue_does_not_depend_on_file_order(spark, small_dir, work_dir):
+    prices = retail.silver_products(spark, small_dir).select("product_id", "price")
+    sales = RawTables(spark, small_dir).sale_records()
+    want = landing.partial_sums(sales, prices).drop("newest_arrival")
+    landing_dir, out, ckpt = f"{work_dir}/landing", f"{work_dir}/daily", f"{work_dir}/ckpt"
+    for half in sales.randomSplit([0.5, 0.5], seed=3):
+        half.repartition(12).write.mode("append").parquet(landing_dir)
+        landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt, max_files_per_trigger=5)
+    _same_rows(landing.daily_store_revenue(spark, out), want)
+
+
+def test_csv_files_may_lack_optional_columns_and_bring_others(spark, small_dir, work_dir):
+    given = RawTables(spark, small_dir)
+    for raw_name in BRONZE_TO_RAW.values():
+        table = given.table(raw_name).drop("Loaded_At", "Repair_Status")
+        if raw_name == "sale_records":
+            table = table.withColumn("Till", F.lit("T-1"))
+        write_csv(table, f"{work_dir}/raw/{raw_name}.csv")
+    lake = Lake(spark, f"{work_dir}/lake")
+    refresh.refresh_lake(spark, RawTables(spark, f"{work_dir}/raw", fmt="csv"), lake, skip_dq=True)
+    assert refresh.read_silver(lake).sales.where("till = 'T-1'").count() == retail.silver_sales(spark, small_dir).count()
+    assert refresh.read_fact(lake).columns == retail.FACT_COLUMNS
