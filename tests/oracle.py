@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["categories", "products", "stores", "sale_records", "warranty_claims"]
+RAW_TABLES = ["categories", "products", "stores", "sale_records", "warranty_claims", "claim_settlements"]
 
 
 def duck(sql: str, raw_dir: str) -> tuple[list[str], list[tuple]]:
