@@ -162,7 +162,8 @@ def _candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple
 def _scan(texts: pa.Array) -> pa.Array:
     wanted = pc.match_substring_regex(texts, _MAY_CANDIDATE)
     wanted = pc.or_(wanted, pc.match_substring_regex(texts, _MAY_ASSIGN))
-    wanted = pc.or_(wanted, pc.match_substring_regex(texts, _HEX.pattern))
+    for pattern in (_ACCESS.pattern, _HEX.pattern):
+        wanted = pc.or_(wanted, pc.match_substring_regex(texts, pattern))
     rows = []
     for value, look in zip(texts, pc.fill_null(wanted, False).to_pylist()):
         known = _credentials(value.as_py()) if look else []
