@@ -24,6 +24,7 @@ from lumenlake.llm import (
     vector_search,
     warc,
 )
+from lumenlake.llm.tables import unused_name
 from lumenlake.session import new_work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -182,10 +183,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, and of repeated ids one row."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of every near-duplicate group: the one with the smallest id, then the smallest digest of its text.
+
+    Ids need not be unique or set, as groups depend on the texts alone. A null
+    id comes after all others.
+    """
+    row = unused_name(docs.columns, "row")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    keyed = docs.withColumn(row, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", digest.alias("digest")))
+    groups = simhash.near_duplicates(keyed, SHINGLE_WORDS, MOST_BITS, doc_id=row)
+    kept = groups.select(F.col("component_id").alias(row)).distinct()
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
