@@ -171,9 +171,15 @@ def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def clear_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The documents whose language is clear, learned from their own labels."""
-    identify = language.language_of(language.learn_dictionaries(docs))
-    return docs.where(identify("text")["accepted"])
+    """The documents whose language is clear, learned from their own labels.
+
+    If no labelled document has words to learn from, no language can be told
+    from another, and every document with a letter stays.
+    """
+    dictionaries = language.learn_dictionaries(docs)
+    if not any(dictionaries.values()):
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    return docs.where(language.language_of(dictionaries)("text")["accepted"])
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
