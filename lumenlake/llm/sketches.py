@@ -161,35 +161,43 @@ def compare_versions(docs: DataFrame, documents_per_stretch: int = 4_000, text:
     """Fingerprints of every text and its edited version, and their likeness; rows are those of COMPARED.
 
     The edit takes the start of the next document in order of id; the last
-    document is followed by the first. Ids are cut into stretches at their
-    quantiles, and the first document of a stretch also goes to the end of the
-    one before, so each task finds every text it needs next to it. A null text
-    is empty, and rows without an id are left out, as they have no place in
-    the order. Repeated ids follow each other in order of text.
+    document is followed by the first. Repeated ids follow each other in order
+    of text, and rows without an id come after all others, in order of a hash
+    of their text. Both parts are cut into stretches at their quantiles, and
+    the first document of a stretch also goes to the end of the one before, so
+    each task finds every text it needs next to it. A null text is empty.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.where("doc_id is not null")
-    size = rows.count()
-    stretches = max(1, -(-size // documents_per_stretch))
-    shares = [i / stretches for i in range(1, stretches)]
-    bounds = sorted(set(rows.approxQuantile("doc_id", shares, 0.1 / stretches))) if size and shares else []
+    rows = rows.withColumns({"_no_id": F.isnull("doc_id"), "_key": F.coalesce("doc_id", F.xxhash64("text"))})
+    sizes = dict(rows.groupBy("_no_id").count().collect())
+
+    def bounds_of(no_id: bool, key: str) -> list[float]:
+        stretches = -(-sizes.get(no_id, 0) // documents_per_stretch)
+        shares = [i / stretches for i in range(1, stretches)]
+        part = rows.where(F.col("_no_id") == no_id)
+        return sorted(set(part.approxQuantile(key, shares, 0.1 / stretches))) if shares else []
+
+    with_id, without_id = bounds_of(False, "doc_id"), bounds_of(True, "_key")
 
     @F.arrow_udf(returnType=T.IntegerType())
-    def stretch_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, ids.to_numpy(), side="right").astype(np.int32))
+    def stretch_of(no_id: pa.Array, keys: pa.Array) -> pa.Array:
+        values = keys.to_numpy()
+        after = len(with_id) + 1 + np.searchsorted(without_id, values, side="right")
+        found = np.where(no_id.to_numpy(zero_copy_only=False), after, np.searchsorted(with_id, values, side="right"))
+        return pa.array(found.astype(np.int32))
 
-    placed = rows.withColumn("_stretch", stretch_of("doc_id"))
+    placed = rows.withColumn("_stretch", stretch_of("_no_id", "_key"))
     # One row per stretch: each is the document that follows the stretch before it.
-    firsts = sorted(placed.groupBy("_stretch").agg(F.min("doc_id")).collect())
-    order = [number for number, _ in firsts]
-    follows = {first: order[i - 1] for i, (_, first) in enumerate(firsts)}
-    before = docs.sparkSession.createDataFrame(list(follows.items()), "doc_id long, _before int")
+    firsts = sorted(placed.groupBy("_stretch").agg(F.first("_no_id"), F.min("_key")).collect())
+    follows = [(no_id, key, firsts[i - 1][0]) for i, (_, no_id, key) in enumerate(firsts)]
+    before = docs.sparkSession.createDataFrame(follows, "_no_id boolean, _key long, _before int")
     followers = (
-        rows.join(F.broadcast(before), "doc_id")
-        .groupBy("doc_id", "_before")
+        rows.join(F.broadcast(before), ["_no_id", "_key"])
+        .groupBy("doc_id", "_key", "_before")
         .agg(F.min("text").alias("text"))
-        .select(F.col("_before").alias("_stretch"), F.lit(True).alias("_last"), "doc_id", "text")
+        .select(F.col("_before").alias("_stretch"), F.lit(True).alias("_last"), "_key", "doc_id", "text")
     )
-    together = placed.select("_stretch", F.lit(False).alias("_last"), "doc_id", "text").union(followers)
-    ordered = together.repartition(stretches, "_stretch").sortWithinPartitions("_stretch", "_last", "doc_id", "text")
+    together = placed.select("_stretch", F.lit(False).alias("_last"), "_key", "doc_id", "text").union(followers)
+    stretches = len(with_id) + len(without_id) + 1 + (True in sizes)
+    ordered = together.repartition(stretches, "_stretch").sortWithinPartitions("_stretch", "_last", "_key", "text")
     return ordered.select("_stretch", "doc_id", "text").mapInArrow(_compare, COMPARED)
