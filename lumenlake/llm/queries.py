@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from lumenlake.llm import (
     byte_pairs,
+    centroids,
     language,
     packing,
     personal_data,
+    quality,
     secrets_scan,
     simhash,
     sketches,
     toxicity,
     vector_search,
     warc,
+    whitening,
 )
 from lumenlake.llm.tables import unused_name
 from lumenlake.session import new_work_dir
@@ -34,6 +37,12 @@ MOST_BITS = 4
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
 TOXIC_FROM = 0.5
 MATCHES = 5
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SEED = 2
+VECTOR_LENGTH = 64
+WHITENED_COMPONENTS = 8
+GOOD_FROM = 0.5
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -170,6 +179,27 @@ def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), MATCHES)
 
 
+def vector_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, each cluster's sum of distances and a digest of its centroid."""
+    vectors = _table(spark, corpus_dir, "embeddings")
+    found = centroids.cluster_vectors(vectors, CLUSTERS, CLUSTER_ROUNDS, VECTOR_LENGTH, CLUSTER_SEED)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probability of good quality; a third of the documents is held out from learning."""
+    docs, labels = _table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "labels")
+    model = quality.fit_model(docs, labels.where(~_held_out()))
+    found = docs.select("doc_id", _held_out().alias("held_out"), quality.scorer(model)("text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's first whitened components, with how well they are whitened."""
+    return whitening.whiten(_table(spark, corpus_dir, "embeddings"), WHITENED_COMPONENTS)
+
+
 def clear_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents whose language is clear, learned from their own labels.
 

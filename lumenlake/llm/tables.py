@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.session import ensure_checkpoint_dir, shared_dir
@@ -42,3 +42,15 @@ def text_sample(rows: DataFrame, text: str, groups: Sequence[str], size: int) ->
     last = ranked.withColumn("_place", place).where(F.col("_place") <= size).groupBy(*groups).agg(F.max("_hash").alias("_last"))
     chosen = hashed.join(last, list(groups)).where("_hash <= _last")
     return chosen.groupBy(*groups, "_hash").agg(F.min(text).alias(text)).drop("_hash")
+
+
+def finite_vectors(rows: DataFrame, vector: str) -> DataFrame:
+    """The rows whose vector is not null and holds no null or non-finite component."""
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.where(usable)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in the same run and reads no more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
