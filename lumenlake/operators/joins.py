@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 # short strings, so this bound keeps a broadcast well under 100 MB.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A key with a larger share of the rows counts as frequent, and the number of keys tracked to find them.
+FREQUENT_SHARE = 1 / 200
+TRACKED_KEYS = 4_096
+
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; never counts past the bound."""
@@ -65,16 +69,49 @@ def lookup(
     return facts.join(side, on=on, how="left")
 
 
-def existence_flag(facts: DataFrame, events: DataFrame, key: str, name: str) -> DataFrame:
+def frequent_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that hold more than FREQUENT_SHARE of the rows, in column ``_frequent``.
+
+    Found by a sketch that is built map-side, so there are few of them and they
+    cost one scan of the key column but no shuffle of the facts.
+    """
+    most = round(1 / FREQUENT_SHARE)
+    counted = facts.agg(F.expr(f"approx_top_k({key}, {most}, {TRACKED_KEYS})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    top = counted.select("rows", F.explode("top").alias("top"))
+    return top.where((F.col("top.count") > F.col("rows") * FREQUENT_SHARE) & F.col("top.item").isNotNull()).select(
+        F.col("top.item").alias("_frequent")
+    )
+
+
+def existence_flag(
+    facts: DataFrame, events: DataFrame, key: str, name: str, frequent: DataFrame | None = None
+) -> DataFrame:
     """Add ``name`` = 1 when ``events`` holds any row with the fact's ``key``, else 0.
 
     Events are first reduced to their distinct keys (map-side partial
-    aggregation), so events never multiply fact rows.
+    aggregation), so events never multiply fact rows. ``frequent`` names keys
+    with very many fact rows (see ``frequent_keys``): their rows are dealt over
+    all tasks by the input split they come from, and each task gets its own
+    copy of those few event keys.
     """
-    keys = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.lit(1).alias(name))
-    return facts.join(keys, on=key, how="left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(0)).cast("int")
+    keys = events.select(key).where(F.col(key).isNotNull())
+    if frequent is None:
+        return _flagged(facts, keys.groupBy(key).agg(F.lit(1).alias(name)), [key], name)
+    shares = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    facts = facts.withColumn("_split", F.pmod(F.spark_partition_id(), F.lit(shares)))
+    marked = facts.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left").withColumn(
+        "_share", F.when(F.col("_frequent").isNotNull(), F.col("_split")).otherwise(0)
+    )
+    last = F.when(F.col("_frequent").isNotNull(), shares - 1).otherwise(0)
+    copies = keys.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left").select(
+        key, F.explode(F.sequence(F.lit(0), last)).alias("_share")
     )
+    flags = copies.groupBy(key, "_share").agg(F.lit(1).alias(name))
+    return _flagged(marked, flags, [key, "_share"], name).drop("_share", "_split", "_frequent")
+
+
+def _flagged(facts: DataFrame, flags: DataFrame, on: list[str], name: str) -> DataFrame:
+    return facts.join(flags, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
 
 
 def unmatched(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:

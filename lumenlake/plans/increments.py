@@ -9,7 +9,9 @@ ever reads a fact that is half replaced, and each batch is applied once.
 Incremental merge (``merge_batch``): a batch of newly landed sales and claims
 is added to Bronze and Silver as its own load. Its sales become new fact rows,
 with claim flags from every claim known so far, and stored rows whose sale
-gains a claim in the batch get ``has_claim = 1``.
+gains a claim in the batch get ``has_claim = 1``. Rows that the fact already
+has from this load, because Gold was refreshed after a stopped merge, are
+replaced.
 
 Backfill (``backfill_range``): the fact rows of an inclusive sale-date range
 are rebuilt from current Silver tables and replace the stored rows of that
@@ -27,6 +29,7 @@ from lumenlake.plans.refresh import (
     BATCH_LOG,
     BATCH_LOG_SCHEMA,
     FACT_PARTITION,
+    FULL_LOAD,
     LOAD_PARTITION,
     PENDING,
     PENDING_SCHEMA,
@@ -47,6 +50,7 @@ from lumenlake.plans.retail import (
 from lumenlake.sources.lake import Lake
 
 STAGED_MONTHS = "_staged_months"
+STORED_COLUMNS = [*FACT_COLUMNS, LOAD_PARTITION]
 
 
 def _months(df: DataFrame) -> set[str | None]:
@@ -60,8 +64,8 @@ def _in_months(months: set[str | None]) -> Column:
 
 
 def _stored_months(lake: Lake, months: set[str | None]) -> DataFrame:
-    """Fact rows of some months; only the files of those months are read."""
-    return lake.read("gold", "fact_sales").where(_in_months(months)).select(*FACT_COLUMNS)
+    """Fact rows of some months, with their load; only the files of those months are read."""
+    return lake.read("gold", "fact_sales").where(_in_months(months)).select(*STORED_COLUMNS)
 
 
 def _replace_months(lake: Lake, months: set[str | None], rows: DataFrame, batch_id: str | None) -> None:
@@ -80,7 +84,7 @@ def finish_pending(lake: Lake) -> None:
     pending = lake.read("gold", PENDING).collect()
     if not pending:
         return
-    staged = with_fact_partition(read_fact(lake, STAGED_MONTHS))
+    staged = with_fact_partition(lake.read("gold", STAGED_MONTHS).select(*STORED_COLUMNS))
     lake.publish(staged, "gold", "fact_sales", [FACT_PARTITION])
     for month in {row["sale_month"] for row in pending} - _months(staged) - {None}:
         lake.clear_partition("gold", "fact_sales", FACT_PARTITION, month)
@@ -112,13 +116,21 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
     )
     star = read_gold(lake)
     claimed = new_claims.select("sale_id").distinct()
+    of_load = F.col(LOAD_PARTITION) == load
     months = _months(new_sales) | _months(star.fact_sales.join(claimed, "sale_id", "left_semi"))
+    months |= _months(lake.read("gold", "fact_sales").where(of_load))
     if not months:
         months = {None}  # nothing changes, but the batch is still logged
-    stored = _stored_months(lake, months).join(claimed.withColumn("_claimed", F.lit(1)), "sale_id", "left")
-    flagged = stored.withColumn("has_claim", F.coalesce("_claimed", "has_claim")).select(*FACT_COLUMNS)
+    stored = _stored_months(lake, months).where(~of_load).join(claimed.withColumn("_claimed", F.lit(1)), "sale_id", "left")
+    flagged = stored.withColumn("has_claim", F.coalesce("_claimed", "has_claim")).select(*STORED_COLUMNS)
     new_rows = build_fact_sales(
-        new_sales, star.dim_product, star.dim_store, star.dim_category, read_silver(lake).warranty, star.small
+        new_sales,
+        star.dim_product,
+        star.dim_store,
+        star.dim_category,
+        read_silver(lake).warranty,
+        star.small,
+        keep=(LOAD_PARTITION,),
     )
     _replace_months(lake, months, flagged.unionByName(new_rows), batch_id)
 
@@ -129,6 +141,9 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
 def backfill_range(lake: Lake, silver: Silver, first: dt.date, last: dt.date) -> None:
     """Replace the stored fact rows with sale dates in [first, last] by a rebuild from ``silver``.
 
+    Sales without a load of their own count as brought by the full ingest;
+    ``read_silver(lake, with_loads=True)`` keeps the loads of the lake's own.
+
     Keys and prices come from the dimensions of ``silver``. Members that the
     stored dimensions lack are added to them, so that every new row finds its
     product and store.
@@ -143,7 +158,12 @@ def backfill_range(lake: Lake, silver: Silver, first: dt.date, last: dt.date) ->
         new = dim.join(lake.read("gold", name).select(key), key, "left_anti").select(*dim.columns)
         new.write.format(lake.fmt).mode("append").save(lake.path("gold", name))
     in_range = F.col("sale_date").between(F.lit(first), F.lit(last))
-    rebuilt = build_fact_sales(silver.sales.where(in_range), *(dim for dim, _ in dims.values()), silver.warranty)
+    sales = silver.sales
+    if LOAD_PARTITION not in sales.columns:
+        sales = sales.withColumn(LOAD_PARTITION, F.lit(FULL_LOAD))
+    rebuilt = build_fact_sales(
+        sales.where(in_range), *(dim for dim, _ in dims.values()), silver.warranty, keep=(LOAD_PARTITION,)
+    )
     months = _months(read_fact(lake).where(in_range)) | _months(silver.sales.where(in_range))
     if months:
         outside = _stored_months(lake, months).where(~in_range)

@@ -11,7 +11,9 @@ own tables whole; it can run alone or as part of ``refresh_lake``.
   keys are unique and only then builds and writes the fact from the very
   keys it stored. The fact is stored partitioned by the month of its sale
   date (a storage-only ``sale_month`` column, dropped on read) so that
-  backfills and incremental merges replace only the months they touch.
+  backfills and incremental merges replace only the months they touch. Each
+  row also keeps the load that brought its sale, so that a merge can tell
+  whether the fact already has it.
 
 A rerun after a stop needs no cleanup: every stage rewrites its tables from
 the stage before, in order, and tables without a commit mark are never read.
@@ -127,7 +129,8 @@ def refresh_silver(lake: Lake) -> list[tuple]:
     return [(name, written[("silver", name)]) for name in silver.tables()]
 
 
-def read_silver(lake: Lake) -> Silver:
+def read_silver(lake: Lake, with_loads: bool = False) -> Silver:
+    """The Silver tables; ``with_loads`` leaves the load of each sale and claim in LOAD_PARTITION."""
     missing = [t for t in SILVER_TABLES if not lake.is_complete("silver", t)]
     if missing:
         raise IncompleteTableError(f"Silver inputs missing or incomplete: {', '.join(missing)}")
@@ -135,8 +138,8 @@ def read_silver(lake: Lake) -> Silver:
         category=lake.read("silver", "category"),
         products=lake.read("silver", "products"),
         stores=lake.read("silver", "stores"),
-        sales=read_appended_silver(lake, "sales"),
-        warranty=read_appended_silver(lake, "warranty"),
+        sales=lake.read("silver", "sales") if with_loads else read_appended_silver(lake, "sales"),
+        warranty=lake.read("silver", "warranty") if with_loads else read_appended_silver(lake, "warranty"),
     )
 
 
@@ -162,9 +165,9 @@ def add_load(lake: Lake, load: str, landed: dict[str, DataFrame]) -> None:
     lake.publish(reduce(DataFrame.unionByName, rejects), "silver", REJECTS_TABLE, [LOAD_PARTITION])
 
 
-def read_fact(lake: Lake, table: str = "fact_sales") -> DataFrame:
-    """The stored fact in its published column order (the partition column dropped)."""
-    return lake.read("gold", table).select(*FACT_COLUMNS)
+def read_fact(lake: Lake) -> DataFrame:
+    """The stored fact in its published column order (storage-only columns dropped)."""
+    return lake.read("gold", "fact_sales").select(*FACT_COLUMNS)
 
 
 def with_fact_partition(fact: DataFrame) -> DataFrame:
@@ -180,14 +183,14 @@ def read_gold(lake: Lake) -> Star:
     )
 
 
-def write_fact(lake: Lake, fact: DataFrame, table: str = "fact_sales") -> int:
+def write_fact(lake: Lake, fact: DataFrame) -> int:
     """Write fact rows partitioned by sale month.
 
     The rebalance lets adaptive execution split a heavy month over several
     tasks and merge light ones, so each month gets few, well-sized files.
     """
     partitioned = with_fact_partition(fact).hint("rebalance", FACT_PARTITION)
-    return lake.write(partitioned, "gold", table, partition_by=[FACT_PARTITION])
+    return lake.write(partitioned, "gold", "fact_sales", partition_by=[FACT_PARTITION])
 
 
 def check_unique_keys(dims: dict[str, DataFrame]) -> None:
@@ -203,7 +206,7 @@ def check_unique_keys(dims: dict[str, DataFrame]) -> None:
 
 def refresh_gold(lake: Lake) -> list[tuple]:
     """Dimensions first, then the fact built from the stored dimension keys."""
-    silver = read_silver(lake)
+    silver = read_silver(lake, with_loads=True)
     built = {
         "dim_category": build_dim_category(silver.category),
         "dim_product": build_dim_product(silver.products),
@@ -214,7 +217,12 @@ def refresh_gold(lake: Lake) -> list[tuple]:
     stored = {name: lake.read("gold", name) for name in built}
     check_unique_keys(stored)
     fact = build_fact_sales(
-        silver.sales, stored["dim_product"], stored["dim_store"], stored["dim_category"], silver.warranty
+        silver.sales,
+        stored["dim_product"],
+        stored["dim_store"],
+        stored["dim_category"],
+        silver.warranty,
+        keep=(LOAD_PARTITION,),
     )
     if lake.is_complete("gold", PENDING):  # whatever it held, the new fact replaces it
         lake.write(lake.spark.createDataFrame([], PENDING_SCHEMA), "gold", PENDING)

@@ -26,7 +26,7 @@ from lumenlake.functions.keys import hash_key
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import ascending_nulls_last, keep_first_per_key
 from lumenlake.operators.filters import require_not_null
-from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, lookup, rows_within
+from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, frequent_keys, lookup, rows_within
 from lumenlake.sources.raw import RawTables
 
 PRODUCT_COLUMNS = {
@@ -216,26 +216,30 @@ def build_fact_sales(
     dim_category: DataFrame,
     warranty: DataFrame,
     small: dict[str, bool] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One fact row per Silver sale row; keys come from the dimension lookups.
 
+    ``keep`` names further columns of ``sales`` that the fact rows carry.
+
     Dimensions proven small (``small``, computed when not given) are joined by
     broadcast; larger ones by a shuffled join. The claim flag joins the sales
     to the distinct claimed sale ids, a shuffle on ``sale_id`` whose claims
-    side is pre-aggregated map-side; claims never add rows.
+    side is pre-aggregated map-side; claims never add rows. A sale id with very
+    many rows is spread over tasks.
     """
     if small is None:
         small = dimension_sizes_bounded(
             {"dim_product": dim_product, "dim_store": dim_store, "dim_category": dim_category}
         )
     products = product_lookup(dim_product, dim_category, small["dim_category"])
-    facts = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
+    facts = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity", *keep)
     facts = lookup(facts, products, "product_id", ["product_key", "price", "category_key"], small["dim_product"])
     facts = lookup(facts, dim_store, "store_id", ["store_key"], small["dim_store"])
-    facts = existence_flag(facts, warranty.select("sale_id"), "sale_id", "has_claim")
+    facts = existence_flag(facts, warranty, "sale_id", "has_claim", frequent_keys(sales, "sale_id"))
     return facts.withColumn(
         "revenue", F.col("quantity").cast("long") * F.col("price").cast("long")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *keep)
 
 
 @dataclass

@@ -102,6 +102,22 @@ def test_merge_goes_on_after_a_stop(spark, small_dir, half_lake, monkeypatch, st
     _same_rows(silver.sales.select(*full.sales.columns), full.sales)
 
 
+@pytest.mark.parametrize("between", ["gold", "backfill"])
+def test_a_landed_batch_that_the_fact_already_has_is_merged_once(spark, small_dir, half_lake, monkeypatch, between):
+    lake, batch = half_lake
+    with monkeypatch.context() as patch:
+        patch.setattr(increments, "_replace_months", _stop)
+        with pytest.raises(Stopped):
+            increments.merge_batch(lake, "b3", *batch)
+    if between == "gold":
+        refresh.refresh_gold(lake)
+    else:
+        increments.backfill_range(lake, refresh.read_silver(lake, with_loads=True), FIRST, LAST)
+    for _ in range(2):
+        increments.merge_batch(lake, "b3", *batch)
+        _same_rows(refresh.read_fact(lake), Star.from_raw(spark, small_dir).fact_sales)
+
+
 def test_claims_alone_can_be_merged(spark, half_lake):
     lake, (sales, claims) = half_lake
     before = refresh.read_fact(lake)
