@@ -1,9 +1,10 @@
-"""Command line: run the lake refresh, the quality gate or a layer profile.
+"""Command line: run the lake refresh, the quality gate, a layer profile or a compaction.
 
     spark-submit -m lumenlake refresh --raw RAW_DIR --lake LAKE_ROOT [--format parquet]
                                       [--prefix P] [--skip-dq] [--fail-dq]
     python -m lumenlake gate --lake LAKE_ROOT [--layer all] [--fail]
     python -m lumenlake profile --lake LAKE_ROOT --layer silver
+    python -m lumenlake compact --lake LAKE_ROOT [--target-bytes N]
 
 The session comes from the environment (``spark-submit`` settings or a local
 default); the lake root may be a plain path or any Hadoop file-system URI.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lumenlake.plans import profiling, quality, refresh
+from lumenlake.plans import compaction, profiling, quality, refresh
 from lumenlake.session import build_session
 from lumenlake.sources.lake import Lake
 from lumenlake.sources.raw import RawTables
@@ -31,7 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     gate.add_argument("--fail", action="store_true")
     prof = sub.add_parser("profile", help="profile one layer of a lake")
     prof.add_argument("--layer", required=True, choices=["bronze", "silver", "gold"])
-    for p in (run, gate, prof):
+    merge_files = sub.add_parser("compact", help="merge the small files of a lake")
+    merge_files.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    for p in (run, gate, prof, merge_files):
         p.add_argument("--lake", required=True)
         p.add_argument("--prefix", default="")
         p.add_argument("--format", default="parquet")
@@ -51,13 +54,14 @@ def main(argv: list[str] | None = None) -> int:
         result = quality.run_gate(refresh.read_silver(lake), refresh.read_gold(lake), args.layer, args.fail)
         result.report.show(50, truncate=False)
         print(f"data quality: {result.verdict}")
+    elif args.command == "compact":
+        compaction.compact_lake(lake, args.target_bytes).show(50, truncate=False)
     else:
         if args.layer == "bronze":
             loaders = {t: (lambda t=t: lake.read("bronze", t)) for t in ("category", "products", "sales", "stores", "warranty")}
             report = profiling.profile_bronze_tables(spark, loaders)
         elif args.layer == "silver":
-            silver = refresh.read_silver(lake)
-            loaders = {t: (lambda df=df: df) for t, df in silver.tables().items()}
+            loaders = {t: (lambda t=t: refresh.read_appended_silver(lake, t)) for t in refresh.SILVER_TABLES}
             report = profiling.profile_silver_tables(spark, loaders)
         else:
             names = ("dim_category", "dim_product", "dim_store")

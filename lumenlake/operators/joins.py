@@ -1,8 +1,8 @@
 """Lookups, existence flags and anti joins.
 
 Dimension lookups broadcast the dimension only after its row count has been
-checked against a bound; beyond the bound the join is left to Spark, which
-shuffles both sides (and, with adaptive execution on, splits skewed keys).
+checked against a bound; beyond the bound both sides are shuffled, and the rows
+of very frequent keys are spread over tasks.
 Sides that grow with the facts, such as claims, are never broadcast.
 """
 
@@ -59,14 +59,16 @@ def lookup(
     Unmatched and NULL keys get NULL attributes; the fact row count never
     changes because ``dim`` must be unique on ``on``. ``small`` says whether
     ``dim`` is already proven small enough to broadcast; when None its size
-    is checked here.
+    is checked here. A larger ``dim`` is joined by a shuffle that spreads very
+    frequent keys over tasks.
     """
     side = dim.select(on, *columns)
     if small is None:
-        side = bounded_broadcast(side)
-    elif small:
-        side = F.broadcast(side)
-    return facts.join(side, on=on, how="left")
+        small = row_count_at_most(side, BROADCAST_MAX_ROWS)
+    if small:
+        return facts.join(F.broadcast(side), on=on, how="left")
+    frequent = frequent_keys(facts, on)
+    return _spread(facts, frequent, on).join(_copied(side, frequent, on), [on, "_share"], "left").drop("_share")
 
 
 def frequent_keys(facts: DataFrame, key: str) -> DataFrame:
@@ -95,23 +97,32 @@ def existence_flag(
     copy of those few event keys.
     """
     keys = events.select(key).where(F.col(key).isNotNull())
-    if frequent is None:
-        return _flagged(facts, keys.groupBy(key).agg(F.lit(1).alias(name)), [key], name)
-    shares = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    facts = facts.withColumn("_split", F.pmod(F.spark_partition_id(), F.lit(shares)))
-    marked = facts.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left").withColumn(
-        "_share", F.when(F.col("_frequent").isNotNull(), F.col("_split")).otherwise(0)
-    )
-    last = F.when(F.col("_frequent").isNotNull(), shares - 1).otherwise(0)
-    copies = keys.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left").select(
-        key, F.explode(F.sequence(F.lit(0), last)).alias("_share")
-    )
-    flags = copies.groupBy(key, "_share").agg(F.lit(1).alias(name))
-    return _flagged(marked, flags, [key, "_share"], name).drop("_share", "_split", "_frequent")
+    on = [key]
+    if frequent is not None:
+        facts, keys = _spread(facts, frequent, key), _copied(keys, frequent, key)
+        on = [key, "_share"]
+    flags = keys.groupBy(*on).agg(F.lit(1).alias(name))
+    flagged = facts.join(flags, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
+    return flagged.drop("_share")
+
+
+def _shares(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _spread(facts: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+    """Add ``_share``: rows of frequent keys are dealt over all shares by their input split, others have share 0."""
+    split = facts.withColumn("_split", F.pmod(F.spark_partition_id(), F.lit(_shares(facts))))
+    marked = split.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left")
+    share = F.when(F.col("_frequent").isNotNull(), F.col("_split")).otherwise(0)
+    return marked.withColumn("_share", share).drop("_split", "_frequent")
 
 
-def _flagged(facts: DataFrame, flags: DataFrame, on: list[str], name: str) -> DataFrame:
-    return facts.join(flags, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
+def _copied(side: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+    """The rows of ``side``, those of frequent keys once for every ``_share``."""
+    marked = side.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left")
+    last = F.when(F.col("_frequent").isNotNull(), _shares(side) - 1).otherwise(0)
+    return marked.withColumn("_share", F.explode(F.sequence(F.lit(0), last))).drop("_frequent")
 
 
 def unmatched(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_first, parse_iso, wall_clock
@@ -37,6 +37,11 @@ DEFAULT_MAX_LATE_DAYS = 7
 # -- Rejected rows --------------------------------------------------------------------
 
 
+def _arrival(df: DataFrame) -> Column:
+    """When each row landed; NULL if that was not delivered."""
+    return F.col("loaded_at") if "loaded_at" in df.columns else F.lit(None).cast("timestamp_ntz").alias("loaded_at")
+
+
 def rejected_sales(sale_records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw sale rows that Silver drops, with the first reason that applies and the ``keep`` columns."""
     reason = (
@@ -46,7 +51,7 @@ def rejected_sales(sale_records: DataFrame, keep: Sequence[str] = ()) -> DataFra
     )
     dropped = lowercase_columns(sale_records).where("sale_id is null or quantity is null or quantity <= 0")
     return dropped.select(
-        F.lit("sales").alias("source"), reason.alias("reason"), F.col("sale_id").alias("row_id"), "loaded_at", *keep
+        F.lit("sales").alias("source"), reason.alias("reason"), F.col("sale_id").alias("row_id"), _arrival(dropped), *keep
     )
 
 
@@ -55,7 +60,7 @@ def rejected_claims(warranty_claims: DataFrame, keep: Sequence[str] = ()) -> Dat
     reason = F.when(F.col("claim_id").isNull(), "null_claim_id").otherwise("null_sale_id")
     dropped = lowercase_columns(warranty_claims).where("claim_id is null or sale_id is null")
     return dropped.select(
-        F.lit("warranty").alias("source"), reason.alias("reason"), F.col("claim_id").alias("row_id"), "loaded_at", *keep
+        F.lit("warranty").alias("source"), reason.alias("reason"), F.col("claim_id").alias("row_id"), _arrival(dropped), *keep
     )
 
 

@@ -2,14 +2,14 @@
 
 Each table is profiled by one aggregation whose single result row is turned
 into ``(table_name, metric, column_name, value)`` rows; column types come from
-the schema. A table that cannot be read yields one ``error`` row and the other
-tables are still profiled.
+the schema. Each table is profiled by a job of its own, so one that cannot be
+read, or has a damaged file, yields one ``error`` row beside the others' profiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from lumenlake.plans.quality import REFERENTIAL, with_dimension_markers
 from lumenlake.plans.retail import GOLD_KEYS, SILVER_KEYS, Star
 from lumenlake.sources.raw import RawTables
 
+PARALLEL_TABLES = 4
 PROFILE_SCHEMA = "table_name string, metric string, column_name string, value string"
 
 Loader = Callable[[], DataFrame]
@@ -53,22 +54,18 @@ def profile_frame(
     return df.agg(*aggs).select(F.inline(F.array(*metrics))).select(F.lit(table).alias("table_name"), "*")
 
 
-def error_row(spark: SparkSession, table: str, error: Exception) -> DataFrame:
-    message = f"{type(error).__name__}: {str(error).splitlines()[0] if str(error) else ''}"
-    return spark.createDataFrame([(table, "error", "*", message)], PROFILE_SCHEMA)
+def profile_each(spark: SparkSession, builds: dict[str, Loader]) -> DataFrame:
+    """The profiles of several tables, read at the same time; an error row for each that fails."""
 
+    def rows(table: str) -> list[tuple]:
+        try:
+            return [tuple(row) for row in builds[table]().collect()]
+        except Exception as error:  # whatever is wrong with one table must not stop the others
+            message = str(error).strip().splitlines() or [""]
+            return [(table, "error", "*", f"{type(error).__name__}: {message[0]}")]
 
-def _safe(spark: SparkSession, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        df = build()
-        df.schema  # resolve the plan now, so a missing or unreadable table is caught here
-        return df
-    except Exception as error:  # an unreadable table must not stop the others
-        return error_row(spark, table, error)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        return spark.createDataFrame([row for found in pool.map(rows, builds) for row in found], PROFILE_SCHEMA)
 
 
 def profile_bronze_tables(spark: SparkSession, loaders: dict[str, Loader]) -> DataFrame:
@@ -79,7 +76,7 @@ def profile_bronze_tables(spark: SparkSession, loaders: dict[str, Loader]) -> Da
         key = find_column(df, SILVER_KEYS[name])
         return profile_frame(name, df, [(key, key)] if key else [])
 
-    return union_all([_safe(spark, n, lambda n=n, l=l: build(n, l)) for n, l in loaders.items()])
+    return profile_each(spark, {n: (lambda n=n, l=l: build(n, l)) for n, l in loaders.items()})
 
 
 def profile_silver_tables(spark: SparkSession, loaders: dict[str, Loader]) -> DataFrame:
@@ -92,7 +89,7 @@ def profile_silver_tables(spark: SparkSession, loaders: dict[str, Loader]) -> Da
         extra = [("min", "quantity", F.min("quantity"))] if name == "sales" else []
         return profile_frame(name, df, nulls, extra)
 
-    return union_all([_safe(spark, n, lambda n=n, l=l: build(n, l)) for n, l in loaders.items()])
+    return profile_each(spark, {n: (lambda n=n, l=l: build(n, l)) for n, l in loaders.items()})
 
 
 FACT_NULL_COLUMNS = ["sale_id", "store_key", "product_key", "category_key", "revenue", "has_claim"]
@@ -108,7 +105,7 @@ def profile_gold_tables(spark: SparkSession, dimensions: dict[str, Loader], star
     def dimension_profile(name: str, load: Loader) -> DataFrame:
         return profile_frame(name, load(), [(GOLD_KEYS[name], GOLD_KEYS[name])])
 
-    frames = [_safe(spark, n, lambda n=n, l=l: dimension_profile(n, l)) for n, l in dimensions.items()]
+    builds = {n: (lambda n=n, l=l: dimension_profile(n, l)) for n, l in dimensions.items()}
 
     def fact_profile() -> DataFrame:
         marked = with_dimension_markers(star_loader())
@@ -118,8 +115,7 @@ def profile_gold_tables(spark: SparkSession, dimensions: dict[str, Loader], star
         # Column types describe the stored fact, not the helper markers.
         return profile.where(~((F.col("metric") == "column_type") & F.col("column_name").startswith("_in_")))
 
-    frames.append(_safe(spark, "fact_sales", fact_profile))
-    return union_all(frames)
+    return profile_each(spark, builds | {"fact_sales": fact_profile})
 
 
 # -- Queries over raw tables ----------------------------------------------------------

@@ -85,7 +85,7 @@ def ingest_bronze(raw: RawTables, lake: Lake) -> list[tuple]:
     """Land each raw table unchanged; ``(table_name, status, row_count)`` per Bronze table."""
     present = {bronze: raw_name for bronze, raw_name in BRONZE_TO_RAW.items() if raw.exists(raw_name)}
     _forget_loads(lake, [table for table in LATER_LOADS if table in present])
-    written = lake.write_all({("bronze", b): raw.table(r) for b, r in present.items()})
+    written = lake.write_all({("bronze", b): raw.landed(r) for b, r in present.items()})
     return [
         (b, "written", written[("bronze", b)]) if b in present else (b, "skipped", None) for b in BRONZE_TO_RAW
     ]
@@ -148,11 +148,20 @@ def read_appended_silver(lake: Lake, table: str) -> DataFrame:
     return lake.read("silver", table).drop(LOAD_PARTITION)
 
 
+def _like_stored(rows: DataFrame, lake: Lake, layer: str, table: str) -> DataFrame:
+    """``rows`` with the columns of a stored table, so that all its files agree."""
+    if not lake.is_complete(layer, table):
+        return rows
+    stored = lake.read(layer, table).schema
+    return rows.select(*(f.name if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in stored))
+
+
 def add_load(lake: Lake, load: str, landed: dict[str, DataFrame]) -> None:
     """Land raw ``sales`` or ``warranty`` rows in Bronze as one load and clean them into Silver.
 
     The rows that cleaning drops go to the rejects. Other loads are left
-    alone, and a load that is added again replaces its earlier rows.
+    alone, and a load that is added again replaces its earlier rows. A column
+    that Silver has not had before stays in Bronze until Silver is refreshed.
     """
     cleaners = {"sales": (clean_sales, rejected_sales), "warranty": (clean_warranty, rejected_claims)}
     rejects = []
@@ -160,7 +169,7 @@ def add_load(lake: Lake, load: str, landed: dict[str, DataFrame]) -> None:
         lake.publish(rows.withColumn(LOAD_PARTITION, F.lit(load)), "bronze", LATER_LOADS[table], [LOAD_PARTITION])
         stored = lake.read("bronze", LATER_LOADS[table]).where(F.col(LOAD_PARTITION) == load)
         clean, reject = cleaners[table]
-        lake.publish(clean(stored), "silver", table, [LOAD_PARTITION])
+        lake.publish(_like_stored(clean(stored), lake, "silver", table), "silver", table, [LOAD_PARTITION])
         rejects.append(reject(stored, [LOAD_PARTITION]))
     lake.publish(reduce(DataFrame.unionByName, rejects), "silver", REJECTS_TABLE, [LOAD_PARTITION])
 
@@ -254,6 +263,17 @@ def refresh_lake(
     return RefreshResult(report, gate)
 
 
+def with_column_names(report: DataFrame, lake: Lake) -> DataFrame:
+    """A refresh report with each table's published column names, in code-point order."""
+    hidden = (LOAD_PARTITION, FACT_PARTITION)
+    names = [
+        (layer, table, sorted(c for c in lake.read(layer, table).columns if c not in hidden))
+        for layer, table in report.select("layer", "table_name").collect()
+    ]
+    columns = lake.spark.createDataFrame(names, "layer string, table_name string, columns array<string>")
+    return report.join(columns, ["layer", "table_name"])
+
+
 # -- Queries over raw tables ---------------------------------------------------------------
 
 

@@ -10,6 +10,10 @@ A Parquet table is complete only when its job committed, which the committer
 marks with a ``_SUCCESS`` file. Reads refuse a table without that mark, so a
 table left half written by a stopped run is never used as input; rerunning
 the stage that writes it replaces it.
+
+A table can also be rewritten from its own rows (``rewrite``). The new rows are
+staged first; from then until they have replaced the old ones the table counts
+as incomplete, and whoever writes to it next first finishes what was stopped.
 """
 
 from __future__ import annotations
@@ -18,12 +22,14 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 # Independent tables of one stage are written by this many concurrent Spark jobs.
 PARALLEL_WRITES = 4
+# Column of a staged rewrite with the number of the file that a row goes to.
+FILE = "_file"
 
 
 class IncompleteTableError(RuntimeError):
@@ -57,11 +63,28 @@ class Lake:
         return bool(fs.exists(hpath))
 
     def is_complete(self, layer: str, table: str) -> bool:
-        """True when the table exists and its last write committed."""
-        base = self.path(layer, table)
-        if self.fmt == "delta":
-            return self._fs_exists(f"{base}/_delta_log")
-        return self._fs_exists(f"{base}/_SUCCESS")
+        """True when the table exists and its last write or rewrite ended."""
+        return self._committed(self.path(layer, table)) and not self._committed(self._staged(layer, table))
+
+    def _committed(self, path: str) -> bool:
+        return self._fs_exists(f"{path}/{'_delta_log' if self.fmt == 'delta' else '_SUCCESS'}")
+
+    def _staged(self, layer: str, table: str) -> str:
+        return self.path(layer, f"_staged_{table}")
+
+    def file_sizes(self, layer: str, table: str) -> dict[str, list[int]]:
+        """Sizes of a Parquet table's data files by partition folder (an empty name if it has none)."""
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        root = fs.makeQualified(base).toString()
+        found, files = {}, fs.listFiles(base, True)
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().toString().removeprefix(root).strip("/")
+            if not any(part.startswith(("_", ".")) for part in name.split("/")):
+                found.setdefault(name.rpartition("/")[0], []).append(file.getLen())
+        return found
 
     # -- read and write -----------------------------------------------------
 
@@ -74,6 +97,7 @@ class Lake:
         self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None
     ) -> int:
         """Replace ``<layer>/<table>`` with ``df`` and return the number of rows written."""
+        self._forget_rewrite(layer, table)
         observation = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.format(self.fmt).mode("overwrite")
@@ -89,11 +113,44 @@ class Lake:
 
     def publish(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         """Replace the partitions that ``df`` has rows for; the table's others stay, and a new table is made."""
+        self.finish_rewrite(layer, table, partition_by)
         if not self.is_complete(layer, table):
             self.write(self.spark.createDataFrame([], df.schema), layer, table, partition_by)
         writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).save(self.path(layer, table))
 
+    def rewrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, files: Column | None = None) -> None:
+        """Replace a table, or the partitions that ``df`` has rows for, with rows made from the table itself.
+
+        ``files`` numbers the file of its partition that a row belongs to, see
+        ``finish_rewrite``.
+        """
+        numbered = df.withColumn(FILE, files if files is not None else F.lit(0))
+        numbered.write.format(self.fmt).mode("overwrite").save(self._staged(layer, table))
+        self.finish_rewrite(layer, table, partition_by)
+
+    def finish_rewrite(self, layer: str, table: str, partition_by: list[str] | None = None) -> None:
+        """Put staged rows in their place, if a rewrite has staged any; rows with the same file number stay together."""
+        if not self._committed(self._staged(layer, table)):
+            return
+        staged = self.spark.read.format(self.fmt).load(self._staged(layer, table))
+        by = partition_by or []
+        if not staged.isEmpty():  # it is emptied only once its rows are in place
+            writer = staged.repartition(*by, FILE).drop(FILE).write.format(self.fmt).mode("overwrite")
+            if by:
+                writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
+            writer.save(self.path(layer, table))
+        self._forget_rewrite(layer, table)
+
+    def _forget_rewrite(self, layer: str, table: str) -> None:
+        """Empty the staging folder of a rewrite, then remove what is left of it."""
+        path = self._staged(layer, table)
+        if self._committed(path):
+            nothing = self.spark.createDataFrame([], f"{FILE} int")
+            nothing.write.format(self.fmt).mode("overwrite").save(path)
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     def clear_partition(self, layer: str, table: str, column: str, value: str) -> None:
         """Leave the partition ``column=value`` of a table without rows."""
         none = self.read(layer, table).limit(0)

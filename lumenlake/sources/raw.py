@@ -65,7 +65,7 @@ RAW_SCHEMAS = {
     ),
 }
 
-# Columns that a landing table may lack; they are then NULL.
+# Columns that a landing table may lack.
 OPTIONAL_COLUMNS = ("Loaded_At", "Repair_Status")
 
 
@@ -90,13 +90,17 @@ class RawTables:
         stem = self.file_names.get(raw_name, raw_name)
         return f"{self.raw_dir.rstrip('/')}/{stem}.{self.fmt}"
 
-    def table(self, raw_name: str) -> DataFrame:
+    def landed(self, raw_name: str) -> DataFrame:
+        """A table with exactly the columns that have landed."""
         if self.fmt == "csv":
             from lumenlake.sources.csv_files import read_csv
 
-            df = read_csv(self.spark, self.path(raw_name), RAW_SCHEMAS[raw_name], OPTIONAL_COLUMNS)
-        else:
-            df = self.spark.read.format(self.fmt).load(self.path(raw_name))
+            return read_csv(self.spark, self.path(raw_name), RAW_SCHEMAS[raw_name], OPTIONAL_COLUMNS)
+        return self.spark.read.format(self.fmt).load(self.path(raw_name))
+
+    def table(self, raw_name: str) -> DataFrame:
+        """A table with all declared columns; optional ones that it lacks are NULL."""
+        df = self.landed(raw_name)
         present = {c.lower() for c in df.columns}
         absent = [f for f in RAW_SCHEMAS[raw_name] if f.name in OPTIONAL_COLUMNS and f.name.lower() not in present]
         return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}) if absent else df

@@ -7,9 +7,9 @@ depend on how the rows are spread over files and batches, or on their order.
 
 - Sales and claims streams add each micro-batch to the lake as a load: raw
   rows to Bronze, cleaned rows to Silver, dropped rows to the rejects.
-- The daily revenue stream keeps partial sums per store and day for each
-  micro-batch, which are added up on reading. A sale counts when it has a sale
-  date and landed at most ``max_late_days`` after it.
+- The daily revenue stream keeps units per store, day and product for each
+  micro-batch, which are added up and priced on reading. A sale counts when it
+  has a sale date and did not land more than ``max_late_days`` after it.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from lumenlake.sources.raw import RAW_SCHEMAS
 
 DEFAULT_MAX_LATE_DAYS = 7
 PARTIAL_SUMS = (
-    "store_id string, sale_date date, revenue bigint, units bigint, sale_rows bigint, newest_arrival timestamp_ntz"
+    "store_id string, sale_date date, product_id string, units bigint, sale_rows bigint, newest_arrival timestamp_ntz"
 )
 
 
@@ -71,28 +71,18 @@ def stream_claims_to_silver(
 # -- Daily revenue per store -------------------------------------------------------------
 
 
-def partial_sums(
-    sale_records: DataFrame, product_prices: DataFrame, max_late_days: int = DEFAULT_MAX_LATE_DAYS
-) -> DataFrame:
-    """Revenue, units and rows per store and day of the sales that count, and their newest arrival.
-
-    ``product_prices`` is ``(product_id, price)``, one row per product.
-    """
-    prices = bounded_broadcast(product_prices.select("product_id", "price"))
-    in_time = F.col("sale_date").isNotNull() & (days_between(F.col("loaded_at"), F.col("sale_date")) <= max_late_days)
-    counted = clean_sales(sale_records).where(in_time).join(prices, "product_id", "left")
-    return counted.groupBy("store_id", "sale_date").agg(
-        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("revenue"),
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("sale_rows"),
-        F.max("loaded_at").alias("newest_arrival"),
+def partial_sums(sale_records: DataFrame, max_late_days: int = DEFAULT_MAX_LATE_DAYS) -> DataFrame:
+    """Units and rows per store, day and product of the sales that count, and their newest arrival."""
+    late = days_between(F.col("loaded_at"), F.col("sale_date")) > max_late_days
+    counted = clean_sales(sale_records).where(F.col("sale_date").isNotNull() & ~F.coalesce(late, F.lit(False)))
+    return counted.groupBy("store_id", "sale_date", "product_id").agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sale_rows"), F.max("loaded_at").alias("newest_arrival")
     )
 
 
 def stream_daily_store_revenue(
     spark: SparkSession,
     landing_dir: str,
-    product_prices: DataFrame,
     out_path: str,
     checkpoint: str,
     max_late_days: int = DEFAULT_MAX_LATE_DAYS,
@@ -101,7 +91,7 @@ def stream_daily_store_revenue(
     """Add the partial sums of the sales that have landed since the last call to ``out_path``."""
 
     def add(rows: DataFrame, number: int) -> None:
-        partial_sums(rows, product_prices, max_late_days).write.mode("overwrite").parquet(f"{out_path}/batch={number}")
+        partial_sums(rows, max_late_days).write.mode("overwrite").parquet(f"{out_path}/batch={number}")
 
     process_available(
         read_landing(spark, landing_dir, RAW_SCHEMAS["sale_records"], max_files_per_trigger), add, checkpoint
@@ -109,10 +99,16 @@ def stream_daily_store_revenue(
 
 
 def daily_store_revenue(
-    spark: SparkSession, out_path: str, max_late_days: int = DEFAULT_MAX_LATE_DAYS, closed_only: bool = False
+    spark: SparkSession,
+    out_path: str,
+    product_prices: DataFrame,
+    max_late_days: int = DEFAULT_MAX_LATE_DAYS,
+    closed_only: bool = False,
 ) -> DataFrame:
     """Revenue, units and sale rows per store and day from the stream's partial sums.
 
+    ``product_prices`` is ``(product_id, price)``, one row per product; all days
+    are valued at these prices, whenever their sales landed.
     With ``closed_only``, a day appears once the newest arrival is more than
     ``max_late_days`` past it: no sale that lands from then on counts for it.
     """
@@ -121,6 +117,8 @@ def daily_store_revenue(
         newest = sums.agg(F.max("newest_arrival").alias("_newest"))
         closed = days_between(F.col("_newest"), F.col("sale_date")) > max_late_days
         sums = sums.join(F.broadcast(newest), closed, "left_semi")  # a single row
-    return sums.groupBy("store_id", "sale_date").agg(
+    prices = bounded_broadcast(product_prices.select("product_id", "price"))
+    priced = sums.join(prices, "product_id", "left").withColumn("revenue", F.col("units") * F.col("price"))
+    return priced.groupBy("store_id", "sale_date").agg(
         *(F.sum(column).alias(column) for column in ("revenue", "units", "sale_rows"))
     )

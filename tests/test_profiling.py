@@ -1,5 +1,7 @@
 """Layer profiles against reference SQL, and the error row for an unreadable table."""
 
+from pathlib import Path
+
 import pytest
 
 from lumenlake.plans import previews, profiling
@@ -27,6 +29,20 @@ def test_unreadable_table_gives_error_row_and_others_still_profiled(spark, sf_di
     assert {r.table_name for r in rows} == {"category", "products", "stores", "sales", "warranty"}
 
 
+def test_one_damaged_file_gives_one_error_row(spark, sf_dir, work_dir):
+    raw = RawTables(spark, sf_dir)
+    raw.sale_records().repartition(4).write.parquet(f"{work_dir}/sales")
+    damaged = sorted(Path(f"{work_dir}/sales").glob("part-*"))[-1]
+    data = bytearray(damaged.read_bytes())
+    data[4 : len(data) // 2] = bytes(len(data) // 2 - 4)  # made up: the first half of the values is overwritten
+    damaged.write_bytes(data)
+    (damaged.parent / f".{damaged.name}.crc").unlink()
+    loaders = raw.bronze_loaders() | {"sales": lambda: spark.read.parquet(f"{work_dir}/sales")}
+    rows = profiling.profile_bronze_tables(spark, loaders).collect()
+    assert [r.metric for r in rows if r.table_name == "sales"] == ["error"]
+    assert {r.table_name for r in rows if r.metric == "row_count"} == {"category", "products", "stores", "warranty"}
+
+
 def test_preview_matches_sql(spark, odd_dir):
     assert assert_same(previews.preview_rows(spark, odd_dir), previews.PREVIEW_ROWS_SQL, odd_dir) == 3
 

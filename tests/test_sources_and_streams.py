@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lumenlake.plans import refresh, retail
+from lumenlake.plans import increments, refresh, retail
 from lumenlake.sources.csv_files import read_csv, write_csv
 from lumenlake.sources.lake import Lake
 from lumenlake.sources.raw import BRONZE_TO_RAW, RAW_SCHEMAS, RawTables
@@ -103,10 +103,10 @@ def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_d
     landing_dir, out, ckpt = f"{work_dir}/landing", f"{work_dir}/daily", f"{work_dir}/ckpt"
     for arrived in (rows, later):
         _land(spark, arrived, landing_dir)
-        landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt)
+        landing.stream_daily_store_revenue(spark, landing_dir, out, ckpt)
 
     def totals(**options):
-        found = landing.daily_store_revenue(spark, out, **options).collect()
+        found = landing.daily_store_revenue(spark, out, prices, **options).collect()
         return {(r.store_id, r.sale_date): (r.revenue, r.units, r.sale_rows) for r in found}
 
     closed = {
@@ -117,17 +117,21 @@ def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_d
     }
     assert totals(closed_only=True) == closed
     assert totals() == closed | {("ST-1", dt.date(2023, 5, 2)): (10, 1, 1)}
+    prices = spark.createDataFrame([("P-1", 7)], "product_id string, price int")  # a new price holds for all days
+    assert totals()[("ST-1", dt.date(2023, 3, 18))] == (14, 2, 1)
 
 
 def test_daily_revenue_does_not_depend_on_file_order(spark, small_dir, work_dir):
     prices = retail.silver_products(spark, small_dir).select("product_id", "price")
     sales = RawTables(spark, small_dir).sale_records()
-    want = landing.partial_sums(sales, prices).drop("newest_arrival")
+    sales.write.parquet(f"{work_dir}/all")
+    landing.stream_daily_store_revenue(spark, f"{work_dir}/all", f"{work_dir}/once", f"{work_dir}/ckpt-once")
+    want = landing.daily_store_revenue(spark, f"{work_dir}/once", prices)
     landing_dir, out, ckpt = f"{work_dir}/landing", f"{work_dir}/daily", f"{work_dir}/ckpt"
     for half in sales.randomSplit([0.5, 0.5], seed=3):
         half.repartition(12).write.mode("append").parquet(landing_dir)
-        landing.stream_daily_store_revenue(spark, landing_dir, prices, out, ckpt, max_files_per_trigger=5)
-    _same_rows(landing.daily_store_revenue(spark, out), want)
+        landing.stream_daily_store_revenue(spark, landing_dir, out, ckpt, max_files_per_trigger=5)
+    _same_rows(landing.daily_store_revenue(spark, out, prices), want)
 
 
 def test_csv_files_may_lack_optional_columns_and_bring_others(spark, small_dir, work_dir):
@@ -138,6 +142,15 @@ def test_csv_files_may_lack_optional_columns_and_bring_others(spark, small_dir,
             table = table.withColumn("Till", F.lit("T-1"))
         write_csv(table, f"{work_dir}/raw/{raw_name}.csv")
     lake = Lake(spark, f"{work_dir}/lake")
-    refresh.refresh_lake(spark, RawTables(spark, f"{work_dir}/raw", fmt="csv"), lake, skip_dq=True)
+    report = refresh.refresh_lake(spark, RawTables(spark, f"{work_dir}/raw", fmt="csv"), lake, skip_dq=True).report
+    names = {(r.layer, r.table_name): r.columns for r in refresh.with_column_names(report, lake).collect()}
+    assert names["bronze", "sales"] == ["Product_ID", "Quantity", "Sale_Date", "Sale_ID", "Store_ID", "Till"]
+    assert names["silver", "sales"] == ["product_id", "quantity", "sale_date", "sale_id", "store_id", "till"]
+    assert names["gold", "fact_sales"] == sorted(retail.FACT_COLUMNS)
     assert refresh.read_silver(lake).sales.where("till = 'T-1'").count() == retail.silver_sales(spark, small_dir).count()
     assert refresh.read_fact(lake).columns == retail.FACT_COLUMNS
+    rows = refresh.read_fact(lake).count()
+    increments.merge_batch(lake, "with-arrivals", given.sale_records(), given.warranty_claims())
+    assert refresh.read_fact(lake).count() == 2 * rows
+    refresh.refresh_silver(lake)
+    assert refresh.read_silver(lake).sales.where("loaded_at is not null").count() == rows
