@@ -146,7 +146,7 @@ def landing_volume_watch(spark: SparkSession, raw_dir: str, factor: float = DEFA
 
 # -- Reference SQL (DuckDB) -----------------------------------------------------------------
 
-_LATEST_SALES_SQL = """latest AS (
+LATEST_SALES_CTE = """latest AS (
     SELECT * FROM silver_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC NULLS LAST,
         quantity DESC NULLS LAST, sale_date DESC NULLS LAST, store_id DESC NULLS LAST, product_id DESC NULLS LAST) = 1)"""
 
@@ -159,7 +159,7 @@ LEFT JOIN (SELECT CAST(date_trunc('month', l.sale_date) AS DATE) AS month,
                   CAST(sum(CAST(l.quantity AS BIGINT) * p.price) AS BIGINT) AS revenue, count(*) AS n
            FROM latest l LEFT JOIN dim_product p ON l.product_id = p.product_id GROUP BY 1) r
 ON f.month IS NOT DISTINCT FROM r.month""",
-    _LATEST_SALES_SQL,
+    LATEST_SALES_CTE,
 )
 
 WARRANTY_COST_BY_CATEGORY_SQL = with_star(
@@ -175,7 +175,7 @@ FROM (SELECT k.category_id, k.category_name, count(*) AS claims, count(s.claim_i
 LEFT JOIN (SELECT k.category_id, sum(revenue) AS revenue
            FROM fact_sales f LEFT JOIN dim_category k ON f.category_key = k.category_key GROUP BY 1) r
 ON c.category_id IS NOT DISTINCT FROM r.category_id""",
-    _LATEST_SALES_SQL
+    LATEST_SALES_CTE
     + """, settled AS (
     SELECT Claim_ID AS claim_id, Cost AS cost, Product_Returned AS returned FROM claim_settlements
     QUALIFY row_number() OVER (PARTITION BY Claim_ID ORDER BY Loaded_At DESC NULLS LAST, Cost DESC NULLS LAST,
