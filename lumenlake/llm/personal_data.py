@@ -13,11 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
+SPANS = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
-# Characters before a span in which a context word counts.
+# Characters before a span, back to the last match, in which a context word counts.
 CONTEXT = 40
 
+# Arrays grow by being copied, so long ones are put together from pieces of this many spans.
+TOGETHER = 128
+
 # The least score of a span that is not certain by its form.
 LEAST_SCORE = 0.6
 
@@ -95,6 +98,11 @@ RULES = (
         "phone", "+", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,3}(?![0-9])",
         _phone_digits, False, 0.7, r"phone|tel|call|mobile|fax",
     ),
+    # Without a plus sign, only a word nearby tells a phone number from other figures.
+    Rule(
+        "phone", "", r"(?<![0-9+(.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+        _phone_digits, False, 0.4, r"phone|tel|call|mobile|fax",
+    ),
     Rule(
         "iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
         _mod_97, False, 0.7, r"iban|account|bank|konto|cuenta|compte",
@@ -113,13 +121,31 @@ def _located(text: Column, pattern: str) -> Column:
     def place(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+        before = F.right(part["gap"], F.lit(CONTEXT))
+        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
         spans = F.when(part["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
-    located = F.aggregate(parts, start, place, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(empty)
+    def placed(parts: Column) -> Column:
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
+        chunks = F.transform(
+            F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER)),
+            lambda i: F.aggregate(F.slice(parts, i, F.lit(TOGETHER)), start, place),
+        )
+
+        def moved(state: Column, chunk: Column) -> Column:
+            spans = F.transform(
+                chunk["spans"],
+                lambda s: F.struct(
+                    (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"], s["before"]
+                ),
+            )
+            return F.struct((state["at"] + chunk["at"]).alias("at"), F.concat(state["spans"], F.array(spans)).alias("spans"))
+
+        none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+        return F.aggregate(chunks, none, moved, lambda state: F.flatten(state["spans"]))
+
+    return F.when(F.regexp_like(text, F.lit(pattern)), _bound(parts, placed)).otherwise(empty)
 
 
 def _found(text: Column, rule: Rule) -> Column:
@@ -132,9 +158,7 @@ def _found(text: Column, rule: Rule) -> Column:
     def scored(span: Column) -> Column:
         score = F.lit(rule.score)
         if rule.near:
-            first = F.greatest(span["start"] - CONTEXT, F.lit(0)).cast("int")
-            before = F.substring(text, first + 1, (span["start"] - first).cast("int"))
-            score = score + F.when(F.regexp_like(F.lower(before), F.lit(rule.near)), 0.3).otherwise(0.0)
+            score = score + F.when(F.regexp_like(F.lower(span["before"]), F.lit(rule.near)), 0.3).otherwise(0.0)
         return F.struct(
             F.lit(rule.kind).alias("kind"),
             span["start"].alias("start"),
@@ -150,7 +174,7 @@ def personal_spans(text: Column) -> Column:
     """Array of kind, start, end, score and certain, in order of KINDS, then of start.
 
     Positions count code points and the end is exclusive. A null text counts as
-    empty. A span found by two rules of a kind is listed once.
+    empty. A place found by two rules of a kind is listed once.
     """
     text = F.coalesce(text, F.lit(""))
     by_kind = []
@@ -162,40 +186,64 @@ def personal_spans(text: Column) -> Column:
 
 
 def _merged(certain: list[Column], others: list[Column]) -> Column:
-    """The spans of several rules in order of start, without those that an earlier rule found."""
-    spans = F.concat(*certain, *others)
+    """The spans of several rules in order of start, without uncertain ones that overlap the one before."""
+    fields = ["start", "end", "uncertain", "kind", "score", "certain"]
 
-    def is_new(span: Column, i: Column) -> Column:
-        return ~F.exists(
-            F.slice(spans, F.lit(1), i), lambda s: (s["start"] == span["start"]) & (s["end"] == span["end"])
-        )
+    def keyed(span: Column) -> Column:
+        return F.struct(*((~span["certain"] if f == "uncertain" else span[f]).alias(f) for f in fields))
+
+    def in_order(spans: Column) -> Column:
+        def is_new(span: Column, i: Column) -> Column:
+            return span["certain"] | (i == 0) | (F.get(spans, i - 1)["end"] <= span["start"])
+
+        shown = F.filter(spans, is_new)
+        return F.transform(shown, lambda s: F.struct(*(s[f].alias(f) for f in ["kind", "start", "end", "score", "certain"])))
 
-    fields = ["start", "end", "kind", "score", "certain"]
-    by_start = F.array_sort(F.transform(F.filter(spans, is_new), lambda s: F.struct(*(s[f].alias(f) for f in fields))))
-    ordered = F.transform(by_start, lambda s: F.struct(*(s[f].alias(f) for f in ["kind", "start", "end", "score", "certain"])))
-    return F.when(F.size(spans) > 0, ordered).otherwise(spans)
+    return _bound(F.array_sort(F.transform(F.concat(*certain, *others), keyed)), in_order)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        piece = F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        new = F.concat(state["parts"], F.array(piece))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["parts"]).otherwise(new).alias("parts"),
-        )
+    def state_of(at: Column) -> Column:
+        return F.struct(at.cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def replace(spans: Column) -> Column:
+        """Stretches of the text are cut out for TOGETHER spans at once, as finding a place takes time with its distance."""
+
+        def stretch(state: Column, i: Column) -> Column:
+            chunk = F.slice(spans, i, F.lit(TOGETHER))
+            length = F.array_max(F.transform(chunk, lambda s: s["end"])) - state["at"]
+
+            def cut(part: Column) -> Column:
+                def piece(inner: Column, span: Column) -> Column:
+                    first = (inner["at"] - state["at"] + 1).cast("int")
+                    between = F.substring(part, first, (span["start"] - inner["at"]).cast("int"))
+                    new = F.array(F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+                    return F.struct(
+                        F.greatest(inner["at"], span["end"]).alias("at"),
+                        F.when(span["start"] < inner["at"], inner["parts"]).otherwise(F.concat(inner["parts"], new)).alias("parts"),
+                    )
+
+                return F.aggregate(chunk, state_of(state["at"]), piece)
+
+            def joined(done: Column) -> Column:
+                return F.struct(done["at"], F.concat(state["parts"], F.array(F.array_join(done["parts"], ""))).alias("parts"))
+
+            return _bound(_bound(F.substring(text, (state["at"] + 1).cast("int"), length.cast("int")), cut), joined)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+        def finish(state: Column) -> Column:
+            return F.concat(F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
-        return F.concat(F.array_join(state["parts"], ""), rest)
+        return F.aggregate(F.sequence(F.lit(1), F.size(spans), F.lit(TOGETHER)), state_of(F.lit(0)), stretch, finish)
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, cut, finish))
+    return F.when(F.size(spans) == 0, text).otherwise(_bound(ordered, replace))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
