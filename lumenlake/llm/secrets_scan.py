@@ -11,29 +11,31 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenlake.llm.tables import stored, text_sample
+from lumenlake.llm.tables import text_sample
 
 KINDS = ("assign", "access", "hex")
 INFERRED = "format"
+ORDER = (*KINDS, INFERRED)
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+_LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
 # Quick tests of a whole column: a text without such a stretch holds no match.
 _MAY_ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
-_MAY_CANDIDATE = r"[A-Za-z0-9+/_=-]{8}[0-9]|[0-9][A-Za-z0-9+/_=-]{8}"
+_MAY_CANDIDATE = r"[A-Za-z+/_=-][0-9]|[0-9][A-Za-z+/_=-]"
 
 # Example credentials per kind that an automaton is learned from.
 EXAMPLES = 400
@@ -55,7 +57,6 @@ SPAN = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-FOUND = T.StructType([T.StructField("known", T.ArrayType(SPAN)), T.StructField("others", T.ArrayType(SPAN))])
 
 
 class Automaton:
@@ -147,31 +148,38 @@ def _credentials(text: str) -> list[tuple[str, int, int, str]]:
     return found + [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
 
 
-def _candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long strings with both digits and letters that no known span overlaps."""
+def _candidates(text: str, known: list[tuple[str, int, int, str]], shortest: int) -> list[tuple[str, int, int, str]]:
+    """Strings with both digits and letters, at least as long as ``shortest``, that no known span overlaps."""
     found = []
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0]):
+        if end - start >= shortest and _LETTER.search(match[0]) and _DIGIT.search(match[0]):
             if not any(start < b and a < end for _, a, b, _ in known):
                 found.append((INFERRED, start, end, match[0]))
     return found
 
 
-@F.arrow_udf(returnType=FOUND)
-def _scan(texts: pa.Array) -> pa.Array:
-    wanted = pc.match_substring_regex(texts, _MAY_CANDIDATE)
-    wanted = pc.or_(wanted, pc.match_substring_regex(texts, _MAY_ASSIGN))
-    for pattern in (_ACCESS.pattern, _HEX.pattern):
-        wanted = pc.or_(wanted, pc.match_substring_regex(texts, pattern))
-    rows = []
-    for value, look in zip(texts, pc.fill_null(wanted, False).to_pylist()):
-        known = _credentials(value.as_py()) if look else []
-        rows.append((known, _candidates(value.as_py(), known) if look else []))
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
-    as_rows = [[[dict(zip(("kind", "start", "end", "value"), s)) for s in spans] for spans in row] for row in rows]
-    columns = [pa.array([row[i] for row in as_rows], pa.list_(span)) for i in range(2)]
-    return pa.StructArray.from_arrays(columns, names=["known", "others"])
+def _scanner(automata: list[Automaton], shortest: int) -> Callable[[Column], Column]:
+    """A column function from text to its secrets; without automata, to those that the patterns find."""
+
+    def fits(value: str) -> bool:
+        return any(automaton.score(value) >= automaton.threshold for automaton in automata)
+
+    def scan(texts: pa.Array) -> pa.Array:
+        wanted = pc.match_substring_regex(texts, _MAY_ASSIGN)
+        for pattern in (_ACCESS.pattern, _HEX.pattern, *([_MAY_CANDIDATE] if automata else [])):
+            wanted = pc.or_(wanted, pc.match_substring_regex(texts, pattern))
+        rows = []
+        for value, look in zip(texts, pc.fill_null(wanted, False).to_pylist()):
+            found = _credentials(value.as_py()) if look else []
+            if look and automata:
+                found += [span for span in _candidates(value.as_py(), found, shortest) if fits(span[3])]
+            found.sort(key=lambda span: (span[1], ORDER.index(span[0])))
+            rows.append([dict(zip(SPAN.fieldNames(), span)) for span in found])
+        kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
+        return pa.array(rows, pa.list_(kind))
+
+    return F.arrow_udf(scan, returnType=T.ArrayType(SPAN))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -182,25 +190,10 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     Without any labelled credential there is nothing to learn from, and only
     the patterns count.
     """
-    found = stored(docs.select(F.col(doc_id).alias("doc_id"), _scan(F.col(text)).alias("found")))
-    examples = found.select(F.explode("found.known").alias("span")).select("span.kind", "span.value")
+    labelled = docs.select(F.explode(_scanner([], 0)(F.col(text))).alias("span")).select("span.kind", "span.value")
     by_kind: dict[str, list[str]] = {}
-    for kind, value in sorted(text_sample(examples, "value", ["kind"], EXAMPLES).collect()):
+    for kind, value in sorted(text_sample(labelled, "value", ["kind"], EXAMPLES).collect()):
         by_kind.setdefault(kind, []).append(value)
     automata = [Automaton(values) for _, values in sorted(by_kind.items())]
-
-    @F.arrow_udf(returnType=T.ArrayType(T.BooleanType()))
-    def likely(spans: pa.Array) -> pa.Array:
-        def fits(value: str) -> bool:
-            return any(automaton.score(value) >= automaton.threshold for automaton in automata)
-
-        return pa.array([[fits(span["value"]) for span in row] for row in spans.to_pylist()], pa.list_(pa.bool_()))
-
-    order = F.array(*map(F.lit, [*KINDS, INFERRED]))
-    judged = found.withColumn("likely", likely("found.others"))
-    kept = F.filter("found.others", lambda _, i: F.get("likely", i))
-    keyed = F.transform(
-        F.concat("found.known", kept),
-        lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("order"), s.alias("span")),
-    )
-    return judged.select("doc_id", F.transform(F.array_sort(keyed), lambda s: s["span"]).alias("secrets"))
+    shortest = min((len(value) for values in by_kind.values() for value in values), default=0)
+    return docs.select(F.col(doc_id).alias("doc_id"), _scanner(automata, shortest)(F.col(text)).alias("secrets"))
