@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenlake.llm.tables import stored
+from lumenlake.operators.groups import linked_groups
 
 BITS = 64
 SEGMENTS = 3
@@ -90,34 +91,6 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def component_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for every node of ``links``; connected nodes share a label.
-
-    Each round folds every node into its least neighbour and keeps the links
-    between what remains, so the links shrink by a constant share per round.
-    The least is taken before any join, and stored, so that Spark can split
-    the joins at a node with very many links.
-    """
-    links = stored(links)
-    labels = None
-    while not links.isEmpty():
-        ends = links.union(links.select("b", "a"))
-        least = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-        least = stored(least.select("node", F.least("node", "label").alias("label")))
-        if labels is None:
-            labels = least
-        else:
-            moved = least.select(F.col("node").alias("label"), F.col("label").alias("moved"))
-            labels = labels.join(moved, "label", "left").select("node", F.coalesce("moved", "label").alias("label"))
-            labels = stored(labels)
-        to_a = least.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
-        to_b = least.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
-        folded = links.join(to_a, "a").join(to_b, "b").where("to_a <> to_b")
-        pairs = folded.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-        links = stored(pairs.distinct())
-    return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
-
-
 def near_duplicates(
     docs: DataFrame, words: int, distance: int, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -130,7 +103,7 @@ def near_duplicates(
     """
     prints = stored(fingerprints(docs, words, text, doc_id))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    labels = component_labels(linked_fingerprints(distinct, distance))
+    labels = linked_groups(linked_fingerprints(distinct, distance))
     labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
     )
