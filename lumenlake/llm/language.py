@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,9 @@ UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 60
 DICTIONARY_BYTES = 50_000
 
+# A long document gives its share of a dictionary in pieces of this many characters.
+PIECE = 200
+
 # Texts are compressed in blocks of so many characters, so that in a long text
 # the dictionary counts as much at the end as at the start.
 BLOCK = 1_000
@@ -48,16 +51,35 @@ def letters_only(text: str) -> str:
     return " ".join(_WORD.findall(text.lower()))
 
 
+def excerpt(text: str, size: int) -> str:
+    """The words of a text, or ``size`` characters of them in pieces from all its parts."""
+    words = letters_only(text)
+    pieces = max(1, size // PIECE)
+    if len(words) <= size:
+        return words
+    return " ".join(words[i * (len(words) - PIECE) // pieces :][:PIECE] for i in range(pieces))
+
+
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary per language from SAMPLE_DOCUMENTS of its documents, chosen by a hash of the text.
 
-    Rows without a text or language are left out.
+    Each document gives as much as the others, from all its parts, so that a
+    header which many share does not fill the dictionary. Rows without a text or
+    language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text <> '' and lang is not null")
+    sample = text_sample(rows, "text", ["lang"], SAMPLE_DOCUMENTS)
+    size = F.floor(DICTIONARY_BYTES / F.count(F.lit(1)).over(Window.partitionBy("lang")))
+
+    @F.arrow_udf(returnType=T.StringType())
+    def cut(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([excerpt(text.as_py(), size.as_py()) for text, size in zip(texts, sizes)], pa.string())
+
     samples: dict[str, list[str]] = {}
-    for row in text_sample(rows, "text", ["lang"], SAMPLE_DOCUMENTS).orderBy("lang", F.xxhash64("text")).collect():
-        samples.setdefault(row["lang"], []).append(letters_only(row["text"]))
-    return {name: " ".join(t[: DICTIONARY_BYTES // len(texts)] for t in texts).encode() for name, texts in samples.items()}
+    excerpts = sample.select("lang", F.xxhash64("text").alias("hash"), cut("text", size).alias("words"))
+    for row in excerpts.orderBy("lang", "hash").collect():
+        samples.setdefault(row["lang"], []).append(row["words"])
+    return {name: " ".join(texts).encode() for name, texts in samples.items()}
 
 
 def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
@@ -76,7 +98,7 @@ def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
         found = []
         for text in (value.as_py() for value in texts):
             words = letters_only(text or "")
-            if not words or not compressors:
+            if not any(map(str.isalpha, words)) or not compressors:
                 found.append((UNKNOWN, 0.0, False))
                 continue
             blocks = [words[i : i + BLOCK].encode() for i in range(0, len(words), BLOCK)]

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenlake.llm.tables import label_sample
+
 # About how many labelled documents of each class the model is fitted on.
 SAMPLE_PER_CLASS = 3_000
 
@@ -192,11 +194,7 @@ def fit_model(
     """
     known = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).where("_label in (0, 1)")
     known = known.dropna().groupBy("_id").agg(F.max("_label").alias("_label"))
-    found = dict(known.groupBy("_label").count().collect())
-    shares = {value: min(1.0, SAMPLE_PER_CLASS / found.get(value, 1)) for value in (0, 1)}
-    share = F.when(F.col("_label") == 1, shares[1]).otherwise(shares[0])
-    # A share of the ids that shrinks as they grow in number: the sample can be broadcast at any size.
-    sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = label_sample(known, ["_label"], SAMPLE_PER_CLASS, "_id")  # small enough to be broadcast
 
     measure = F.arrow_udf(lambda texts: pa.array(_measured(texts).tolist(), pa.list_(pa.float64())), T.ArrayType(T.DoubleType()))
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id")

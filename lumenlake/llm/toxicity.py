@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenlake.llm.tables import label_sample
+
 # Labelled documents per combination of labels that the models are fitted on.
 SAMPLE_PER_LABELS = 1_200
 
@@ -97,21 +99,22 @@ def fit_chain(
     """One model per category, in chain order, from a bounded sample of labelled documents.
 
     ``labels`` has the document's id and a 0/1 column per category; rows with
-    a null in any of them are left out. The sample holds up to
+    another value or a null in any of them are left out. The sample holds about
     SAMPLE_PER_LABELS ids of every combination of labels, chosen by a hash of
     the id; of repeated ids, one text and row of labels counts.
     """
-    by_hash = Window.partitionBy(*categories).orderBy(F.xxhash64("_id"), "_id")
+    for category in categories:
+        labels = labels.where(F.col(category).isin(0, 1))
     known = labels.select(F.col(doc_id).alias("_id"), *categories).dropna().groupBy("_id").agg(
         *(F.max(category).alias(category) for category in categories)
     )
-    sample = known.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= SAMPLE_PER_LABELS)
+    sample = label_sample(known, categories, SAMPLE_PER_LABELS, "_id")
 
     @F.arrow_udf(returnType=T.ArrayType(T.StringType()))
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(terms_of(value.as_py())) for value in texts], pa.list_(pa.string()))
 
-    # The sample has at most SAMPLE_PER_LABELS rows per combination, so it can be broadcast.
+    # The sample has about SAMPLE_PER_LABELS rows per combination, so it can be broadcast.
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id")
     one_each = texts.groupBy("_id", *categories).agg(F.min("_text").alias("_text"))
     rows = one_each.select("_id", terms("_text").alias("_terms"), *categories).orderBy("_id").toArrow().to_pydict()
