@@ -32,7 +32,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Folding takes time with the square of a word's bytes. Longer words, which are
 # long runs without any break, go to the tokenizer library instead.
-LONGEST_FOLDED = 64
+LONGEST_FOLDED = 256
+
+# Texts whose new words are sent together, and words per row: both bound what a task holds at once.
+TEXTS_TOGETHER = 1_000
+WORDS_TOGETHER = 5_000
 
 # A task forgets the words that it has sent when it holds this many, and sends
 # them again if they return, so its memory stays bounded.
@@ -141,7 +145,7 @@ def _send_words(batches: Iterator[pa.RecordBatch], text: str, words: str) -> Ite
     An empty word tells the receiver to forget the earlier ones.
     """
     known_words: set[str] = set()
-    for batch in batches:
+    for batch in (b.slice(i, TEXTS_TOGETHER) for b in batches for i in range(0, b.num_rows, TEXTS_TOGETHER)):
         fresh_words: set[str] = set()
         stretches: set[str] = set()
         for value in batch.column(text):
@@ -161,10 +165,11 @@ def _send_words(batches: Iterator[pa.RecordBatch], text: str, words: str) -> Ite
         ends = np.cumsum([0, *map(len, encoded)])
         values = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-        row = pa.ListArray.from_arrays(pa.array([0, len(encoded)], pa.int32()), lists)
-        schema = pa.schema([*batch.schema, pa.field(words, row.type)])
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, f.type) for f in batch.schema), row], schema=schema)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(batch.num_rows, row.type)], schema=schema)
+        starts = [*range(0, len(encoded), WORDS_TOGETHER), len(encoded)]
+        rows = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), lists)
+        schema = pa.schema([*batch.schema, pa.field(words, rows.type)])
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(rows), f.type) for f in batch.schema), rows], schema=schema)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(batch.num_rows, rows.type)], schema=schema)
 
 
 def _lists_as_bytes(lists: pa.ListArray, kind: str) -> list[bytes]:
@@ -190,7 +195,13 @@ class _Stretches(dict):
 
 
 def _put_together(
-    batches: Iterator[pa.RecordBatch], text: str, words: str, merged: str, keep: list[str], ranks: dict[bytes, int]
+    batches: Iterator[pa.RecordBatch],
+    text: str,
+    words: str,
+    merged: str,
+    keep: list[str],
+    ranks: dict[bytes, int],
+    decoded: str | None,
 ) -> Iterator[pa.RecordBatch]:
     known: dict[bytes, bytes] = {}
     library: list[tiktoken.Encoding] = []
@@ -204,6 +215,7 @@ def _put_together(
         return np.array(library[0].encode_ordinary(word), "<u4").tobytes()
 
     stretches = _Stretches(word_ids)
+    pieces = {rank: token for token, rank in ranks.items()} if decoded else {}
     for batch in batches:
         column, ids = batch.column(words), []
         is_text = column.is_null().to_numpy(zero_copy_only=False)
@@ -218,12 +230,20 @@ def _put_together(
                     stretches.clear()
                 known.update(zip(received, _lists_as_bytes(batch.column(merged)[row].values, "<u4")))
         kept = batch.select(keep).filter(pa.array(is_text))
-        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(ids, pa.binary())], names=[*keep, "ids"])
+        columns = {"ids": pa.array(ids, pa.binary())}
+        if decoded:
+            columns[decoded] = pa.array((_decoded(one, pieces) for one in ids), pa.binary())
+        yield pa.RecordBatch.from_arrays([*kept.columns, *columns.values()], names=[*keep, *columns])
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, text: str = "text", keep: Sequence[str] = ("doc_id",), decoded: str | None = None
+) -> DataFrame:
     """The ``keep`` columns and ``ids``: the token ids of each whole text.
 
+    ``decoded`` names a further column for the bytes that the ids stand for, as
+    ``decoder`` gives them, so that a round trip needs no step of its own.
+
     ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text
     has none. Every row is encoded by itself, so repeated rows repeat.
     """
@@ -238,21 +258,21 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep: Sequence[
     ranks = read_ranks(ranks_path)
     fields = [f for f in nullable if f.name in keep]
     return folded.mapInArrow(
-        lambda batches: _put_together(batches, text, words, merged, [f.name for f in fields], ranks),
-        T.StructType([*fields, T.StructField("ids", T.BinaryType())]),
+        lambda batches: _put_together(batches, text, words, merged, [f.name for f in fields], ranks, decoded),
+        T.StructType([*fields, *(T.StructField(name, T.BinaryType()) for name in ["ids", decoded] if name)]),
     )
 
 
+def _decoded(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decoder(ranks_path: str) -> Callable[[Column], Column]:
     """A column function from ``ids`` as ``encode`` gives them to the bytes that they stand for."""
     pieces = {rank: token for token, rank in read_ranks(ranks_path).items()}
 
     @F.arrow_udf(returnType=T.BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        texts = (
-            None if one is None else b"".join(map(pieces.__getitem__, np.frombuffer(one, "<u4").tolist()))
-            for one in ids.to_pylist()
-        )
-        return pa.array(texts, pa.binary())
+        return pa.array((None if one is None else _decoded(one, pieces) for one in ids.to_pylist()), pa.binary())
 
     return decode

@@ -105,12 +105,12 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Token counts, and digests of each document's token ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_pairs.encode(_table(spark, corpus_dir, "documents"), ranks)
+    encoded = byte_pairs.encode(_table(spark, corpus_dir, "documents"), ranks, decoded="decoded")
     return encoded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoder(ranks)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -129,11 +129,13 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every page's capture, read back from the web archives that the pages are written to.
 
-    The table has no capture times, so page n counts as captured n seconds
-    after the start of 2024.
+    If the table has no capture times, page n counts as captured n seconds after
+    the start of 2024, begun anew every 10^9 pages.
     """
-    start = F.lit(1_704_067_200)
-    pages = _table(spark, corpus_dir, "pages").withColumn("captured_at", F.timestamp_seconds(start + F.col("page_id")))
+    pages = _table(spark, corpus_dir, "pages")
+    if "captured_at" not in pages.columns:
+        second = F.lit(1_704_067_200) + F.pmod("page_id", F.lit(1_000_000_000))
+        pages = pages.withColumn("captured_at", F.timestamp_seconds(second))
     folder = new_work_dir(spark, "archives")
     warc.write_archives(pages, folder)
     history = warc.capture_history(spark, folder)
@@ -236,7 +238,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str)
     """The documents with personal data replaced by its kind, and their new lengths."""
     spans = personal_data.personal_spans(F.col("text"))
     cleaned = docs.withColumn("text", personal_data.redacted(F.col("text"), spans))
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

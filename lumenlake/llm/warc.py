@@ -26,6 +26,9 @@ LEAST_REVISIT_BYTES = 1_000
 # Records per archive file, so that one file fits in a task's memory.
 ARCHIVE_RECORDS = 2_000
 
+# What the standard calls a record that refers to an earlier one with the same payload.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 # Records end with two line breaks; the text writer puts them between its rows.
 RECORD_END = "\r\n\r\n"
 
@@ -67,8 +70,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     # Stored, so that Spark can split the join below at a payload with very many copies.
     holders = stored(holders.where("copies > 1").select("digest", "holder"))
     judged = rows.join(holders, "digest", "left")
-    revisit = (F.col("holder") != F.col("page_id")) & (F.col("size") >= LEAST_REVISIT_BYTES)
-    revisit = F.coalesce(revisit, F.lit(False))
+    revisit = F.col("holder").isNotNull() & ~F.col("holder").eqNullSafe(F.col("page_id"))
 
     def header(name: str, value) -> F.Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -80,7 +82,13 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Date", F.coalesce("date", F.lit("1970-01-01T00:00:00Z"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        F.when(revisit, header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "holder", F.lit(">")))).otherwise(""),
+        F.when(
+            revisit,
+            F.concat(
+                header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "holder", F.lit(">"))),
+                header("WARC-Profile", F.lit(REVISIT_PROFILE)),
+            ),
+        ).otherwise(""),
         header("WARC-Payload-Length", F.col("size").cast("string")),
         header("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
         F.lit("\r\n"),
@@ -109,7 +117,7 @@ def read_records(data: bytes, archive: str) -> Iterator[tuple]:
         start = end + 4
         length = int(headers["Content-Length"])
         payload = data[start : start + length]
-        ids = [re.sub(r"\D", "", headers.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To")]
+        ids = [headers.get(name, "").removeprefix("<urn:page:").rstrip(">") for name in ("WARC-Record-ID", "WARC-Refers-To")]
         page_id, refers_to = (int(value) if value else None for value in ids)
         if headers["WARC-Type"] == "revisit":
             size, digest = int(headers["WARC-Payload-Length"]), headers["WARC-Payload-Digest"].partition(":")[2]
