@@ -21,6 +21,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 # A key with a larger share of the rows counts as frequent, and the number of keys tracked to find them.
 FREQUENT_SHARE = 1 / 200
 TRACKED_KEYS = 4_096
+# Rows that take no more than this need no spreading: one task can process them all.
+ONE_TASK_BYTES = 128 * 1024 * 1024
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
@@ -68,25 +70,29 @@ def lookup(
     if small:
         return facts.join(F.broadcast(side), on=on, how="left")
     frequent = frequent_keys(facts, on)
+    if not frequent:
+        return facts.join(side, on, "left")
     return _spread(facts, frequent, on).join(_copied(side, frequent, on), [on, "_share"], "left").drop("_share")
 
 
-def frequent_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that hold more than FREQUENT_SHARE of the rows, in column ``_frequent``.
+def frequent_keys(facts: DataFrame, key: str) -> list:
+    """The values of ``key`` that hold more than FREQUENT_SHARE of the rows: never more than 1 / FREQUENT_SHARE.
 
-    Found by a sketch that is built map-side, so there are few of them and they
-    cost one scan of the key column but no shuffle of the facts.
+    Found by a sketch that is built map-side, in one scan of the key column and
+    without a shuffle of the facts.
     """
     most = round(1 / FREQUENT_SHARE)
-    counted = facts.agg(F.expr(f"approx_top_k({key}, {most}, {TRACKED_KEYS})").alias("top"), F.count(F.lit(1)).alias("rows"))
-    top = counted.select("rows", F.explode("top").alias("top"))
-    return top.where((F.col("top.count") > F.col("rows") * FREQUENT_SHARE) & F.col("top.item").isNotNull()).select(
-        F.col("top.item").alias("_frequent")
-    )
+    top, rows = facts.agg(F.expr(f"approx_top_k({key}, {most}, {TRACKED_KEYS})"), F.count(F.lit(1))).first()
+    return [found["item"] for found in top if found["item"] is not None and found["count"] > rows * FREQUENT_SHARE]
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``df``, made without a job, lets a single task process it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= ONE_TASK_BYTES
 
 
 def existence_flag(
-    facts: DataFrame, events: DataFrame, key: str, name: str, frequent: DataFrame | None = None
+    facts: DataFrame, events: DataFrame, key: str, name: str, frequent: Sequence = ()
 ) -> DataFrame:
     """Add ``name`` = 1 when ``events`` holds any row with the fact's ``key``, else 0.
 
@@ -98,7 +104,7 @@ def existence_flag(
     """
     keys = events.select(key).where(F.col(key).isNotNull())
     on = [key]
-    if frequent is not None:
+    if frequent:
         facts, keys = _spread(facts, frequent, key), _copied(keys, frequent, key)
         on = [key, "_share"]
     flags = keys.groupBy(*on).agg(F.lit(1).alias(name))
@@ -110,19 +116,16 @@ def _shares(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _spread(facts: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+def _spread(facts: DataFrame, frequent: Sequence, key: str) -> DataFrame:
     """Add ``_share``: rows of frequent keys are dealt over all shares by their input split, others have share 0."""
-    split = facts.withColumn("_split", F.pmod(F.spark_partition_id(), F.lit(_shares(facts))))
-    marked = split.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left")
-    share = F.when(F.col("_frequent").isNotNull(), F.col("_split")).otherwise(0)
-    return marked.withColumn("_share", share).drop("_split", "_frequent")
+    split = F.pmod(F.spark_partition_id(), F.lit(_shares(facts)))
+    return facts.withColumn("_share", F.when(F.col(key).isin(*frequent), split).otherwise(0))
 
 
-def _copied(side: DataFrame, frequent: DataFrame, key: str) -> DataFrame:
+def _copied(side: DataFrame, frequent: Sequence, key: str) -> DataFrame:
     """The rows of ``side``, those of frequent keys once for every ``_share``."""
-    marked = side.join(F.broadcast(frequent), F.col(key) == F.col("_frequent"), "left")
-    last = F.when(F.col("_frequent").isNotNull(), _shares(side) - 1).otherwise(0)
-    return marked.withColumn("_share", F.explode(F.sequence(F.lit(0), last))).drop("_frequent")
+    last = F.when(F.col(key).isin(*frequent), _shares(side) - 1).otherwise(0)
+    return side.withColumn("_share", F.explode(F.sequence(F.lit(0), last)))
 
 
 def unmatched(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:

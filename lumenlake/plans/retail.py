@@ -26,7 +26,7 @@ from lumenlake.functions.keys import hash_key
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import ascending_nulls_last, keep_first_per_key
 from lumenlake.operators.filters import require_not_null
-from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, frequent_keys, lookup, rows_within
+from lumenlake.operators.joins import BROADCAST_MAX_ROWS, existence_flag, fits_one_task, frequent_keys, lookup, rows_within
 from lumenlake.sources.raw import RawTables
 
 PRODUCT_COLUMNS = {
@@ -236,7 +236,8 @@ def build_fact_sales(
     facts = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity", *keep)
     facts = lookup(facts, products, "product_id", ["product_key", "price", "category_key"], small["dim_product"])
     facts = lookup(facts, dim_store, "store_id", ["store_key"], small["dim_store"])
-    facts = existence_flag(facts, warranty, "sale_id", "has_claim", frequent_keys(sales, "sale_id"))
+    frequent = [] if fits_one_task(sales) else frequent_keys(sales, "sale_id")
+    facts = existence_flag(facts, warranty, "sale_id", "has_claim", frequent)
     return facts.withColumn(
         "revenue", F.col("quantity").cast("long") * F.col("price").cast("long")
     ).select(*FACT_COLUMNS, *keep)

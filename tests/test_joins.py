@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lumenlake.operators.joins import existence_flag, frequent_keys
+from lumenlake.plans import retail
 
 HOT = "S-hot"  # made up
 
@@ -14,7 +15,7 @@ def test_frequent_keys_are_found_and_spread_over_tasks(spark):
     claims = spark.range(0, 4000, 7).select(F.concat(F.lit("S-"), "id").alias("sale_id"))
     claims = claims.unionByName(spark.createDataFrame([(HOT,)] * 50 + [(None,)], "sale_id string"))
     frequent = frequent_keys(facts, "sale_id")
-    assert [r[0] for r in frequent.collect()] == [HOT]
+    assert frequent == [HOT]
 
     plain = existence_flag(facts, claims, "sale_id", "flag")
     spread = existence_flag(facts, claims, "sale_id", "flag", frequent)
@@ -43,4 +44,13 @@ def test_frequent_keys_are_found_and_spread_over_tasks(spark):
 
 
 def test_no_rows_have_no_frequent_keys(spark):
-    assert frequent_keys(spark.createDataFrame([], "sale_id string"), "sale_id").collect() == []
+    assert frequent_keys(spark.createDataFrame([], "sale_id string"), "sale_id") == []
+
+
+def test_the_fact_is_the_same_with_frequent_sales_spread(spark, small_dir, monkeypatch):
+    plain = retail.fact_sales(spark, small_dir)
+    most_sent = plain.groupBy("sale_id").count().orderBy(F.desc("count")).first()["sale_id"]
+    monkeypatch.setattr(retail, "fits_one_task", lambda _: False)
+    monkeypatch.setattr(retail, "frequent_keys", lambda *_: [most_sent])
+    spread = retail.fact_sales(spark, small_dir)
+    assert plain.exceptAll(spread).isEmpty() and spread.exceptAll(plain).isEmpty()
