@@ -1,7 +1,7 @@
 """Approximate aggregates for questions that would otherwise need exact distinct
 counts or full sorts at scale.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna quantile
+Both use mergeable sketches (theta sketches and Greenwald-Khanna quantile
 summaries) that Spark builds per partition and merges after the shuffle, so a
 store or country holding a large share of the rows is summarised map-side and
 never gathered into one task.
@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlake.operators.joins import bounded_broadcast
 from lumenlake.plans import retail
 from lumenlake.plans.retail import Star
 
-# HyperLogLog++ relative standard deviation. At 1% the 5% bound is a
-# five-sigma event for every group.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly. A true count under
-# 100 cannot be estimated at 200 or more at a 1% error, so every group with a
-# true count under 100 is among them.
-EXACT_BELOW = 200
+# Size of the distinct-count sketch as a power of two: up to 8,192 values are counted
+# exactly, and more with a standard error of 1.1%, so that 5% is more than four times that.
+SKETCH_SIZE = 13
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
@@ -31,33 +26,10 @@ QUANTILES = [0.5, 0.9, 0.99]
 def approx_distinct_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
     """Estimated distinct non-NULL ``value`` per ``group`` (NULL its own group), plus exact rows.
 
-    Small groups get their exact distinct count: they are found from the
-    estimates, and only their rows are re-read and counted exactly, so the
-    exact pass is bounded by the number of small groups, not by the data.
+    Small groups are exact, as a sketch holds all their values.
     """
-    estimates = df.groupBy(group).agg(
-        F.approx_count_distinct(value, DISTINCT_RSD).alias("_estimate"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = estimates.where(F.col("_estimate") < EXACT_BELOW).select(F.col(group).alias("_small_group"))
-    small = bounded_broadcast(small)
-    exact = (
-        df.join(small, df[group].eqNullSafe(small["_small_group"]), "left_semi")
-        .where(F.col(value).isNotNull())
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = estimates.join(exact, estimates[group].eqNullSafe(exact[group]), "left").select(
-        estimates[group].alias(group),
-        F.when(F.col("_estimate") < EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("long")
-        .alias("distinct_sales"),
-        F.col("rows"),
-    )
-    return joined
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_SIZE))
+    return df.groupBy(group).agg(distinct.alias("distinct_sales"), F.count(F.lit(1)).alias("rows"))
 
 
 def approx_quantiles_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
