@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenlake.plans.refresh import FACT_PARTITION, GOLD_TABLES, LOAD_PARTITION, REJECTS_TABLE, SILVER_TABLES
-from lumenlake.sources.lake import Lake
+from lumenlake.sources.lake import NULL_PARTITION, Lake
 from lumenlake.sources.raw import BRONZE_TO_RAW
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -46,7 +46,7 @@ def files_wanted(sizes: list[int], target_bytes: int) -> int | None:
 def _value(folder: str) -> str:
     """The partition value in a folder's name; null and no partition give an empty text."""
     value = unquote(folder.partition("=")[2])
-    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+    return "" if value == NULL_PARTITION else value
 
 
 def compact_table(lake: Lake, layer: str, table: str, target_bytes: int = TARGET_BYTES) -> tuple[int, int]:

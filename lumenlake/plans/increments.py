@@ -53,22 +53,22 @@ STAGED_MONTHS = "_staged_months"
 STORED_COLUMNS = [*FACT_COLUMNS, LOAD_PARTITION]
 
 
-def _months(df: DataFrame) -> set[str | None]:
+def sale_months(df: DataFrame) -> set[str | None]:
     """The sale months in ``df``, null for no date; there are never more than the calendar has."""
     return {row[0] for row in with_fact_partition(df.select("sale_date")).select(FACT_PARTITION).distinct().collect()}
 
 
-def _in_months(months: set[str | None]) -> Column:
+def in_months(months: set[str | None]) -> Column:
     named = F.col(FACT_PARTITION).isin(sorted(month for month in months if month))
-    return F.coalesce(named, F.lit(None in months))
+    return named | F.col(FACT_PARTITION).isNull() if None in months else named
 
 
 def _stored_months(lake: Lake, months: set[str | None]) -> DataFrame:
     """Fact rows of some months, with their load; only the files of those months are read."""
-    return lake.read("gold", "fact_sales").where(_in_months(months)).select(*STORED_COLUMNS)
+    return lake.read("gold", "fact_sales").where(in_months(months)).select(*STORED_COLUMNS)
 
 
-def _replace_months(lake: Lake, months: set[str | None], rows: DataFrame, batch_id: str | None) -> None:
+def replace_months(lake: Lake, months: set[str | None], rows: DataFrame, batch_id: str | None) -> None:
     """Make ``rows`` the fact's whole contents for ``months``, then log the batch, if there is one."""
     staged = with_fact_partition(rows).hint("rebalance", FACT_PARTITION)
     lake.write(staged, "gold", STAGED_MONTHS, [FACT_PARTITION])
@@ -86,7 +86,10 @@ def finish_pending(lake: Lake) -> None:
         return
     staged = with_fact_partition(lake.read("gold", STAGED_MONTHS).select(*STORED_COLUMNS))
     lake.publish(staged, "gold", "fact_sales", [FACT_PARTITION])
-    for month in {row["sale_month"] for row in pending} - _months(staged) - {None}:
+    emptied = {row["sale_month"] for row in pending} - sale_months(staged)
+    if None in emptied and _stored_months(lake, {None}).isEmpty():
+        emptied.remove(None)  # there never was such a partition
+    for month in emptied:
         lake.clear_partition("gold", "fact_sales", FACT_PARTITION, month)
     batch_id = pending[0]["batch_id"]
     if batch_id is not None:
@@ -117,8 +120,8 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
     star = read_gold(lake)
     claimed = new_claims.select("sale_id").distinct()
     of_load = F.col(LOAD_PARTITION) == load
-    months = _months(new_sales) | _months(star.fact_sales.join(claimed, "sale_id", "left_semi"))
-    months |= _months(lake.read("gold", "fact_sales").where(of_load))
+    months = sale_months(new_sales) | sale_months(star.fact_sales.join(claimed, "sale_id", "left_semi"))
+    months |= sale_months(lake.read("gold", "fact_sales").where(of_load))
     if not months:
         months = {None}  # nothing changes, but the batch is still logged
     stored = _stored_months(lake, months).where(~of_load).join(claimed.withColumn("_claimed", F.lit(1)), "sale_id", "left")
@@ -132,7 +135,7 @@ def merge_batch(lake: Lake, batch_id: str, new_sale_records: DataFrame, new_warr
         star.small,
         keep=(LOAD_PARTITION,),
     )
-    _replace_months(lake, months, flagged.unionByName(new_rows), batch_id)
+    replace_months(lake, months, flagged.unionByName(new_rows), batch_id)
 
 
 # -- Backfill ---------------------------------------------------------------------------------
@@ -164,7 +167,7 @@ def backfill_range(lake: Lake, silver: Silver, first: dt.date, last: dt.date) ->
     rebuilt = build_fact_sales(
         sales.where(in_range), *(dim for dim, _ in dims.values()), silver.warranty, keep=(LOAD_PARTITION,)
     )
-    months = _months(read_fact(lake).where(in_range)) | _months(silver.sales.where(in_range))
+    months = sale_months(read_fact(lake).where(in_range)) | sale_months(silver.sales.where(in_range))
     if months:
         outside = _stored_months(lake, months).where(~in_range)
-        _replace_months(lake, months, outside.unionByName(rebuilt), None)
+        replace_months(lake, months, outside.unionByName(rebuilt), None)

@@ -30,6 +30,8 @@ LAYERS = ("bronze", "silver", "gold")
 PARALLEL_WRITES = 4
 # Column of a staged rewrite with the number of the file that a row goes to.
 FILE = "_file"
+# Folder name of the partition whose column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteTableError(RuntimeError):
@@ -66,6 +68,10 @@ class Lake:
         """True when the table exists and its last write or rewrite ended."""
         return self._committed(self.path(layer, table)) and not self._committed(self._staged(layer, table))
 
+    def is_stored(self, layer: str, table: str) -> bool:
+        """True when the table is complete or a stopped rewrite of it can be finished."""
+        return self._committed(self.path(layer, table)) or self._committed(self._staged(layer, table))
+
     def _committed(self, path: str) -> bool:
         return self._fs_exists(f"{path}/{'_delta_log' if self.fmt == 'delta' else '_SUCCESS'}")
 
@@ -122,7 +128,7 @@ class Lake:
     def rewrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, files: Column | None = None) -> None:
         """Replace a table, or the partitions that ``df`` has rows for, with rows made from the table itself.
 
-        ``files`` numbers the file of its partition that a row belongs to, see
+        Without rows the whole table is emptied. ``files`` numbers the file of its partition that a row belongs to, see
         ``finish_rewrite``.
         """
         numbered = df.withColumn(FILE, files if files is not None else F.lit(0))
@@ -134,8 +140,8 @@ class Lake:
         if not self._committed(self._staged(layer, table)):
             return
         staged = self.spark.read.format(self.fmt).load(self._staged(layer, table))
-        by = partition_by or []
-        if not staged.isEmpty():  # it is emptied only once its rows are in place
+        if staged.columns != [FILE]:  # the other columns go once the rows are in place
+            by = [] if staged.isEmpty() else partition_by or []
             writer = staged.repartition(*by, FILE).drop(FILE).write.format(self.fmt).mode("overwrite")
             if by:
                 writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
@@ -151,14 +157,15 @@ class Lake:
             folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
-    def clear_partition(self, layer: str, table: str, column: str, value: str) -> None:
-        """Leave the partition ``column=value`` of a table without rows."""
+    def clear_partition(self, layer: str, table: str, column: str, value: str | None) -> None:
+        """Leave the partition ``column=value`` of a table, or that of null, without rows."""
         none = self.read(layer, table).limit(0)
         if self.fmt == "delta":
-            replaced = none.write.format(self.fmt).mode("overwrite").option("replaceWhere", f"{column} = '{value}'")
-            replaced.save(self.path(layer, table))
+            rows = f"{column} is null" if value is None else f"{column} = '{value}'"
+            none.write.format(self.fmt).mode("overwrite").option("replaceWhere", rows).save(self.path(layer, table))
         else:
-            none.drop(column).write.format(self.fmt).mode("overwrite").save(f"{self.path(layer, table)}/{column}={value}")
+            folder = f"{column}={NULL_PARTITION if value is None else value}"
+            none.drop(column).write.format(self.fmt).mode("overwrite").save(f"{self.path(layer, table)}/{folder}")
 
     def write_all(
         self,
