@@ -91,7 +91,7 @@ def test_merge_goes_on_after_a_stop(spark, small_dir, half_lake, monkeypatch, st
         if step == "load":
             patch.setattr(increments, "add_load", _stop)
         elif step == "stage":
-            patch.setattr(increments, "_replace_months", _stop)
+            patch.setattr(increments, "replace_months", _stop)
         else:
             patch.setattr(Lake, "publish", publish_until_gold)
         with pytest.raises(Stopped):
@@ -106,7 +106,7 @@ def test_merge_goes_on_after_a_stop(spark, small_dir, half_lake, monkeypatch, st
 def test_a_landed_batch_that_the_fact_already_has_is_merged_once(spark, small_dir, half_lake, monkeypatch, between):
     lake, batch = half_lake
     with monkeypatch.context() as patch:
-        patch.setattr(increments, "_replace_months", _stop)
+        patch.setattr(increments, "replace_months", _stop)
         with pytest.raises(Stopped):
             increments.merge_batch(lake, "b3", *batch)
     if between == "gold":
