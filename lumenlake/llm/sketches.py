@@ -199,5 +199,5 @@ def compare_versions(docs: DataFrame, documents_per_stretch: int = 4_000, text:
     )
     together = placed.select("_stretch", F.lit(False).alias("_last"), "_key", "doc_id", "text").union(followers)
     stretches = len(with_id) + len(without_id) + 1 + (True in sizes)
-    ordered = together.repartition(stretches, "_stretch").sortWithinPartitions("_stretch", "_last", "_key", "text")
+    ordered = together.repartitionById(stretches, "_stretch").sortWithinPartitions("_stretch", "_last", "_key", "text")
     return ordered.select("_stretch", "doc_id", "text").mapInArrow(_compare, COMPARED)
