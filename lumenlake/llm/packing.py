@@ -27,8 +27,8 @@ from lumenlake.llm.tables import stored
 # first ones and encodes later ones each time.
 STRETCHES_HELD = 200_000
 
-# Pieces of one length are numbered in this many groups, so that a very common
-# length is spread over tasks.
+# Pieces of one length are numbered in at least this many groups, so that a very
+# common length is spread over tasks.
 RANK_GROUPS = 64
 
 
@@ -181,37 +181,40 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: its place in the packed sequences.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; its other columns are
-    carried along. Every row gets a place, repeated rows included.
+    carried along. Every row gets a place, repeated rows included. The numbers
+    of sequences have gaps, as pieces that fill one alone are numbered where
+    they lie.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(RANK_GROUPS)).cast("int"))
-    sizes = grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_size"))
-    # At most ``capacity`` times RANK_GROUPS rows, whatever the number of pieces.
-    sizes = sizes.collect()
-    counts: dict[int, int] = {}
-    before = []
-    for length, group, size in sorted(sizes):
-        before.append((length, group, counts.get(length, 0)))
-        counts[length] = counts.get(length, 0) + size
-    spark = pieces.sparkSession
-    before = spark.createDataFrame(before, "length long, _group int, _before long")
-    places = spark.createDataFrame(
-        plan_sequences(counts, capacity),
-        "length long, _first long, _end long, _per_sequence long, _sequence long, _offset long",
+    rows = pieces.select("length", F.struct("*").alias("piece"))
+    full = F.col("length") == capacity
+    # More groups for larger inputs, so that each stays small.
+    groups = max(RANK_GROUPS, pieces.rdd.getNumPartitions())
+    grouped = rows.where(~full).withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
+    sizes = stored(grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("size")))
+    # At most one row per length.
+    counts = dict(sizes.groupBy("length").agg(F.sum("size")).collect())
+    plan = plan_sequences(counts, capacity)
+    planned = max((p.sequence + (p.end - p.first) // p.per_sequence for p in plan), default=0)
+    places = pieces.sparkSession.createDataFrame(
+        plan, "length long, first long, end long, per_sequence long, sequence long, first_offset long"
     )
-    within = Window.partitionBy("length", "_group").orderBy(*(c for c in pieces.columns if c != "length"))
+
+    earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("length", "group", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("length", "group").orderBy("piece")
     ranked = (
-        grouped.withColumn("_rank", F.row_number().over(within) - 1)
-        .join(F.broadcast(before), ["length", "_group"])
-        .withColumn("_rank", F.col("_rank") + F.col("_before"))
-    )
-    in_place = (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
-    steps = F.col("_rank") - F.col("_first")
-    placed = ranked.alias("r").join(
-        F.broadcast(places).alias("p"), (F.col("r.length") == F.col("p.length")) & in_place
+        grouped.withColumn("place", F.row_number().over(within) - 1)
+        .join(before, ["length", "group"])
+        .select("length", "piece", (F.col("place") + F.col("before")).alias("rank"))
     )
+    in_place = (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
+    steps = F.col("rank") - F.col("first")
+    placed = ranked.join(F.broadcast(places.withColumnRenamed("length", "of")), (F.col("length") == F.col("of")) & in_place)
     return placed.select(
-        *(F.col(f"r.{c}") for c in pieces.columns),
-        (F.col("_sequence") + F.floor(steps / F.col("_per_sequence"))).alias("sequence_id"),
-        (F.col("_offset") + steps % F.col("_per_sequence") * F.col("r.length")).alias("offset"),
+        "piece.*",
+        (F.col("sequence") + F.floor(steps / F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + steps % F.col("per_sequence") * F.col("length")).alias("offset"),
+    ).union(
+        rows.where(full).select("piece.*", F.lit(planned) + F.monotonically_increasing_id(), F.lit(0).cast("long"))
     )
