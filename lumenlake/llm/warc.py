@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,12 @@ from lumenlake.llm.tables import stored
 # A payload shorter than this is written again rather than referred to.
 LEAST_REVISIT_BYTES = 1_000
 
-# Records per archive file, so that one file fits in a task's memory.
-ARCHIVE_RECORDS = 2_000
+# Records per archive file for payloads below so many bytes, so that one file fits
+# in a task's memory. Larger payloads have a file each.
+ARCHIVE_RECORDS = {1 << 16: 2_000, 1 << 22: 32}
+
+# Captures that one task merges, about: it holds its share of every archive's run.
+MERGED_TOGETHER = 100_000
 
 # What the standard calls a record that refers to an earlier one with the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,7 +59,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     timestamp). Of the records with equal payloads of at least
     LEAST_REVISIT_BYTES, the one with the largest page id holds the payload and
     the others refer to it. A null payload is empty and a null URL is written
-    as an empty one.
+    as an empty one. Small and large pages go to separate archives, which hold
+    the fewer records the larger their pages are.
     """
     body = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -94,8 +100,14 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.col("body")),
     )
-    writer = judged.select(record.alias("value")).write.option("lineSep", RECORD_END)
-    writer.option("maxRecordsPerFile", ARCHIVE_RECORDS).option("compression", "gzip").text(folder)
+    per_file = F.lit(1)
+    for limit, records in sorted(ARCHIVE_RECORDS.items(), reverse=True):
+        per_file = F.when(F.col("size") < limit, records).otherwise(per_file)
+    # As many rows as there are kinds of archives; an empty table still makes the folder.
+    kinds = [row[0] for row in rows.select(per_file).distinct().collect()] or [1]
+    for records in kinds:
+        writer = judged.where(per_file == records).select(record.alias("value")).write.mode("append")
+        writer.options(lineSep=RECORD_END, maxRecordsPerFile=records, compression="gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -104,19 +116,23 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")/" + rest
 
 
-def read_records(data: bytes, archive: str) -> Iterator[tuple]:
+def read_records(data: BinaryIO, archive: str) -> Iterator[tuple]:
     """The captures of one archive, as rows of CAPTURE, in file order.
 
-    A response's length and digest are taken from its payload.
+    A response's length and digest are taken from its payload. One record at a
+    time is held in memory.
     """
     at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
+    while version := data.readline():
+        lines = []
+        while (line := data.readline()) != b"\r\n":
+            if not line:
+                raise EOFError(f"{archive} ends within the record at {at}")
+            lines.append(line)
+        headers = dict(line.decode("utf-8", "replace").removesuffix("\r\n").split(": ", 1) for line in lines)
         length = int(headers["Content-Length"])
-        payload = data[start : start + length]
+        payload = data.read(length)
+        data.read(len(RECORD_END))
         ids = [headers.get(name, "").removeprefix("<urn:page:").rstrip(">") for name in ("WARC-Record-ID", "WARC-Refers-To")]
         page_id, refers_to = (int(value) if value else None for value in ids)
         if headers["WARC-Type"] == "revisit":
@@ -125,7 +141,7 @@ def read_records(data: bytes, archive: str) -> Iterator[tuple]:
             size, digest = length, hashlib.sha1(payload).hexdigest()
         url, date = headers.get("WARC-Target-URI", ""), headers["WARC-Date"]
         yield url_key(url), date, page_id, headers["WARC-Type"], refers_to, size, digest, archive, at
-        at = start + length + len(RECORD_END)
+        at += len(version) + sum(map(len, lines)) + 2 + length + len(RECORD_END)
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -180,7 +196,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             name = os.path.basename(path.as_py())
-            yield _batch(sorted(read_records(gzip.decompress(content.as_py()), name), key=_order))
+            with gzip.open(pa.BufferReader(content.as_buffer())) as records:
+                yield _batch(sorted(read_records(records, name), key=_order))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +221,11 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are those of CAPTURE. Spark deals the index out by ranges of that
     order, so a page with very many captures is spread over tasks, and each
-    task merges its share of the archives' runs.
+    task merges its share of the archives' runs: about MERGED_TOGETHER captures
+    at most.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
     index = stored(files.select("path", "content").mapInArrow(_index, CAPTURE))
-    ranged = index.repartitionByRange("url_key", "captured_at", "page_id", "archive", "position")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), index.count() // MERGED_TOGETHER)
+    ranged = index.repartitionByRange(ranges, "url_key", "captured_at", "page_id", "archive", "position")
     return ranged.mapInArrow(_merge, CAPTURE)
