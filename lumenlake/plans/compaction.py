@@ -65,7 +65,7 @@ def compact_table(lake: Lake, layer: str, table: str, target_bytes: int = TARGET
             numbers = F.create_map(*(F.lit(x) for folder, n in wanted.items() for x in (_value(folder), n)))
             value = F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")
             files = F.try_element_at(numbers, value)
-            lake.rewrite(rows.where(files.isNotNull()), layer, table, by, F.pmod(F.monotonically_increasing_id(), files))
+            lake.rewrite(rows.where(files.isNotNull()), layer, table, by, files)
         earlier, sizes = sizes, lake.file_sizes(layer, table)
         if sum(map(len, sizes.values())) >= sum(map(len, earlier.values())):
             break  # merging more would not lower the number of files

@@ -19,17 +19,22 @@ as incomplete, and whoever writes to it next first finishes what was stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 # Independent tables of one stage are written by this many concurrent Spark jobs.
 PARALLEL_WRITES = 4
-# Column of a staged rewrite with the number of the file that a row goes to.
+# Column of a staged rewrite with the number of files that the row's partition gets; 0 keeps them as staged.
 FILE = "_file"
+# How many partitions a task writes side by side. Only a task with more of them sorts its rows first.
+OPEN_PARTITIONS = 100
 # Folder name of the partition whose column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -94,6 +99,23 @@ class Lake:
 
     # -- read and write -----------------------------------------------------
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        writer = df.write.format(self.fmt).mode("overwrite")
+        return writer.option("compression", "zstd") if self.fmt == "parquet" else writer
+
+    @contextmanager
+    def _open_partitions(self) -> Iterator[None]:
+        """Let tasks write partitions side by side: sorting a task's rows by partition may spill all of them."""
+        name, conf = "spark.sql.maxConcurrentOutputFileWriters", self.spark.conf
+        if int(conf.get(name, "0")):
+            yield
+            return
+        conf.set(name, str(OPEN_PARTITIONS))
+        try:
+            yield
+        finally:
+            conf.unset(name)
+
     def read(self, layer: str, table: str) -> DataFrame:
         if not self.is_complete(layer, table):
             raise IncompleteTableError(f"{self.path(layer, table)} is missing or incomplete")
@@ -106,10 +128,12 @@ class Lake:
         self._forget_rewrite(layer, table)
         observation = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.format(self.fmt).mode("overwrite")
+        writer = self._writer(counted)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
+            with self._open_partitions():
+                writer.partitionBy(*partition_by).save(self.path(layer, table))
+        else:
+            writer.save(self.path(layer, table))
         rows = int(observation.get["rows"])
         if partition_by and not rows and self.fmt == "parquet":
             # Without rows there is no partition and so no file; an unpartitioned
@@ -122,32 +146,47 @@ class Lake:
         self.finish_rewrite(layer, table, partition_by)
         if not self.is_complete(layer, table):
             self.write(self.spark.createDataFrame([], df.schema), layer, table, partition_by)
-        writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).save(self.path(layer, table))
+        writer = self._writer(df).option("partitionOverwriteMode", "dynamic")
+        with self._open_partitions():
+            writer.partitionBy(*partition_by).save(self.path(layer, table))
 
     def rewrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, files: Column | None = None) -> None:
         """Replace a table, or the partitions that ``df`` has rows for, with rows made from the table itself.
 
-        Without rows the whole table is emptied. ``files`` numbers the file of its partition that a row belongs to, see
-        ``finish_rewrite``.
+        Without rows the whole table is emptied. ``files`` is the number of files that a row's partition is merged into,
+        one or more and the same for all its rows; without it, files stay as the tasks write them.
         """
-        numbered = df.withColumn(FILE, files if files is not None else F.lit(0))
-        numbered.write.format(self.fmt).mode("overwrite").save(self._staged(layer, table))
+        writer = self._writer(df.withColumn(FILE, files.cast("int") if files is not None else F.lit(0)))
+        if partition_by and not df.isEmpty():
+            writer = writer.partitionBy(*partition_by)
+        with self._open_partitions():
+            writer.save(self._staged(layer, table))
         self.finish_rewrite(layer, table, partition_by)
 
     def finish_rewrite(self, layer: str, table: str, partition_by: list[str] | None = None) -> None:
-        """Put staged rows in their place, if a rewrite has staged any; rows with the same file number stay together."""
+        """Put staged rows in their place, if a rewrite has staged any. No row is shuffled: files are copied or merged."""
         if not self._committed(self._staged(layer, table)):
             return
         staged = self.spark.read.format(self.fmt).load(self._staged(layer, table))
         if staged.columns != [FILE]:  # the other columns go once the rows are in place
             by = [] if staged.isEmpty() else partition_by or []
-            writer = staged.repartition(*by, FILE).drop(FILE).write.format(self.fmt).mode("overwrite")
+            writer = self._writer(self._merged(staged, by).drop(FILE))
             if by:
                 writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-            writer.save(self.path(layer, table))
+            with self._open_partitions():
+                writer.save(self.path(layer, table))
         self._forget_rewrite(layer, table)
 
+    def _merged(self, staged: DataFrame, by: list[str]) -> DataFrame:
+        """Staged rows, those of each partition (a load or month, so there are few) in as many tasks as it gets files."""
+        parts = []
+        for *values, files in staged.select(*by, FILE).distinct().collect():
+            if not files:
+                return staged
+            own = [F.col(column).eqNullSafe(F.lit(value)) for column, value in zip(by, values, strict=True)]
+            parts.append(staged.where(reduce(Column.__and__, own, F.col(FILE) == files)).coalesce(files))
+        return reduce(DataFrame.union, parts) if parts else staged
+
     def _forget_rewrite(self, layer: str, table: str) -> None:
         """Empty the staging folder of a rewrite, then remove what is left of it."""
         path = self._staged(layer, table)
@@ -181,6 +220,6 @@ class Lake:
         partition_by = partition_by or {}
         if len(tables) <= 1:
             return {key: self.write(df, *key, partition_by.get(key)) for key, df in tables.items()}
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tables))) as pool:
+        with self._open_partitions(), ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tables))) as pool:
             futures = {key: pool.submit(self.write, df, *key, partition_by.get(key)) for key, df in tables.items()}
             return {key: future.result() for key, future in futures.items()}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenlake.plans import compaction, increments, refresh
-from lumenlake.sources.lake import IncompleteTableError, Lake
+from lumenlake.sources.lake import FILE, IncompleteTableError, Lake
 from lumenlake.sources.raw import RawTables
 
 
@@ -116,3 +116,13 @@ def test_a_merge_after_a_stopped_compaction_loses_nothing(spark, small_dir, work
     batch = raw.sale_records().where("Quantity > 0 and Sale_ID is not null").limit(5)
     increments.merge_batch(lake, "b", batch, raw.warranty_claims().limit(0))
     assert refresh.read_silver(lake).sales.count() == 2 * sales + 5
+
+
+def test_merging_files_shuffles_no_row(spark, scattered):
+    lake, expected = scattered
+    for (layer, table), by in {("bronze", "stores"): [], ("gold", "fact_sales"): [refresh.FACT_PARTITION]}.items():
+        staged = lake.read(layer, table).withColumn(FILE, F.lit(2))
+        merged = lake._merged(staged, by)
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.rdd.getNumPartitions() == 2 * (3 if by else 1)
+        _same_rows(merged.drop(FILE), lake.read(layer, table))
