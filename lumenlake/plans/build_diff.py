@@ -1,15 +1,18 @@
 """Comparing two builds of the lake row by row, before one replaces the other.
 
-Each table's rows are counted once per build and content, so equal rows cancel
-out map-side, repeats included, and no join is needed. What remains is written
-for review and counted from there.
+Two builds mostly agree. So the rows of large tables are first summed up by
+product and month: a group with the same sums in both builds has the same rows,
+and only the rows of other groups are moved and compared. They are counted once
+per build and content, so equal rows cancel out, repeats included, and no join
+is needed. What remains is written for review and counted from there.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenlake.operators.joins import lookup
@@ -22,6 +25,9 @@ DIFF_SCHEMA = (
 )
 # Columns of the written differences: how many more copies of a row the new and the old build have.
 ADDED, REMOVED = "_added", "_removed"
+# Columns that tell the groups of a large table: dates by their month, and ids. Groups are numbered up to GROUPS.
+GROUP_DATES, GROUP_IDS = ("loaded_at", "sale_date"), ("product_id",)
+GROUPS = 1 << 19
 GOLD_IDS = {"dim_category": "category_id", "dim_product": "product_id", "dim_store": "store_id", "fact_sales": "sale_id"}
 
 
@@ -44,6 +50,31 @@ def comparable_tables(lake: Lake) -> dict[tuple[str, str], tuple[DataFrame, str]
     return tables
 
 
+def _row_digests(columns: list[Column]) -> list[Column]:
+    """Four 32-bit numbers, 128 bits in all, that depend on every value of a row and on which ones are null."""
+    nulls = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
+    hashes = [F.xxhash64(F.lit(seed), nulls, *columns) for seed in (1, 2)]
+    return [half for h in hashes for half in (F.shiftright(h, 32), F.shiftright(F.shiftleft(h, 32), 32))]
+
+
+def in_differing_groups(sides: DataFrame) -> DataFrame:
+    """The rows of both builds, told apart by the sign in ADDED, without groups that have the same rows in both.
+
+    All copies of a row are in one group, so leaving out equal groups changes no
+    difference. Sums are made map-side; the differing groups are at most GROUPS numbers.
+    """
+    found = {c.lower(): F.col(f"`{c}`") for c in sides.columns if c != ADDED}
+    dates = [F.trunc(found[c], "month") for c in GROUP_DATES if c in found and dict(sides.dtypes)[sides.select(found[c]).columns[0]] != "string"]
+    if not dates:
+        return sides
+    group = F.pmod(F.xxhash64(*dates, *(found[c] for c in GROUP_IDS if c in found)), F.lit(GROUPS)).cast("int")
+    grouped = sides.withColumn("_group", group)
+    sums = [F.sum(F.col(ADDED) * digest).alias(f"_sum{i}") for i, digest in enumerate(_row_digests(list(found.values())))]
+    totals = grouped.groupBy("_group").agg(F.sum(ADDED).alias("_rows"), *sums)
+    differing = totals.where(reduce(Column.__or__, (F.col(c) != 0 for c in totals.columns[1:]))).select("_group")
+    return grouped.join(F.broadcast(differing), "_group", "left_semi").drop("_group")
+
+
 def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that one side has more copies of, with the surplus in ADDED or REMOVED.
 
@@ -51,7 +82,7 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     sides = old.withColumn(ADDED, F.lit(-1)).unionByName(new.withColumn(ADDED, F.lit(1)), allowMissingColumns=True)
     columns = [F.col(f"`{c}`") for c in sides.columns if c != ADDED]
-    surplus = sides.groupBy(*columns).agg(F.sum(ADDED).alias(ADDED)).where(F.col(ADDED) != 0)
+    surplus = in_differing_groups(sides).groupBy(*columns).agg(F.sum(ADDED).alias(ADDED)).where(F.col(ADDED) != 0)
     return surplus.withColumn(REMOVED, F.greatest(-F.col(ADDED), F.lit(0))).withColumn(ADDED, F.greatest(ADDED, F.lit(0)))
 
 

@@ -1,6 +1,9 @@
 """Comparing builds: surplus copies per table, changed ids, and rows kept for review."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from lumenlake.plans import build_diff, refresh
 from lumenlake.sources.lake import Lake
@@ -41,3 +44,16 @@ def test_a_lake_compared_with_itself_and_with_a_changed_product(spark, small_dir
     assert found["fact_sales"].added_rows == found["fact_sales"].removed_rows == sold["count"]
     kept = review.read("gold", "fact_sales").collect()
     assert {r.product_id for r in kept} == {product} and sum(r[build_diff.ADDED] for r in kept) == sold["count"]
+
+
+def test_only_groups_that_differ_are_compared(spark):
+    schema = "sale_id string, sale_date date, product_id string, store_id string"
+    day = dt.date(2024, 5, 1)
+    same = [(f"s{i}", day, "P1", None) for i in range(50)] * 2
+    old = spark.createDataFrame([*same, ("a", day, "P2", None), ("b", day, "P2", "x"), ("c", None, None, None)], schema)
+    new = spark.createDataFrame([*same, ("a", day, "P2", None), ("b", day, "P2", None), ("c", None, None, None)], schema)
+    sides = old.withColumn(build_diff.ADDED, F.lit(-1)).union(new.withColumn(build_diff.ADDED, F.lit(1)))
+    assert sorted(r.sale_id for r in build_diff.in_differing_groups(sides).collect()) == ["a", "a", "b", "b"]
+    assert {tuple(r)[:4] for r in build_diff.row_differences(old, new).collect()} == {("b", day, "P2", "x"), ("b", day, "P2", None)}
+    twice = new.union(new.where("sale_id = 's7'"))
+    assert [tuple(r) for r in build_diff.row_differences(new, twice).collect()] == [("s7", day, "P1", None, 2, 0)]
