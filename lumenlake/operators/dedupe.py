@@ -57,14 +57,18 @@ def conflicting_versions(
     of distinct contents of the key. Keys repeated only as identical copies
     are left out.
     """
+    # Most keys occur once. Leaving them out first moves their ids only, not their rows twice.
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     contents = (
-        df.where(F.col(key).isNotNull())
+        df.join(repeated, key, "left_semi")
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(copies))
     )
     # Versions per key by a partially aggregated count rather than a window, so
-    # a key with very many versions is counted map-side, not in one task. Counting
-    # the copies column keeps both uses of the contents alike, so that Spark
-    # computes and shuffles them once.
-    per_key = contents.groupBy(key).agg(F.count(copies).alias(versions)).where(F.col(versions) > 1)
-    return contents.join(per_key, key).select(*df.columns, copies, versions)
+    # a key with very many versions is counted map-side, not in one task. A key has
+    # several versions if no single one holds all its copies; asking that way needs
+    # the copies on both sides of the join, so that Spark computes the contents once.
+    per_key = contents.groupBy(key).agg(
+        F.count(F.lit(1)).alias(versions), F.sum(copies).alias("_all"), F.max(copies).alias("_most")
+    )
+    return contents.join(per_key.where("_all > _most"), key).select(*df.columns, copies, versions)

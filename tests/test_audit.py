@@ -2,6 +2,7 @@
 
 import pytest
 
+from lumenlake.operators.dedupe import conflicting_versions
 from lumenlake.plans import audit
 from tests.oracle import assert_same
 
@@ -42,3 +43,10 @@ def test_rejects_plus_kept_give_raw_count(spark, sf_dir):
     rejects = audit.silver_rejects(spark, sf_dir)
     assert rejects.where("source = 'sales'").count() + retail.silver_sales(spark, sf_dir).count() == raw.sale_records().count()
     assert rejects.where("source = 'warranty'").count() + retail.silver_warranty(spark, sf_dir).count() == raw.warranty_claims().count()
+
+
+def test_versions_move_only_rows_of_repeated_ids(spark):
+    rows = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 1), ("c", 1), (None, 1), (None, 2), ("d", None), ("d", 0)]
+    found = conflicting_versions(spark.createDataFrame(rows, "id string, value int"), "id")
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 2, 2), ("a", 2, 1, 2), ("d", None, 1, 2), ("d", 0, 1, 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
