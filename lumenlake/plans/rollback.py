@@ -101,8 +101,8 @@ def _remove_from_table(lake: Lake, layer: str, table: str, day: dt.date) -> None
         if emptied == loads:
             kept = None
     if kept is not None:
-        # Rows stay with their neighbours, so that files keep narrow ranges of arrival times.
-        lake.rewrite(kept, layer, table, [column] if column else None, F.spark_partition_id())
+        # Files are copied without a shuffle, so that they keep narrow ranges of arrival times.
+        lake.rewrite(kept, layer, table, [column] if column else None)
     for load in emptied:
         lake.clear_partition(layer, table, column, load)
 
