@@ -86,9 +86,23 @@ def frequent_keys(facts: DataFrame, key: str) -> list:
     return [found["item"] for found in top if found["item"] is not None and found["count"] > rows * FREQUENT_SHARE]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, made without a job; for stored tables it is near their files' size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``df``, made without a job, lets a single task process it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= ONE_TASK_BYTES
+    """Whether a single task can process ``df``, by its estimated size."""
+    return estimated_bytes(df) <= ONE_TASK_BYTES
+
+
+def with_match(rows: DataFrame, fewer: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``fewer``.
+
+    Tasks hold only the distinct keys of ``fewer``; ``rows`` stream past them
+    and are neither sorted nor held, so ``fewer`` should be the smaller side.
+    """
+    return rows.join(fewer.select(key).hint("shuffle_hash"), key, "left_semi")
 
 
 def existence_flag(

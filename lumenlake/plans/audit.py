@@ -17,7 +17,7 @@ from lumenlake.functions.dates import coerce_to_date, days_between, parse_day_fi
 from lumenlake.functions.text import joined_row_text
 from lumenlake.operators.columns import lowercase_columns, rename_columns
 from lumenlake.operators.dedupe import conflicting_versions, repeated_rows
-from lumenlake.operators.joins import bounded_broadcast, unmatched
+from lumenlake.operators.joins import bounded_broadcast, unmatched, with_match
 from lumenlake.plans import retail
 from lumenlake.plans.retail import (
     PRODUCT_COLUMNS,
@@ -251,12 +251,12 @@ def claims_per_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
 def orphan_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleaned claims whose sale id matches no cleaned sale.
 
-    Both sides grow with the data, so this is a shuffled anti join; the sales
-    side is reduced to its distinct ids before the exchange.
+    Both sides grow with the data, so this is a shuffled anti join. There are far
+    more sales than claims, so the sale ids are first reduced to those with a claim.
     """
     claims = retail.silver_warranty(spark, raw_dir)
-    sale_ids = retail.silver_sales(spark, raw_dir).select("sale_id").distinct()
-    return claims.join(sale_ids, "sale_id", "left_anti").select(
+    claimed = with_match(retail.silver_sales(spark, raw_dir).select("sale_id"), claims, "sale_id").distinct()
+    return claims.join(claimed.hint("shuffle_hash"), "sale_id", "left_anti").select(
         "claim_id", "claim_date", "sale_id", "repair_status", "loaded_at"
     )
 

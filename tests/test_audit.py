@@ -50,3 +50,8 @@ def test_versions_move_only_rows_of_repeated_ids(spark):
     found = conflicting_versions(spark.createDataFrame(rows, "id string, value int"), "id")
     assert {tuple(r) for r in found.collect()} == {("a", 1, 2, 2), ("a", 2, 1, 2), ("d", None, 1, 2), ("d", 0, 1, 2)}
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_orphans_reduce_sales_to_claimed_ones_before_grouping(spark, small_dir):
+    plan = audit.orphan_claims(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate") < plan.index("LeftSemi")
