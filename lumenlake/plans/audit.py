@@ -280,8 +280,8 @@ def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:
     """Days from sale to claim per repair status (exact text, NULL its own group).
 
     A sale id that arrived with several dates counts from its earliest one;
-    sales are reduced to that one row per id before the join, so repeated
-    sale rows never multiply claims. Only claims with both dates count.
+    claimed sales are reduced to that one row per id before the join, so
+    repeated sale rows never multiply claims. Only claims with both dates count.
     """
     days = _claim_days(claims, sales)
     return days.groupBy("repair_status").agg(
@@ -294,13 +294,11 @@ def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _claim_days(claims: DataFrame, sales: DataFrame) -> DataFrame:
     """``(repair_status, days)`` per dated claim, counted from its sale's earliest date."""
-    first_sale = (
-        sales.where(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
-    )
-    return (
-        claims.where(F.col("claim_date").isNotNull())
-        .join(first_sale, "sale_id")
-        .select("repair_status", F.datediff("claim_date", "sale_date").alias("days"))
+    claims = claims.where(F.col("claim_date").isNotNull())
+    claimed = with_match(sales.where(F.col("sale_date").isNotNull()).select("sale_id", "sale_date"), claims, "sale_id")
+    first_sale = claimed.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
+    return claims.join(first_sale.hint("shuffle_hash"), "sale_id").select(
+        "repair_status", F.datediff("claim_date", "sale_date").alias("days")
     )
 
 
