@@ -66,3 +66,8 @@ def test_turnaround_counts_repeated_sales_once_from_their_earliest_date(spark):
     claims = spark.sql("select * from values ('s', date'2024-01-09', 'Done'), ('s', null, 'Done'), ('x', date'2024-01-09', 'Done') t(sale_id, claim_date, repair_status)")
     sales = spark.sql("select * from values ('s', date'2024-01-05'), ('s', date'2024-01-02'), ('s', null), ('y', date'2024-01-01') t(sale_id, sale_date)")
     assert [tuple(row) for row in audit.claim_turnaround(claims, sales).collect()] == [("Done", 1, 7.0, 7, 7)]
+
+
+def test_turnaround_by_status_groups_only_sales_with_a_claim(spark, small_dir):
+    plan = audit.claim_turnaround_by_status(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
