@@ -1,19 +1,24 @@
 """Deduplication and repeat detection.
 
-All three operators aggregate before they shuffle: ``keep_first_per_key`` uses
-a ranking that Spark limits per partition before the exchange
-(``WindowGroupLimit``), and the repeat finders are hash aggregations with a
-map-side partial step, so a key holding a large share of the rows never sends
-more than one row per map partition through the shuffle.
+``keep_first_per_key`` uses a ranking that Spark limits per partition before the
+exchange (``WindowGroupLimit``), and ``conflicting_versions`` counts map-side, so
+a key holding a large share of the rows never sends more than one row per map
+partition through the shuffle. ``repeated_rows`` shuffles whole rows once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenlake.operators.joins import estimated_bytes, with_match
+
+# Stored size of the rows that one task counts.
+PART_BYTES = 8 * 1024 * 1024
+
 
 def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
@@ -39,10 +44,14 @@ def keep_first_per_key(
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Each row content that occurs more than once, with its number of copies.
 
-    Rows compare on every column, NULL equal to NULL (grouping semantics).
+    Rows compare on every column, NULL equal to NULL (grouping semantics). Most
+    rows occur once, so counting them before they are shuffled would only make
+    each task hold all that it reads. They are dealt over more tasks the more there are.
     """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(estimated_bytes(df) / PART_BYTES))
     return (
-        df.groupBy(*df.columns)
+        df.repartition(parts, *df.columns)
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
     )
@@ -60,7 +69,7 @@ def conflicting_versions(
     # Most keys occur once. Leaving them out first moves their ids only, not their rows twice.
     repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     contents = (
-        df.join(repeated, key, "left_semi")
+        with_match(df, repeated, key)
         .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(copies))
     )

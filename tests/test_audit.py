@@ -1,7 +1,10 @@
 """Audit queries against reference SQL."""
 
+import re
+
 import pytest
 
+from lumenlake.operators import dedupe
 from lumenlake.operators.dedupe import conflicting_versions
 from lumenlake.plans import audit
 from tests.oracle import assert_same
@@ -71,3 +74,13 @@ def test_turnaround_counts_repeated_sales_once_from_their_earliest_date(spark):
 def test_turnaround_by_status_groups_only_sales_with_a_claim(spark, small_dir):
     plan = audit.claim_turnaround_by_status(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_repeated_rows_are_counted_in_more_parts_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "PART_BYTES", 1_000)
+    rows = spark.range(1_000).selectExpr("nullif(id % 999, 5) as a", "'x' as b")
+    found = dedupe.repeated_rows(rows)
+    assert [tuple(row) for row in found.collect()] == [(0, "x", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    parts = int(re.search(r"RepartitionByExpression .*, (\d+)", plan)[1])
+    assert parts > 8
