@@ -143,7 +143,7 @@ _SURVIVAL_CTES = f"""{LATEST_SALES_CTE}, as_of AS (
 )"""
 
 CLAIM_SURVIVAL_BY_PRODUCT_SQL = with_silver(
-    """SELECT a.product_id, a.day, a.at_risk, a.first_claims, product(1 - b.first_claims / b.at_risk) AS unclaimed_share
+    """SELECT a.product_id, a.day, a.at_risk, a.first_claims, product(1 - b.first_claims / b.at_risk ORDER BY b.day) AS unclaimed_share
 FROM counted a JOIN counted b ON b.product_id = a.product_id AND b.day <= a.day
 GROUP BY a.product_id, a.day, a.at_risk, a.first_claims""",
     _SURVIVAL_CTES,
