@@ -1,50 +1,38 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Merging is done by Spark's higher-order functions: each distinct word of a
-task is an array of byte tokens, and a fold merges its lowest-ranked adjacent
-pair again and again, looking ranks up in a literal table. Texts are then put
+A word starts as its single bytes, and the adjacent pair of lowest rank is
+merged again and again until no pair is in the vocabulary. Texts are put
 together from their encoded words, and decoding joins the byte pieces of the
 ids.
 
-``encode`` needs no shuffle. A task first sends the words that it has not met
-yet, then the texts that use them; Spark merges the words between the two
-Python steps, which see the rows of a partition in the same order.
+Every text is encoded where it lies, in one step without a shuffle. A worker
+remembers a bounded number of words, so it merges a common word only once.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenlake.llm.tables import unused_name
-
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Folding takes time with the square of a word's bytes. Longer words, which are
-# long runs without any break, go to the tokenizer library instead.
-LONGEST_FOLDED = 256
-
-# Texts whose new words are sent together, and words per row: both bound what a task holds at once.
+# Texts that are encoded before their ids are passed on.
 TEXTS_TOGETHER = 1_000
-WORDS_TOGETHER = 5_000
 
-# A task forgets the words that it has sent when it holds this many, and sends
-# them again if they return, so its memory stays bounded.
+# A worker forgets its encoded words when it holds this many, and never keeps
+# longer ones than this many characters, so its memory stays bounded.
 WORDS_HELD = 200_000
-
-# Cells hold left id, merged id and room for a position, from the upper bits down.
-POSITION_BITS = 20
-LEFT_SHIFT = 36
+LONGEST_HELD = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,73 +41,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The two parts that ``token`` was merged from: what lower ranks alone make of it."""
-    parts = [token[i : i + 1] for i in range(len(token))]
-    while len(parts) > 2:
-        pair_ranks = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
-        at = pair_ranks.index(min(pair_ranks))
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
-
+def merged_ids(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word: its leftmost pair of lowest rank is merged until none is left.
 
-@lru_cache(maxsize=4)
-def _merge_table(path: str) -> tuple[list[int], list[int], list[int]]:
-    """Ids of the single bytes, and the merges as a compressed (left id, right id) table.
-
-    Row ``left`` starts at ``offsets[left]``; its cell ``right`` holds
-    the left id and the merged id. Rows share the cells that others leave free, so
-    a cell of another row shows by its upper bits.
+    Pairs wait in a heap, so the time grows little faster than the length of the word.
     """
-    ranks = read_ranks(path)
-    rows: dict[int, list[tuple[int, int]]] = {}
-    for token, rank in ranks.items():
-        if len(token) > 1:
-            left, right = _halves(token, ranks)
-            rows.setdefault(ranks[left], []).append((ranks[right], rank))
-    size = max(ranks.values()) + 1
-    starts = 3 * size  # more than the rows ever need
-    offsets = np.zeros(size, np.int64)
-    cells = np.full(starts + size, -1, np.int64)
-    free = np.ones(starts + size, bool)
-    for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
-        rights = np.array([right for right, _ in row])
-        fits = np.logical_and.reduce([free[right : right + starts] for right in rights])
-        start = int(fits.argmax())
-        free[start + rights] = False
-        offsets[left] = start
-        cells[start + rights] = [left << LEFT_SHIFT | merged << POSITION_BITS for _, merged in row]
-    used = int(offsets.max()) + size
-    cells[cells < 0] = (size + 1) << LEFT_SHIFT  # no left id has these upper bits
-    return [ranks[bytes([b])] for b in range(256)], offsets.tolist(), cells[:used].tolist()
-
-
-def _literal(values: list[int], kind: str) -> Column:
-    """A literal array; parsed from one string, since a column per element would swamp the planner."""
-    return F.from_json(F.lit(str(values)), f"array<{kind}>")
-
-
-def merged_ids(byte_values: Column, path: str) -> Column:
-    """The token ids of one word, given as an array of its byte values."""
-    byte_ids, offsets, cells = _merge_table(path)
-    byte_ids, offsets, cells = _literal(byte_ids, "int"), _literal(offsets, "int"), _literal(cells, "bigint")
-
-    def step(ids: Column, _: Column) -> Column:
-        def ranked(left: Column, i: Column) -> Column:
-            """Merged id, then position: the least is the leftmost pair of lowest rank."""
-            cell = F.get(cells, F.get(offsets, left) + F.get(ids, i + 1))
-            return cell.bitwiseXOR(F.shiftleft(left.cast("bigint"), LEFT_SHIFT)).bitwiseOR(i)
-
-        def merge(best: Column) -> Column:
-            at = best.bitwiseAND((1 << POSITION_BITS) - 1).cast("int")
-            merged = F.array(F.shiftright(best, POSITION_BITS).cast("int"))
-            rest = F.slice(ids, at + 3, F.lit(LONGEST_FOLDED))
-            return F.when(best < 1 << LEFT_SHIFT, F.concat(F.slice(ids, F.lit(1), at), merged, rest)).otherwise(ids)
-
-        return F.get(F.transform(F.array(F.array_min(F.transform(ids, ranked))), merge), F.lit(0))
-
-    start = F.transform(byte_values, lambda b: F.get(byte_ids, b))
-    return F.aggregate(F.slice(byte_values, 2, LONGEST_FOLDED), start, step)
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    ends = [*range(1, size + 1), 0]  # where the part that starts at a place ends; 0 once it is merged into another
+    before = [*range(-1, size)]  # where the part before it starts
+    pairs = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or ends[middle] != end:
+            continue  # one of the two parts has changed since
+        ends[start], ends[middle], before[end] = end, 0, start
+        for left, right in ((before[start], end), (start, ends[end])):
+            if left >= 0 and right and (rank := ranks.get(word[left:right])) is not None:
+                heappush(pairs, (rank, left, right))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
 # A space that is not the start of a word: two in a row, before a line break, or at the end.
@@ -127,113 +70,59 @@ LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
-def _cut(text: str) -> tuple[list[str], list[str]]:
-    """``text`` as its first words and the stretches that follow one space each.
+class _Memory(dict):
+    """Token ids of strings, as little-endian bytes; ``encode`` makes those that it does not hold."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.encode(key)
+        if len(key) <= LONGEST_HELD:
+            if len(self) >= WORDS_HELD:
+                self.clear()
+            self[key] = ids
+        return ids
+
+
+class _Encoder:
+    """Encodes texts, and remembers their words and the stretches that follow one space each.
 
     A word never reaches over the start of such a stretch, so each distinct
     stretch needs splitting only once.
     """
-    if LOOSE_SPACE.search(text):
-        return _SPLIT.findall(text), []
-    head, *stretches = text.split(" ")
-    return _SPLIT.findall(head), stretches
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.words = _Memory(self._word)
+        self.stretches = _Memory(self._stretch)
 
-def _send_words(batches: Iterator[pa.RecordBatch], text: str, words: str) -> Iterator[pa.RecordBatch]:
-    """Before the texts of each batch, a row with the words that they use for the first time.
+    def _word(self, word: str) -> bytes:
+        return np.array(merged_ids(word.encode(), self.ranks), "<u4").tobytes()
 
-    An empty word tells the receiver to forget the earlier ones.
-    """
-    known_words: set[str] = set()
-    for batch in (b.slice(i, TEXTS_TOGETHER) for b in batches for i in range(0, b.num_rows, TEXTS_TOGETHER)):
-        fresh_words: set[str] = set()
-        stretches: set[str] = set()
-        for value in batch.column(text):
-            if value.as_py():
-                first, rest = _cut(value.as_py())
-                fresh_words.update(first)
-                stretches.update(rest)
-        forget = len(known_words) > WORDS_HELD
-        if forget:
-            known_words = set()
-        for stretch in stretches:
-            fresh_words.update(_SPLIT.findall(" " + stretch))
-        del stretches
-        fresh_words -= known_words
-        known_words |= fresh_words
-        encoded = [b""] * forget + [w for w in map(str.encode, fresh_words) if len(w) <= LONGEST_FOLDED]
-        ends = np.cumsum([0, *map(len, encoded)])
-        values = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-        starts = [*range(0, len(encoded), WORDS_TOGETHER), len(encoded)]
-        rows = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), lists)
-        schema = pa.schema([*batch.schema, pa.field(words, rows.type)])
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(rows), f.type) for f in batch.schema), rows], schema=schema)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(batch.num_rows, rows.type)], schema=schema)
-
-
-def _lists_as_bytes(lists: pa.ListArray, kind: str) -> list[bytes]:
-    """Each list of numbers as bytes of the given number type."""
-    width = np.dtype(kind).itemsize
-    ends = lists.offsets.to_numpy()
-    data = lists.values.to_numpy()[ends[0] : ends[-1]].astype(kind).tobytes()
-    ends = ((ends - ends[0]) * width).tolist()
-    return [data[a:b] for a, b in zip(ends, ends[1:])]
-
-
-class _Stretches(dict):
-    """Encoded stretches; a missing one is put together from its words."""
-
-    def __init__(self, word_ids: Callable[[str], bytes]):
-        self.word_ids = word_ids
-
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) > WORDS_HELD:
-            self.clear()
-        ids = self[stretch] = b"".join(map(self.word_ids, _SPLIT.findall(" " + stretch)))
-        return ids
+    def _stretch(self, stretch: str) -> bytes:
+        return self._whole(" " + stretch)
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, _SPLIT.findall(text)))
 
+    def ids(self, text: str) -> bytes:
+        if LOOSE_SPACE.search(text):
+            return self._whole(text)
+        first, *stretches = text.split(" ")
+        return b"".join([self._whole(first), *map(self.stretches.__getitem__, stretches)])
 
-def _put_together(
-    batches: Iterator[pa.RecordBatch],
-    text: str,
-    words: str,
-    merged: str,
-    keep: list[str],
-    ranks: dict[bytes, int],
-    decoded: str | None,
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast[_Encoder], text: str, keep: list[str], decoded: str | None
 ) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, bytes] = {}
-    library: list[tiktoken.Encoding] = []
-
-    def word_ids(word: str) -> bytes:
-        data = word.encode()
-        if len(data) <= LONGEST_FOLDED:
-            return known[data]
-        if not library:
-            library.append(tiktoken.Encoding("long", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        return np.array(library[0].encode_ordinary(word), "<u4").tobytes()
-
-    stretches = _Stretches(word_ids)
-    pieces = {rank: token for token, rank in ranks.items()} if decoded else {}
-    for batch in batches:
-        column, ids = batch.column(words), []
-        is_text = column.is_null().to_numpy(zero_copy_only=False)
-        for row, value in enumerate(batch.column(text)):
-            if is_text[row]:
-                first, rest = _cut(value.as_py() or "")
-                ids.append(b"".join([*map(word_ids, first), *map(stretches.__getitem__, rest)]))
-            else:
-                received = _lists_as_bytes(column[row].values, "u1")
-                if received[:1] == [b""]:
-                    known.clear()
-                    stretches.clear()
-                known.update(zip(received, _lists_as_bytes(batch.column(merged)[row].values, "<u4")))
-        kept = batch.select(keep).filter(pa.array(is_text))
+    pieces = {rank: token for token, rank in encoder.value.ranks.items()} if decoded else {}
+    for batch in (b.slice(i, TEXTS_TOGETHER) for b in batches for i in range(0, b.num_rows, TEXTS_TOGETHER)):
+        ids = [encoder.value.ids(value.as_py() or "") for value in batch.column(text)]
         columns = {"ids": pa.array(ids, pa.binary())}
         if decoded:
             columns[decoded] = pa.array((_decoded(one, pieces) for one in ids), pa.binary())
-        yield pa.RecordBatch.from_arrays([*kept.columns, *columns.values()], names=[*keep, *columns])
+        yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *columns.values()], names=[*keep, *columns])
 
 
 def encode(
@@ -249,16 +138,11 @@ def encode(
     """
     keep = [column for column in keep if column.lower() != "ids"]
     source = docs.select(*dict.fromkeys([*keep, text]))
-    words = unused_name(source.columns, "words")
-    merged = unused_name([*source.columns, words], "merged")
-    nullable = [T.StructField(f.name, f.dataType) for f in source.schema]
-    word_lists = T.StructField(words, T.ArrayType(T.ArrayType(T.IntegerType())))
-    sent = source.mapInArrow(lambda batches: _send_words(batches, text, words), T.StructType([*nullable, word_lists]))
-    folded = sent.withColumn(merged, F.transform(words, lambda word: merged_ids(word, ranks_path)))
-    ranks = read_ranks(ranks_path)
-    fields = [f for f in nullable if f.name in keep]
-    return folded.mapInArrow(
-        lambda batches: _put_together(batches, text, words, merged, [f.name for f in fields], ranks, decoded),
+    fields = [T.StructField(f.name, f.dataType) for f in source.schema if f.name in keep]
+    # A worker keeps a broadcast value, and with it the words it has met, from task to task.
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(read_ranks(ranks_path)))
+    return source.mapInArrow(
+        lambda batches: _encoded(batches, encoder, text, [f.name for f in fields], decoded),
         T.StructType([*fields, *(T.StructField(name, T.BinaryType()) for name in ["ids", decoded] if name)]),
     )
 
