@@ -12,21 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Layouts used by the raw tables: (Spark datetime pattern, full-match regex).
-DAY_FIRST = ("dd-MM-yyyy", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-ISO_DATE = ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+# Layouts used by the raw tables: (name, full-match regex, where year, month and day begin).
+DAY_FIRST = ("dd-MM-yyyy", r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z", (7, 4, 1))
+ISO_DATE = ("yyyy-MM-dd", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", (1, 6, 9))
 
 
-def parse_exact_date(col: Column | str, layout: tuple[str, str], strict: bool = False) -> Column:
-    """Parse ``col`` with ``layout``; NULL for text of another shape or an impossible day."""
+def parse_exact_date(col: Column | str, layout: tuple[str, str, tuple[int, int, int]], strict: bool = False) -> Column:
+    """Parse ``col`` with ``layout``; NULL for text of another shape or an impossible day.
+
+    Text of the right shape is put in ISO order and cast, which takes less time than a datetime pattern.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    pattern, regex = layout
-    parsed = F.when(text.rlike(regex), F.try_to_date(text, pattern))
+    name, regex, (year, month, day) = layout
+    iso = text
+    if layout != ISO_DATE:
+        iso = F.concat_ws("-", F.substring(text, year, 4), F.substring(text, month, 2), F.substring(text, day, 2))
+    parsed = F.when(text.rlike(regex), iso.try_cast("date"))
     if not strict:
         return parsed
     return F.when(
         text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"date not in {pattern}: "), text)),
+        F.raise_error(F.concat(F.lit(f"date not in {name}: "), text)),
     ).otherwise(parsed)
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from lumenlake.functions.dates import coerce_to_date, parse_day_first
+from lumenlake.functions.dates import coerce_to_date, parse_day_first, parse_iso
 from lumenlake.functions.keys import hash_key
 from lumenlake.plans import kpi, quality, retail
 from lumenlake.plans.retail import Silver, Star
@@ -20,6 +20,23 @@ def test_day_first_dates_are_exact(spark):
     assert got == [dt.date(2023, 4, 3)] + [None] * 7
 
 
+def test_dates_of_both_layouts_follow_the_calendar(spark):
+    parts = [(y, m, d) for y in ("1900", "2000", "2023", "2024") for m in range(14) for d in range(33)]
+    df = spark.createDataFrame([(f"{d:02d}-{m:02d}-{y}", f"{y}-{m:02d}-{d:02d}") for y, m, d in parts], "t string, i string")
+    parsed = df.select("i", parse_day_first("t").alias("a"), parse_iso("i").alias("b"))
+
+    def day(text):
+        try:
+            return dt.date.fromisoformat(text)
+        except ValueError:
+            return None
+
+    assert all(row.a == row.b == day(row.i) for row in parsed.collect())
+    broken = spark.createDataFrame([("16-06-2023\n", "2023-06-16\n")], "t string, i string")
+    assert tuple(broken.select(parse_day_first("t"), parse_iso("i")).first()) == (None, None)
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()  # no datetime pattern per row
+
+
 def test_strict_dates_fail_the_job(spark):
     df = spark.createDataFrame([("1-2-2023",)], "t string")
     with pytest.raises(PySparkException):
