@@ -72,12 +72,16 @@ def stream_claims_to_silver(
 
 
 def partial_sums(sale_records: DataFrame, max_late_days: int = DEFAULT_MAX_LATE_DAYS) -> DataFrame:
-    """Units and rows per store, day and product of the sales that count, and their newest arrival."""
+    """Units and rows per store, day and product of the sales that count, and their newest arrival.
+
+    Sales that do not count lose their date and go after the sums: a filter before them would parse each date anew.
+    """
     late = days_between(F.col("loaded_at"), F.col("sale_date")) > max_late_days
-    counted = clean_sales(sale_records).where(F.col("sale_date").isNotNull() & ~F.coalesce(late, F.lit(False)))
-    return counted.groupBy("store_id", "sale_date", "product_id").agg(
-        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sale_rows"), F.max("loaded_at").alias("newest_arrival")
+    counted = clean_sales(sale_records).withColumn("sale_date", F.when(late, None).otherwise(F.col("sale_date")))
+    sums = counted.groupBy("store_id", "sale_date", "product_id").agg(
+        F.sum("quantity").alias("units"), F.count("sale_date").alias("sale_rows"), F.max("loaded_at").alias("newest_arrival")
     )
+    return sums.where("sale_rows > 0")
 
 
 def stream_daily_store_revenue(

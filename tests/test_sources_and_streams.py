@@ -121,6 +121,11 @@ def test_daily_revenue_counts_only_rows_within_the_lateness_margin(spark, work_d
     assert totals()[("ST-1", dt.date(2023, 3, 18))] == (14, 2, 1)
 
 
+def test_daily_revenue_parses_each_sale_date_once(spark, small_dir):
+    sums = landing.partial_sums(RawTables(spark, small_dir).sale_records())
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_daily_revenue_does_not_depend_on_file_order(spark, small_dir, work_dir):
     prices = retail.silver_products(spark, small_dir).select("product_id", "price")
     sales = RawTables(spark, small_dir).sale_records()
