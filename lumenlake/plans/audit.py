@@ -293,10 +293,13 @@ def claim_turnaround(claims: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _claim_days(claims: DataFrame, sales: DataFrame) -> DataFrame:
-    """``(repair_status, days)`` per dated claim, counted from its sale's earliest date."""
+    """``(repair_status, days)`` per dated claim, counted from its sale's earliest date.
+
+    Sales without a date go after the grouping: a filter before it would parse each date twice.
+    """
     claims = claims.where(F.col("claim_date").isNotNull())
-    claimed = with_match(sales.where(F.col("sale_date").isNotNull()).select("sale_id", "sale_date"), claims, "sale_id")
-    first_sale = claimed.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"))
+    claimed = with_match(sales.select("sale_id", "sale_date"), claims, "sale_id")
+    first_sale = claimed.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date")).where(F.col("sale_date").isNotNull())
     return claims.join(first_sale.hint("shuffle_hash"), "sale_id").select(
         "repair_status", F.datediff("claim_date", "sale_date").alias("days")
     )

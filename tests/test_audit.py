@@ -76,6 +76,11 @@ def test_turnaround_by_status_groups_only_sales_with_a_claim(spark, small_dir):
     assert "LeftSemi" in plan
 
 
+def test_turnaround_parses_each_sale_date_once(spark, small_dir):
+    plan = audit.claim_turnaround_by_status(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(Sale_Date") == 1
+
+
 def test_repeated_rows_are_counted_in_more_parts_the_more_there_are(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "PART_BYTES", 1_000)
     rows = spark.range(1_000).selectExpr("nullif(id % 999, 5) as a", "'x' as b")
